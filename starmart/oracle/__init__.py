@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) stating what the set-based queries return."""
+
+ORACLE_SQL: dict[str, str] = {}

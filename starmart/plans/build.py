@@ -19,9 +19,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart import schemas
 from starmart.operators import dimensions, facts, scd2, staging, summaries
 from starmart.operators.dimensions import Calendar
+from starmart.plans.warehouse import FOREIGN_KEYS, Warehouse
 from starmart.session import fresh_folder
 from starmart.sources.scan import SourceFolder
 
@@ -154,12 +154,34 @@ class FullBuild:
     def hotels_summary(self) -> DataFrame:
         return summaries.fct_daily_hotels_summary(self.fct_stays, self.calendar)
 
+    # -- publishing ----------------------------------------------------------------
 
-def full_build(spark: SparkSession, source_dir: str) -> FullBuild:
-    return FullBuild(spark, source_dir)
-
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, f"{self.work_dir}/warehouse")
+
+    def model(self, name: str) -> DataFrame:
+        """A final model of this build, as a lazy DataFrame."""
+        return {
+            "dim_aircrafts": self.dim_aircrafts,
+            "dim_airlines": self.dim_airlines,
+            "dim_airports": self.dim_airports,
+            "dim_hotel": self.dim_hotel,
+            "dim_date": lambda: self.calendar.table,
+            "dim_customers": lambda: self.dim_customers,
+            "fct_flight_bookings": lambda: self.fct_flights,
+            "fct_hotel_bookings": lambda: self.fct_stays,
+            "fct_daily_flights_summary": self.flights_summary,
+            "fct_daily_hotels_summary": self.hotels_summary,
+        }[name]()
+
+    def published(self, name: str) -> DataFrame:
+        """Publish a final model (contract, primary key and foreign keys checked) and read it back.
+
+        Foreign keys are checked against this build's dimensions.
+        """
+        parents = [(col, self.model(parent), field) for col, parent, field in FOREIGN_KEYS.get(name, [])]
+        order = "full_date" if name.startswith("fct_daily") else None
+        self.warehouse.publish(name, self.model(name), parents, order)
+        return self.warehouse.read(name)
 
-FACT_SCHEMAS = {
-    "fct_flight_bookings": schemas.FCT_FLIGHT_BOOKINGS,
-    "fct_hotel_bookings": schemas.FCT_HOTEL_BOOKINGS,
-}

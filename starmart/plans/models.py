@@ -76,7 +76,7 @@ def date_spine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar dimension over the staged bookings."""
-    return FullBuild(spark, source_dir).calendar.table
+    return FullBuild(spark, source_dir).published("dim_date")
 
 
 # -- customers -----------------------------------------------------------------------
@@ -131,7 +131,7 @@ def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension rebuilt from the latest snapshot, history dropped."""
-    return FullBuild(spark, source_dir).dim_customers
+    return FullBuild(spark, source_dir).published("dim_customers")
 
 
 def snapshot_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,22 +144,22 @@ def snapshot_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fct_flight_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flight booking fact from a full load."""
-    return FullBuild(spark, source_dir).fct_flights
+    return FullBuild(spark, source_dir).published("fct_flight_bookings")
 
 
 def fct_hotel_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hotel stay fact from a full load."""
-    return FullBuild(spark, source_dir).fct_stays
+    return FullBuild(spark, source_dir).published("fct_hotel_bookings")
 
 
 def fct_daily_flights_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per departure day: bookings, revenue, average ticket price, distinct customer versions."""
-    return FullBuild(spark, source_dir).flights_summary()
+    return FullBuild(spark, source_dir).published("fct_daily_flights_summary")
 
 
 def fct_daily_hotels_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per check-in day: stays, revenue, average stay price, distinct customer versions."""
-    return FullBuild(spark, source_dir).hotels_summary()
+    return FullBuild(spark, source_dir).published("fct_daily_hotels_summary")
 
 
 def daily_booking_volume(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -185,18 +185,22 @@ def summary_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_aircrafts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FullBuild(spark, source_dir).dim_aircrafts()
+    """Type 1 aircraft dimension, published in full."""
+    return FullBuild(spark, source_dir).published("dim_aircrafts")
 
 
 def dim_airlines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FullBuild(spark, source_dir).dim_airlines()
+    """Type 1 airline dimension, published in full."""
+    return FullBuild(spark, source_dir).published("dim_airlines")
 
 
 def dim_airports(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FullBuild(spark, source_dir).dim_airports()
+    """Type 1 airport dimension, published in full."""
+    return FullBuild(spark, source_dir).published("dim_airports")
 
 
 def dim_hotel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FullBuild(spark, source_dir).dim_hotel()
+    """Type 1 hotel dimension with rounded scores, published in full."""
+    return FullBuild(spark, source_dir).published("dim_hotel")
 
 

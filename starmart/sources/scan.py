@@ -37,14 +37,33 @@ def schema_differences(actual: T.StructType, declared: T.StructType) -> list[str
     return out
 
 
+# Files already compared with their declaration: (path, size, modification time).
+_VERIFIED: set[tuple[str, int, int]] = set()
+
+
+def _file_identity(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(jvm_path)
+    return path, int(summary.getLength()), int(fs.getFileStatus(jvm_path).getModificationTime())
+
+
 def read_parquet(
     spark: SparkSession, path: str, schema: T.StructType, strict: bool = True
 ) -> DataFrame:
-    """Read Parquet at ``path`` with a declared schema, in declared column order."""
+    """Read Parquet at ``path`` with a declared schema, in declared column order.
+
+    With ``strict`` the stored schema is compared with the declaration first.
+    Reading a stored schema costs a small Spark job, so each unchanged file
+    (same path, size and modification time) is compared once per process.
+    """
     if strict:
-        problems = schema_differences(spark.read.parquet(path).schema, schema)
-        if problems:
-            raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+        identity = _file_identity(spark, path)
+        if identity not in _VERIFIED:
+            problems = schema_differences(spark.read.parquet(path).schema, schema)
+            if problems:
+                raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+            _VERIFIED.add(identity)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 

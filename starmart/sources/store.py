@@ -4,8 +4,9 @@ Plain Parquet has no MERGE, DELETE or transactional overwrite, and
 overwriting a path that the same job is reading destroys the input. The store
 therefore never overwrites: each write goes to a new version folder
 ``<root>/<table>/v000042`` and the table's current version is the highest
-numbered folder that Spark committed (it holds ``_SUCCESS``). A write that
-fails or is refused leaves no committed folder, so readers keep seeing the
+numbered folder that is published (it holds a ``_PUBLISHED`` marker, created
+after Spark committed the write and the caller validated it). A write that
+fails or is refused leaves no published folder, so readers keep seeing the
 previous version, and an upsert can read version n while writing n + 1.
 
 A single writer per table is assumed. Old versions are kept; removing them
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _VERSION_DIGITS = 6
+_MARKER = "_PUBLISHED"
 
 
 class TableStore:
@@ -31,6 +33,7 @@ class TableStore:
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._candidates: dict[tuple[str, int], str] = {}
 
     # -- listing -----------------------------------------------------------------
 
@@ -47,12 +50,12 @@ class TableStore:
             base = status.getPath().getName()
             number = base[1:].split("_", 1)[0]
             if status.isDirectory() and base.startswith("v") and number.isdigit():
-                committed = self._fs.exists(self._Path(status.getPath(), "_SUCCESS"))
+                committed = self._fs.exists(self._Path(status.getPath(), _MARKER))
                 out.append((int(number), base, committed))
         return sorted(out)
 
     def versions(self, name: str) -> list[int]:
-        """Committed version numbers of a table, ascending."""
+        """Published version numbers of a table, ascending."""
         return sorted({v for v, _, ok in self._folders(name) if ok})
 
     def exists(self, name: str) -> bool:
@@ -93,13 +96,16 @@ class TableStore:
         df: DataFrame,
         version: int | None = None,
         partition_by: list[str] | None = None,
+        publish: bool = True,
     ) -> int:
         """Write ``df`` as a new version and publish it; returns the version number.
 
         With an explicit ``version`` (for example a stream's batch id) the write
-        is repeatable: if that version is already committed nothing is written,
+        is repeatable: if that version is already published nothing is written,
         and an abandoned attempt is left in place while a new folder is used.
-        Nothing is ever overwritten or deleted.
+        Nothing is ever overwritten or deleted. With ``publish=False`` the
+        version stays invisible until ``publish`` is called, so it can be
+        validated first (``read_candidate``).
         """
         folders = self._folders(name)
         if version is None:
@@ -112,5 +118,19 @@ class TableStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.table_path(name)}/{base}")
+        path = f"{self.table_path(name)}/{base}"
+        writer.parquet(path)
+        self._candidates[(name, version)] = path
+        if publish:
+            self.publish(name, version)
         return version
+
+    def read_candidate(self, name: str, version: int, schema: T.StructType | None = None) -> DataFrame:
+        """A written but not yet published version, for validation."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self._candidates[(name, version)])
+
+    def publish(self, name: str, version: int) -> None:
+        """Make a written version the table's current one (one small file create)."""
+        marker = self._Path(self._candidates[(name, version)], _MARKER)
+        self._fs.create(marker, False).close()
