@@ -135,17 +135,27 @@ class WarehouseRun:
                 merged = upsert_latest(store.read(current, schema), extract, keys)
             store.write(current, merged)
 
-    def staged(self) -> dict[str, DataFrame]:
-        """The seven staging models as lazy views over the landed tables."""
+    def staged(self, landed: bool = True) -> dict[str, DataFrame]:
+        """The seven staging models as lazy views over the landed tables.
+
+        Without ``landed`` the reference tables and the snapshot are read
+        straight from the source folder as the run's extracts.
+        """
         store = self.wh.staging
+
+        def extract(table: str, schema):
+            if landed:
+                return store.read(table, schema)
+            return landing.extract(self.src, table, self.run_date)
+
         flights = store.read("flight_source", schemas.FLIGHT_BOOKINGS)
         stays = store.read("hotel_source", schemas.HOTEL_BOOKINGS)
-        customers = store.read("customers", schemas.CUSTOMER_SNAPSHOTS)
+        customers = extract("customers", schemas.CUSTOMER_SNAPSHOTS)
         views = {
-            "stg_aircrafts": staging.stg_aircrafts(store.read("aircrafts", schemas.AIRCRAFTS)),
-            "stg_airlines": staging.stg_airlines(store.read("airlines", schemas.AIRLINES)),
-            "stg_airports": staging.stg_airports(store.read("airports", schemas.AIRPORTS)),
-            "stg_hotel": staging.stg_hotel(store.read("hotel", schemas.HOTEL)),
+            "stg_aircrafts": staging.stg_aircrafts(extract("aircrafts", schemas.AIRCRAFTS)),
+            "stg_airlines": staging.stg_airlines(extract("airlines", schemas.AIRLINES)),
+            "stg_airports": staging.stg_airports(extract("airports", schemas.AIRPORTS)),
+            "stg_hotel": staging.stg_hotel(extract("hotel", schemas.HOTEL)),
             "stg_customers": staging.stg_customers(customers, self.run_date),
             "stg_flight_bookings": staging.stg_flight_bookings(flights, merged=True),
             "stg_hotel_bookings": staging.stg_hotel_bookings(stays, merged=True),
@@ -232,7 +242,7 @@ class WarehouseRun:
         if land:
             self.land(markers)
         self.merge_sources(landed=land)
-        views = self.staged()
+        views = self.staged(landed=land)
         status = self.stats.statuses
         selected = set(MODELS) if models is None else set(models) | set(STAGING_MODELS)
         calendar: Calendar | None = None
