@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -149,6 +149,38 @@ def require_unique_ids(snapshot: DataFrame) -> None:
         )
 
 
+def scd2_history(snapshots: DataFrame) -> DataFrame:
+    """The dimension after applying every snapshot in date order, in one pass.
+
+    Equivalent to the run-by-run application (each snapshot at its date's
+    midnight), but computed as a backfill: per customer, a *change point* is a
+    snapshot whose hash differs from the customer's previous present hash (or
+    the first appearance). Each hash keeps its latest change point, which
+    starts the row; the customer's next change point ends it, and the row is
+    current when there is none. So A, B, A gives B closed at the third date
+    and A current, and a snapshot without the customer changes nothing.
+
+    One shuffle on ``customer_id``; both windows reuse that partitioning, and a
+    customer holds at most one row per snapshot. Snapshots must hold each
+    customer once (see ``snapshot_key_check``).
+    """
+    hashed = snapshots.select("snapshot_date", *schemas.CUSTOMER_COLUMNS, customer_sk().alias("customer_sk"))
+    by_customer = Window.partitionBy("customer_id").orderBy("snapshot_date")
+    changes = hashed.withColumn("_prev", F.lag("customer_sk").over(by_customer)).filter(
+        F.col("_prev").isNull() | (F.col("_prev") != F.col("customer_sk"))
+    )
+    spans = changes.withColumn("_next", F.lead("snapshot_date").over(by_customer))
+    latest = Window.partitionBy("customer_id", "customer_sk").orderBy(F.col("snapshot_date").desc())
+    final = spans.withColumn("_rank", F.row_number().over(latest)).filter("_rank = 1")
+    return final.select(
+        "customer_sk",
+        *schemas.CUSTOMER_COLUMNS,
+        F.col("snapshot_date").cast("timestamp_ntz").alias("effective_start"),
+        F.coalesce(F.col("_next").cast("timestamp_ntz"), _ts(OPEN_END)).alias("effective_end"),
+        F.col("_next").isNull().alias("is_current"),
+    )
+
+
 def history_integrity(dim: DataFrame) -> DataFrame:
     """Per customer: versions, current versions, first and last start, overlap flag.
 
@@ -156,8 +188,6 @@ def history_integrity(dim: DataFrame) -> DataFrame:
     one starts before the previous one ends; a running maximum of earlier ends
     finds that with one sort per customer instead of comparing all pairs.
     """
-    from pyspark.sql import Window
-
     ordered = Window.partitionBy("customer_id").orderBy("effective_start", "effective_end")
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     marked = dim.withColumn("_prev_end", F.max("effective_end").over(earlier)).withColumn(
