@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +93,7 @@ class RunStats:
     statuses: dict[str, tuple[str, int | None]] = field(default_factory=dict)
     watermarks: dict[str, dt.date] = field(default_factory=dict)
     late_rows: dict[str, dict[str, int]] = field(default_factory=dict)
+    seconds: dict[str, float] = field(default_factory=dict)
 
 
 class WarehouseRun:
@@ -239,10 +241,14 @@ class WarehouseRun:
         are read straight from the source folder (replays that only rebuild
         models).
         """
+        started = time.perf_counter()
         if land:
             self.land(markers)
+        self.stats.seconds["land"] = round(time.perf_counter() - started, 3)
+        started = time.perf_counter()
         self.merge_sources(landed=land)
         views = self.staged(landed=land)
+        self.stats.seconds["merge"] = round(time.perf_counter() - started, 3)
         status = self.stats.statuses
         selected = set(MODELS) if models is None else set(models) | set(STAGING_MODELS)
         calendar: Calendar | None = None
@@ -254,8 +260,10 @@ class WarehouseRun:
             if any(status.get(dep, ("built",))[0] != "built" for dep in deps):
                 status[name] = ("skipped", None)
                 return
+            started = time.perf_counter()
             try:
                 status[name] = ("built", fn())
+                self.stats.seconds[name] = round(time.perf_counter() - started, 3)
             except Exception as exc:
                 status[name] = ("failed", None)
                 log.error("model %s failed on %s: %s", name, self.run_date, exc)
@@ -287,7 +295,10 @@ class WarehouseRun:
         for name in ("fct_daily_flights_summary", "fct_daily_hotels_summary"):
             step(name, lambda name=name: self.summary(name, calendar))
         if self.run_tests:
+            started = time.perf_counter()
             self.tests(views)
+            self.stats.seconds["tests"] = round(time.perf_counter() - started, 3)
+        log.info("run %s took %s", self.run_date, self.stats.seconds)
         return self.stats
 
     def summary(self, name: str, calendar: Calendar) -> int:
