@@ -45,6 +45,20 @@ def dim_customers_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return replay_customers(spark, source_dir, fresh_folder(spark, "customer-history")).read("dim_customers")
 
 
+def dim_customers_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The versioned customer dimension rebuilt from every snapshot in one pass.
+
+    Gives the same rows as replaying the snapshots run by run, with one
+    shuffle instead of one job per snapshot: the way to rebuild or repair the
+    dimension from stored snapshots. Refuses snapshots that repeat an id.
+    """
+    snaps = SourceFolder(spark, source_dir).table("customer_snapshots")
+    bad = scd2.snapshot_key_check(snaps).filter("NOT passed").orderBy("snapshot_date").limit(1).collect()
+    if bad:
+        raise scd2.SnapshotKeyError(f"snapshot {bad[0]['snapshot_date']} repeats a customer_id")
+    return scd2.scd2_history(snaps)
+
+
 def customer_history_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer of the replayed history: versions, current rows, starts, overlaps."""
     return scd2.history_integrity(dim_customers_history(spark, source_dir))
@@ -60,7 +74,7 @@ def replay_facts(spark: SparkSession, source_dir: str, root: str, fact: str) ->
     wh = Warehouse(spark, root)
     stats = []
     for i, d in enumerate(snapshot_dates(src.table("customer_snapshots"))):
-        run = WarehouseRun(wh, src, d, first=(i == 0), run_tests=False)
+        run = WarehouseRun(wh, src, d, first=(i == 0), run_tests=False, track_late_rows=True)
         stats.append(run.run(models={"dim_customers", fact}, land=False))
     return wh, stats
 

@@ -26,6 +26,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +83,28 @@ DEPENDS_ON: dict[str, list[str]] = {
 }
 
 
+def run_concurrently(steps: dict[str, Callable[[], object]], workers: int = 6) -> dict[str, tuple[object, float]]:
+    """Run independent steps from driver threads; each step's result or exception, and seconds.
+
+    Each step submits its own Spark jobs, so small jobs of independent tables
+    share the cluster instead of queueing behind each other.
+    """
+
+    def timed(fn):
+        started = time.perf_counter()
+        try:
+            out = fn()
+        except Exception as exc:
+            out = exc
+        return out, round(time.perf_counter() - started, 3)
+
+    if len(steps) <= 1:
+        return {name: timed(fn) for name, fn in steps.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(steps))) as pool:
+        futures = {name: pool.submit(timed, fn) for name, fn in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 class StepFailed(RuntimeError):
     """A refresh step failed; published tables are left as they were."""
 
@@ -99,7 +123,15 @@ class RunStats:
 class WarehouseRun:
     """One run date of the warehouse against a source folder and a warehouse root."""
 
-    def __init__(self, wh: Warehouse, src: SourceFolder, run_date: dt.date, first: bool, run_tests: bool = True):
+    def __init__(
+        self,
+        wh: Warehouse,
+        src: SourceFolder,
+        run_date: dt.date,
+        first: bool,
+        run_tests: bool = True,
+        track_late_rows: bool = False,
+    ):
         self.wh = wh
         self.src = src
         self.spark = wh.spark
@@ -107,6 +139,7 @@ class WarehouseRun:
         self.as_of = scd2.as_of_midnight(run_date)
         self.first = first
         self.run_tests = run_tests
+        self.track_late_rows = track_late_rows
         self.stats = RunStats(run_date)
         # Rows of the customer dimension published by this run: an upper bound
         # on its current versions, used to size the customer lookup.
@@ -193,7 +226,8 @@ class WarehouseRun:
             stored = self.wh.read(name)
             watermark = facts.watermark_value(stored, calendar, key_col)
             self.stats.watermarks[name] = watermark
-            self.stats.late_rows[name] = self._late_rows(flights, date_col, watermark)
+            if self.track_late_rows:
+                self.stats.late_rows[name] = self._late_rows(flights, date_col, watermark)
             delta = build(facts.after_watermark(stg, date_col, watermark), current, calendar, self.customer_rows)
             require_same_schema(stored.schema, delta.schema, name)
             rows = facts.load_incremental(stored, delta, fact_key)
@@ -253,47 +287,61 @@ class WarehouseRun:
         selected = set(MODELS) if models is None else set(models) | set(STAGING_MODELS)
         calendar: Calendar | None = None
 
-        def step(name: str, fn):
-            if name not in selected:
-                return
-            deps = [d for d in DEPENDS_ON.get(name, []) if d in selected]
-            if any(status.get(dep, ("built",))[0] != "built" for dep in deps):
-                status[name] = ("skipped", None)
-                return
-            started = time.perf_counter()
-            try:
-                status[name] = ("built", fn())
-                self.stats.seconds[name] = round(time.perf_counter() - started, 3)
-            except Exception as exc:
-                status[name] = ("failed", None)
-                log.error("model %s failed on %s: %s", name, self.run_date, exc)
-                if not keep_going:
-                    raise StepFailed(f"{name} failed on {self.run_date}: {exc}") from exc
+        def wave(steps: dict[str, Callable[[], int]]) -> None:
+            """Run independent steps concurrently; record built, failed or skipped."""
+            runnable = {}
+            for name, fn in steps.items():
+                if name not in selected:
+                    continue
+                deps = [d for d in DEPENDS_ON.get(name, []) if d in selected]
+                if any(status.get(dep, ("built",))[0] != "built" for dep in deps):
+                    status[name] = ("skipped", None)
+                else:
+                    runnable[name] = fn
+            results = run_concurrently(runnable)
+            failures = []
+            for name, (outcome, seconds) in results.items():
+                if isinstance(outcome, Exception):
+                    status[name] = ("failed", None)
+                    log.error("model %s failed on %s: %s", name, self.run_date, outcome)
+                    failures.append((name, outcome))
+                else:
+                    status[name] = ("built", outcome)
+                    self.stats.seconds[name] = seconds
+            if failures and not keep_going:
+                name, exc = failures[0]
+                raise StepFailed(f"{name} failed on {self.run_date}: {exc}") from exc
 
         if models is None:
-            for name in STAGING_MODELS:
-                step(name, views[name].count)
-        for name, build, stg in (
-            ("dim_aircrafts", dimensions.dim_aircrafts, "stg_aircrafts"),
-            ("dim_airlines", dimensions.dim_airlines, "stg_airlines"),
-            ("dim_airports", dimensions.dim_airports, "stg_airports"),
-            ("dim_hotel", dimensions.dim_hotel, "stg_hotel"),
-        ):
-            step(name, lambda name=name, build=build, stg=stg: self.wh.publish(name, build(views[stg])))
+            wave({name: views[name].count for name in STAGING_MODELS})
 
-        def build_dim_date():
+        def build_dim_date() -> int:
             nonlocal calendar
             calendar = self.calendar(views)
             return self.wh.publish("dim_date", calendar.table)
 
-        step("dim_date", build_dim_date)
+        type1 = {
+            "dim_aircrafts": (dimensions.dim_aircrafts, "stg_aircrafts"),
+            "dim_airlines": (dimensions.dim_airlines, "stg_airlines"),
+            "dim_airports": (dimensions.dim_airports, "stg_airports"),
+            "dim_hotel": (dimensions.dim_hotel, "stg_hotel"),
+        }
+        dims = {
+            name: (lambda name=name, build=build, stg=stg: self.wh.publish(name, build(views[stg])))
+            for name, (build, stg) in type1.items()
+        }
+        dims["dim_date"] = build_dim_date
+        dims["dim_customers"] = lambda: self.customers(views)
+        wave(dims)
         if calendar is None and "dim_date" not in selected:
             calendar = self.calendar(views)
-        step("dim_customers", lambda: self.customers(views))
-        for name in ("fct_flight_bookings", "fct_hotel_bookings"):
-            step(name, lambda name=name: self.fact(name, views, calendar))
-        for name in ("fct_daily_flights_summary", "fct_daily_hotels_summary"):
-            step(name, lambda name=name: self.summary(name, calendar))
+        wave({name: (lambda name=name: self.fact(name, views, calendar)) for name in ("fct_flight_bookings", "fct_hotel_bookings")})
+        wave(
+            {
+                name: (lambda name=name: self.summary(name, calendar))
+                for name in ("fct_daily_flights_summary", "fct_daily_hotels_summary")
+            }
+        )
         if self.run_tests:
             started = time.perf_counter()
             self.tests(views)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -151,16 +152,25 @@ def land_run(
         for r in pending_loads(requested_loads(spark, [run_date], tables), done).collect()
     }
     recorded, failed = [], []
-    for table in [t for t in tables if t in todo]:
+
+    def load(table: str):
         try:
             n = staging_replace_load(store, table, extract(src, table, run_date))
         except Exception as exc:
             log.error("loading %s for %s failed: %s", table, run_date, exc)
-            failed.append(table)
-            continue
-        if n == 0:
-            log.warning("extract of %s for %s is empty; landed zero rows", table, run_date)
-        recorded.append((table, run_date, "SUCCESS", n, dt.datetime.now()))
+            return table, None
+        return table, (table, run_date, "SUCCESS", n, dt.datetime.now())
+
+    # The tables are independent loads; their Spark jobs run side by side.
+    pending = [t for t in tables if t in todo]
+    with ThreadPoolExecutor(max_workers=max(1, min(len(pending), 7))) as pool:
+        for table, row in pool.map(load, pending):
+            if row is None:
+                failed.append(table)
+                continue
+            if row[3] == 0:
+                log.warning("extract of %s for %s is empty; landed zero rows", table, run_date)
+            recorded.append(row)
     rows = audit_rows(spark, recorded)
     if recorded:
         append_audit(store, rows)

@@ -45,17 +45,25 @@ DAILY_DEPARTURES_SCHEMA = T.StructType(
 
 
 def delivered_rows(
-    spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    table: str,
+    max_files_per_trigger: int | None = None,
+    by_name: bool = True,
 ) -> DataFrame:
     """A stream of a source table's rows, read with its declared schema.
 
-    Picks the files named ``<table>.parquet`` (or a folder of that name) in
-    the landing folder.
+    With ``by_name`` the path is a folder of source files and only the files
+    named ``<table>.parquet`` are read; otherwise every Parquet file under the
+    path (which may be a glob such as ``landing/*/flight_bookings``) belongs
+    to the table.
     """
-    reader = spark.readStream.schema(schemas.SOURCES[table]).option("pathGlobFilter", f"{table}.parquet")
+    reader = spark.readStream.schema(schemas.SOURCES[table])
+    if by_name:
+        reader = reader.option("pathGlobFilter", f"{table}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _previous(store: TableStore, name: str, schema: T.StructType, version: int) -> DataFrame:
@@ -117,11 +125,13 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return writer.start()
 
 
-def stream_merge_flights(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_merge_flights(
+    spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None, by_name: bool = True
+) -> DataFrame:
     """Consume delivered flight rows into the current source table; returns it when caught up."""
     store = TableStore(spark, root)
     query = _run(
-        delivered_rows(spark, landing, "flight_bookings", max_files_per_trigger),
+        delivered_rows(spark, landing, "flight_bookings", max_files_per_trigger, by_name),
         lambda b, i: merge_batch(store, b, i),
         f"{root}/_checkpoints/{CURRENT_FLIGHTS}",
     )
@@ -130,12 +140,12 @@ def stream_merge_flights(spark: SparkSession, landing: str, root: str, max_files
 
 
 def stream_daily_departures(
-    spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None, by_name: bool = True
 ) -> DataFrame:
     """Consume delivered flight rows into per-departure-day totals; returns them when caught up."""
     store = TableStore(spark, root)
     query = _run(
-        delivered_rows(spark, landing, "flight_bookings", max_files_per_trigger),
+        delivered_rows(spark, landing, "flight_bookings", max_files_per_trigger, by_name),
         lambda b, i: departures_batch(store, b, i),
         f"{root}/_checkpoints/{DAILY_DEPARTURES}",
     )
@@ -143,11 +153,13 @@ def stream_daily_departures(
     return store.read(DAILY_DEPARTURES, DAILY_DEPARTURES_SCHEMA)
 
 
-def stream_land_stays(spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_land_stays(
+    spark: SparkSession, landing: str, root: str, max_files_per_trigger: int | None = None, by_name: bool = True
+) -> DataFrame:
     """Append delivered hotel rows, unchanged, to a staging folder split by extract date."""
     target = f"{root}/hotel_bookings"
     query = (
-        delivered_rows(spark, landing, "hotel_bookings", max_files_per_trigger)
+        delivered_rows(spark, landing, "hotel_bookings", max_files_per_trigger, by_name)
         .writeStream.format("parquet")
         .partitionBy("extract_date")
         .option("checkpointLocation", f"{root}/_checkpoints/hotel_bookings")
