@@ -1,8 +1,8 @@
 """Declarative data tests: not-null, unique, accepted values and relationships.
 
-Each check returns a DataFrame of failures, so a suite of checks is just a
-union of small aggregates. The checks are written to stay cheap and balanced
-at any size:
+Each check returns a small DataFrame of failures; a suite runs each test as
+its own job and gathers the one-row results. The checks are written to stay
+cheap and balanced at any size:
 
 * not-null counts for all columns of a table are fused into one aggregate;
 * uniqueness is a grouped count with map-side combine;
@@ -13,6 +13,7 @@ at any size:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -82,48 +83,49 @@ class Rule:
     field: str | None = None
 
 
-def run_rules(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
+def _rule_failures(tables: dict[str, DataFrame], r: Rule) -> DataFrame:
+    """A one-row DataFrame with the failures of one non-NULL rule."""
+    df = tables[r.model]
+    if r.check == "unique":
+        return check_unique(df, r.column).agg(F.count(F.lit(1)).alias("failures"))
+    if r.check == "accepted_values":
+        return check_accepted_values(df, r.column, list(r.values)).agg(
+            F.coalesce(F.sum("n_records"), F.lit(0)).alias("failures")
+        )
+    if r.check == "relationships":
+        return check_relationships(df, r.column, tables[r.parent], r.field).select(F.col("orphans").alias("failures"))
+    raise ValueError(f"unknown check {r.check}")
+
+
+def run_rules(tables: dict[str, DataFrame], rules: list[Rule], workers: int = 8) -> DataFrame:
     """Run declared tests; one row per test with ``model, column_name, check, failures``.
 
     ``failures`` counts NULL rows (not_null), distinct non-NULL values held
     more than once (unique), non-NULL rows outside the list (accepted_values)
     or non-NULL rows without a parent (relationships). NULL checks of one model
-    share a single scan.
+    share a single scan. Each test is its own small job and the jobs run side
+    by side; only their one-row results reach the driver.
     """
-    parts: list[DataFrame] = []
+    spark = next(iter(tables.values())).sparkSession
+    jobs: list[tuple[list[tuple[str, str, str]], DataFrame]] = []
     by_model: dict[str, list[str]] = {}
     for r in rules:
         if r.check == "not_null":
             by_model.setdefault(r.model, []).append(r.column)
     for model, columns in by_model.items():
-        parts.append(
-            null_counts(tables[model], columns).select(
-                F.lit(model).alias("model"), "column_name", F.lit("not_null").alias("check"), "failures"
-            )
-        )
+        jobs.append(([(model, c, "not_null") for c in columns], null_counts(tables[model], columns)))
     for r in rules:
-        df = tables[r.model]
-        if r.check == "unique":
-            failures = check_unique(df, r.column).agg(F.count(F.lit(1)).alias("failures"))
-        elif r.check == "accepted_values":
-            failures = check_accepted_values(df, r.column, list(r.values)).agg(
-                F.coalesce(F.sum("n_records"), F.lit(0)).alias("failures")
-            )
-        elif r.check == "relationships":
-            failures = check_relationships(df, r.column, tables[r.parent], r.field).select(
-                F.col("orphans").alias("failures")
-            )
-        else:
-            continue
-        parts.append(
-            failures.select(
-                F.lit(r.model).alias("model"),
-                F.lit(r.column).alias("column_name"),
-                F.lit(r.check).alias("check"),
-                F.col("failures").cast("bigint").alias("failures"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        if r.check != "not_null":
+            jobs.append(([(r.model, r.column, r.check)], _rule_failures(tables, r)))
+
+    def evaluate(job):
+        labels, df = job
+        rows = df.collect()
+        if len(labels) == 1:
+            return [(*labels[0], int(rows[0]["failures"]))]
+        found = {row["column_name"]: int(row["failures"]) for row in rows}
+        return [(m, c, k, found[c]) for m, c, k in labels]
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        results = [row for rows in pool.map(evaluate, jobs) for row in rows]
+    return spark.createDataFrame(results, "model string, column_name string, check string, failures bigint")

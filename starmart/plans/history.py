@@ -149,19 +149,20 @@ def hotel_high_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
 def rescheduled_flight_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flight bookings whose departure date changed between first and latest delivery.
 
-    One aggregate per key: ``min_by`` and ``max_by`` on the extract date pick
-    the first and latest delivery in a single pass (copies are identical, so
-    either copy serves). A NULL date differs from any date; two NULLs are equal.
+    One hash aggregate per key with map-side combine: ``min_by`` and
+    ``max_by`` on the extract date pick the first and latest delivery in a
+    single pass (copies are identical, so either copy serves; a NULL date is
+    kept as the value). A NULL date differs from any date; two NULLs are equal.
     """
     rows = SourceFolder(spark, source_dir).table("flight_bookings")
     per_key = rows.groupBy(*schemas.FLIGHT_KEY).agg(
         F.min("extract_date").alias("first_extract_date"),
         F.max("extract_date").alias("latest_extract_date"),
-        F.min_by(F.struct("departure_date"), "extract_date").alias("_first"),
-        F.max_by(F.struct("departure_date"), "extract_date").alias("_latest"),
+        F.min_by("departure_date", "extract_date").alias("_first"),
+        F.max_by("departure_date", "extract_date").alias("_latest"),
     )
-    first = F.col("_first.departure_date")
-    latest = F.col("_latest.departure_date")
+    first = F.col("_first")
+    latest = F.col("_latest")
     return per_key.filter(~first.eqNullSafe(latest)).select(
         *schemas.FLIGHT_KEY,
         "first_extract_date",
