@@ -69,13 +69,29 @@ def daily_booking_volume(flights_summary: DataFrame, hotels_summary: DataFrame)
     )
 
 
-def avg_ticket_price_monthly(flights_summary: DataFrame) -> DataFrame:
-    """Monthly average ticket price: summed revenue over summed bookings (never a mean of means)."""
-    monthly = flights_summary.groupBy(month_start("full_date").alias("period")).agg(
+GRAINS = ("day", "week", "month", "quarter", "year")
+
+
+def avg_ticket_price_over_time(flights_summary: DataFrame, grain: str = "day") -> DataFrame:
+    """Average ticket price per period: summed revenue over summed bookings.
+
+    ``grain`` is one of day, week (starting Monday), month, quarter or year;
+    ``period`` is the first day of each period with bookings. Weighting by
+    bookings (never a mean of daily means) keeps the answer exact at any grain.
+    """
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {GRAINS}")
+    period = F.col("full_date") if grain == "day" else F.date_trunc(grain, "full_date").cast("date")
+    totals = flights_summary.groupBy(period.alias("period")).agg(
         F.sum("total_bookings").cast("bigint").alias("bookings"),
         total_2("total_revenue").alias("revenue"),
     )
-    return monthly.select("period", "bookings", "revenue", ratio_6("revenue", "bookings").alias("avg_ticket_price"))
+    return totals.select("period", "bookings", "revenue", ratio_6("revenue", "bookings").alias("avg_ticket_price"))
+
+
+def avg_ticket_price_monthly(flights_summary: DataFrame) -> DataFrame:
+    """Monthly average ticket price: summed revenue over summed bookings (never a mean of means)."""
+    return avg_ticket_price_over_time(flights_summary, "month")
 
 
 def _with_period(fact: DataFrame, calendar: Calendar, key: str) -> DataFrame:

@@ -53,14 +53,20 @@ def delivered_rows(
 ) -> DataFrame:
     """A stream of a source table's rows, read with its declared schema.
 
-    With ``by_name`` the path is a folder of source files and only the files
-    named ``<table>.parquet`` are read; otherwise every Parquet file under the
-    path (which may be a glob such as ``landing/*/flight_bookings``) belongs
-    to the table.
+    With ``by_name`` the path is a folder of source tables and the table is
+    ``<table>.parquet`` in it, a single file or a folder of part files;
+    otherwise every Parquet file under the path (which may be a glob such as
+    ``landing/*/flight_bookings``) belongs to the table.
     """
     reader = spark.readStream.schema(schemas.SOURCES[table])
     if by_name:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
+        table_path = f"{path.rstrip('/')}/{table}.parquet"
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_path)
+        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory():
+            path = table_path
+        else:
+            reader = reader.option("pathGlobFilter", f"{table}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

@@ -114,3 +114,18 @@ def test_skewed_lookup_splits_hot_keys(spark):
         assert out.count() == 3000 and got == 2000
     finally:
         joins.BROADCAST_ROWS = old
+
+
+def test_average_price_over_time_weights_by_bookings(spark):
+    summary = spark.createDataFrame(
+        [
+            (20240101, dt.date(2024, 1, 1), 1, Decimal("100.00")),
+            (20240102, dt.date(2024, 1, 2), 3, Decimal("600.00")),
+            (20240205, dt.date(2024, 2, 5), 2, Decimal("-3.00")),
+        ],
+        "date_key int, full_date date, total_bookings bigint, total_revenue decimal(38,2)",
+    )
+    monthly = {r.period: r.avg_ticket_price for r in summaries.avg_ticket_price_over_time(summary, "month").collect()}
+    assert monthly == {dt.date(2024, 1, 1): Decimal("175.000000"), dt.date(2024, 2, 1): Decimal("-1.500000")}
+    yearly = summaries.avg_ticket_price_over_time(summary, "year").first()
+    assert (yearly.bookings, yearly.revenue, yearly.avg_ticket_price) == (6, Decimal("697.00"), Decimal("116.166667"))
