@@ -95,9 +95,13 @@ def after_watermark(stg: DataFrame, date_column: str, watermark: dt.date) -> Dat
     return stg.filter(F.col(date_column) > F.lit(watermark))
 
 
-def load_incremental(previous: DataFrame, delta: DataFrame, key: str) -> DataFrame:
-    """Stored fact after delete-and-insert of a delta on the fact's key."""
-    return upsert_delete_insert(previous, delta, [key])
+def load_incremental(previous: DataFrame, delta: DataFrame, key: str, delta_rows: int | None = None) -> DataFrame:
+    """Stored fact after delete-and-insert of a delta on the fact's key.
+
+    With the delta's row count known and small, its keys are broadcast and the
+    stored fact is filtered where it lies instead of being shuffled.
+    """
+    return upsert_delete_insert(previous, delta, [key], delta_rows)
 
 
 FLIGHT_FACT_COLUMNS = schemas.FCT_FLIGHT_BOOKINGS.fieldNames()

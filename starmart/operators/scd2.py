@@ -111,6 +111,17 @@ def scd2_delta(snapshot: DataFrame, dim: DataFrame, as_of: dt.datetime) -> DataF
     return scd2_expire_rows(dim, changes, as_of).unionByName(scd2_new_versions(changes, as_of))
 
 
+def apply_delta(previous: DataFrame, delta: DataFrame, delta_rows: int | None = None) -> DataFrame:
+    """Upsert closed and opened rows on ``customer_sk``.
+
+    A delta with a known, small row count has its keys broadcast, so the
+    stored dimension is filtered in place rather than shuffled.
+    """
+    return upsert_delete_insert(previous, delta, ["customer_sk"], delta_rows).select(
+        *schemas.DIM_CUSTOMERS.fieldNames()
+    )
+
+
 def dim_customers(snapshot: DataFrame, previous: DataFrame | None, as_of: dt.datetime) -> DataFrame:
     """The dimension after applying one snapshot at ``as_of``.
 
@@ -120,10 +131,7 @@ def dim_customers(snapshot: DataFrame, previous: DataFrame | None, as_of: dt.dat
     """
     if previous is None:
         return scd2_initial_load(snapshot, as_of)
-    delta = scd2_delta(snapshot, previous, as_of)
-    return upsert_delete_insert(previous, delta, ["customer_sk"]).select(
-        *schemas.DIM_CUSTOMERS.fieldNames()
-    )
+    return apply_delta(previous, scd2_delta(snapshot, previous, as_of))
 
 
 def snapshot_key_check(snapshots: DataFrame) -> DataFrame:

@@ -17,13 +17,16 @@ def upsert_delete_insert(
 
     The delta is inserted as given: repeated keys in it stay repeated. Columns
     are aligned by name, so the delta's column order does not matter. When
-    the caller knows the delta has at most ``BROADCAST_KEYS`` distinct keys
-    (``delta_keys_bound``), the key list is broadcast and the stored table is
-    filtered where it lies; otherwise both sides are shuffled on the key.
+    the caller knows the delta has at most ``BROADCAST_KEYS`` rows
+    (``delta_keys_bound``, for example counted while the delta was written),
+    its key list is broadcast and the stored table is filtered where it lies;
+    otherwise both sides are shuffled on the key.
     """
     delta = delta.select(*target.columns)
-    delta_keys = delta.select(*keys).distinct()
+    delta_keys = delta.select(*keys)
     if delta_keys_bound is not None and delta_keys_bound <= BROADCAST_KEYS:
         delta_keys = F.broadcast(delta_keys)
+    else:
+        delta_keys = delta_keys.distinct()
     kept = target.join(delta_keys, keys, "left_anti")
     return kept.unionByName(delta)

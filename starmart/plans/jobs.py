@@ -207,8 +207,13 @@ class WarehouseRun:
     def customers(self, views: dict[str, DataFrame]) -> int:
         snapshot = views["stg_customers"]
         scd2.require_unique_ids(snapshot)
-        previous = None if self.first or not self.wh.exists("dim_customers") else self.wh.read("dim_customers")
-        self.customer_rows = self.wh.publish("dim_customers", scd2.dim_customers(snapshot, previous, self.as_of))
+        if self.first or not self.wh.exists("dim_customers"):
+            dim = scd2.scd2_initial_load(snapshot, self.as_of)
+        else:
+            previous = self.wh.read("dim_customers")
+            delta, delta_rows = self.wh.stage("dim_customers_delta", scd2.scd2_delta(snapshot, previous, self.as_of))
+            dim = scd2.apply_delta(previous, delta, delta_rows)
+        self.customer_rows = self.wh.publish("dim_customers", dim)
         return self.customer_rows
 
     def fact(self, name: str, views: dict[str, DataFrame], calendar: Calendar) -> int:
@@ -230,7 +235,8 @@ class WarehouseRun:
                 self.stats.late_rows[name] = self._late_rows(flights, date_col, watermark)
             delta = build(facts.after_watermark(stg, date_col, watermark), current, calendar, self.customer_rows)
             require_same_schema(stored.schema, delta.schema, name)
-            rows = facts.load_incremental(stored, delta, fact_key)
+            delta, delta_rows = self.wh.stage(f"{name}_delta", delta)
+            rows = facts.load_incremental(stored, delta, fact_key, delta_rows)
         return self.wh.publish(name, rows, self._parents(name))
 
     def _late_rows(self, flights: bool, date_col: str, watermark: dt.date) -> dict[str, int]:

@@ -84,6 +84,17 @@ class Warehouse:
         self.final.publish(name, version)
         return int(obs.get["rows"])
 
+    def stage(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
+        """Write an intermediate result (such as a run's delta) to the staging store.
+
+        Returns the stored rows and their count, observed during the write. The
+        known count lets the next step choose a broadcast plan safely, and the
+        stored deltas record what each run changed.
+        """
+        obs = Observation(f"stage_{name}")
+        self.staging.write(name, df.observe(obs, F.count(F.lit(1)).alias("rows")))
+        return self.staging.read(name, df.schema), int(obs.get["rows"])
+
     def store_results(self, name: str, df: DataFrame) -> None:
         """Store a non-contract table (such as test results) as a new version."""
         self.final.write(name, df)
