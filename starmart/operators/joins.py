@@ -6,11 +6,12 @@ plans cover every size:
 * the dimension is small enough (counted, not guessed): broadcast it, so the
   fact is never shuffled;
 * otherwise the fact's hot keys, those holding at least ``HOT_KEY_ROWS``
-  rows, are found with a map-side-combined count. Their dimension rows (one
-  per hot key, so at most ``fact rows / HOT_KEY_ROWS`` of them) are broadcast
-  to the hot fact rows, and only the remaining rows take part in the shuffled
-  join. A key that holds a third of all rows therefore never lands in one
-  task.
+  rows, are found with a map-side-combined count; at most the
+  ``BROADCAST_ROWS`` heaviest are taken. Their dimension rows (one per hot
+  key) are broadcast to the hot fact rows, and only the remaining rows take
+  part in the shuffled join. Every key left out holds at most
+  ``fact rows / BROADCAST_ROWS`` rows, so a key that holds a third of all
+  rows never lands in one task, and no row is left out.
 """
 
 from __future__ import annotations
@@ -47,13 +48,13 @@ def lookup(
         .groupBy(key)
         .count()
         .filter(F.col("count") >= hot_key_rows)
+        .orderBy(F.col("count").desc())
+        .limit(BROADCAST_ROWS)
         .select(key)
+        .checkpoint(eager=True)
     )
-    n_hot = hot_keys.count()
-    if n_hot == 0:
+    if hot_keys.isEmpty():
         return facts.join(dim, key, "left")
-    if n_hot > BROADCAST_ROWS:
-        raise RuntimeError(f"{n_hot} hot keys on {key}; raise the hot key threshold")
     hot_dim = dim.join(F.broadcast(hot_keys), key, "left_semi")
     hot_part = facts.join(F.broadcast(hot_keys), key, "left_semi").join(
         F.broadcast(hot_dim), key, "left"
