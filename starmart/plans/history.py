@@ -64,7 +64,9 @@ def customer_history_integrity(spark: SparkSession, source_dir: str) -> DataFram
     return scd2.history_integrity(dim_customers_history(spark, source_dir))
 
 
-def replay_facts(spark: SparkSession, source_dir: str, root: str, fact: str) -> tuple[Warehouse, list[RunStats]]:
+def replay_facts(
+    spark: SparkSession, source_dir: str, root: str, fact: str, track_late_rows: bool = False
+) -> tuple[Warehouse, list[RunStats]]:
     """Replay the runs that load one fact: calendar, customer versions and the fact.
 
     Run 1 loads the fact in full; later runs upsert the staged rows after the
@@ -74,7 +76,7 @@ def replay_facts(spark: SparkSession, source_dir: str, root: str, fact: str) ->
     wh = Warehouse(spark, root)
     stats = []
     for i, d in enumerate(snapshot_dates(src.table("customer_snapshots"))):
-        run = WarehouseRun(wh, src, d, first=(i == 0), run_tests=False, track_late_rows=True)
+        run = WarehouseRun(wh, src, d, first=(i == 0), run_tests=False, track_late_rows=track_late_rows)
         stats.append(run.run(models={"dim_customers", fact}, land=False))
     return wh, stats
 
@@ -95,7 +97,7 @@ LATE_ROWS = "run_date date, watermark date, delivered bigint, loaded bigint, ski
 
 
 def _late_rows(spark: SparkSession, source_dir: str, fact: str) -> DataFrame:
-    _, stats = replay_facts(spark, source_dir, fresh_folder(spark, "late-rows"), fact)
+    _, stats = replay_facts(spark, source_dir, fresh_folder(spark, "late-rows"), fact, track_late_rows=True)
     rows = []
     for s in stats[1:]:
         late = s.late_rows.get(fact)

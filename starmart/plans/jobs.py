@@ -205,15 +205,21 @@ class WarehouseRun:
         return dimensions.build_calendar(self.spark, views["stg_flight_bookings"], views["stg_hotel_bookings"])
 
     def customers(self, views: dict[str, DataFrame]) -> int:
+        """Version the customers: a first load, or the run's snapshot applied to the stored dimension.
+
+        The snapshot is refused before anything is written if it repeats an id.
+        The closed and opened rows are staged first, so their count is known
+        when they are upserted and checked.
+        """
         snapshot = views["stg_customers"]
         scd2.require_unique_ids(snapshot)
         if self.first or not self.wh.exists("dim_customers"):
-            dim = scd2.scd2_initial_load(snapshot, self.as_of)
-        else:
-            previous = self.wh.read("dim_customers")
-            delta, delta_rows = self.wh.stage("dim_customers_delta", scd2.scd2_delta(snapshot, previous, self.as_of))
-            dim = scd2.apply_delta(previous, delta, delta_rows)
-        self.customer_rows = self.wh.publish("dim_customers", dim)
+            self.customer_rows = self.wh.publish("dim_customers", scd2.scd2_initial_load(snapshot, self.as_of))
+            return self.customer_rows
+        previous = self.wh.read("dim_customers")
+        delta, delta_rows = self.wh.stage("dim_customers_delta", scd2.scd2_delta(snapshot, previous, self.as_of))
+        dim = scd2.apply_delta(previous, delta, delta_rows)
+        self.customer_rows = self.wh.publish("dim_customers", dim, delta=delta)
         return self.customer_rows
 
     def fact(self, name: str, views: dict[str, DataFrame], calendar: Calendar) -> int:
@@ -226,18 +232,17 @@ class WarehouseRun:
         )
         current = facts.current_versions(self.wh.read("dim_customers"))
         if self.first or not self.wh.exists(name):
-            rows = build(stg, current, calendar, self.customer_rows)
-        else:
-            stored = self.wh.read(name)
-            watermark = facts.watermark_value(stored, calendar, key_col)
-            self.stats.watermarks[name] = watermark
-            if self.track_late_rows:
-                self.stats.late_rows[name] = self._late_rows(flights, date_col, watermark)
-            delta = build(facts.after_watermark(stg, date_col, watermark), current, calendar, self.customer_rows)
-            require_same_schema(stored.schema, delta.schema, name)
-            delta, delta_rows = self.wh.stage(f"{name}_delta", delta)
-            rows = facts.load_incremental(stored, delta, fact_key, delta_rows)
-        return self.wh.publish(name, rows, self._parents(name))
+            return self.wh.publish(name, build(stg, current, calendar, self.customer_rows), self._parents(name))
+        stored = self.wh.read(name)
+        watermark = facts.watermark_value(stored, calendar, key_col)
+        self.stats.watermarks[name] = watermark
+        if self.track_late_rows:
+            self.stats.late_rows[name] = self._late_rows(flights, date_col, watermark)
+        delta = build(facts.after_watermark(stg, date_col, watermark), current, calendar, self.customer_rows)
+        require_same_schema(stored.schema, delta.schema, name)
+        delta, delta_rows = self.wh.stage(f"{name}_delta", delta)
+        rows = facts.load_incremental(stored, delta, fact_key, delta_rows)
+        return self.wh.publish(name, rows, self._parents(name), delta=delta)
 
     def _late_rows(self, flights: bool, date_col: str, watermark: dt.date) -> dict[str, int]:
         """Delivered, loaded and skipped row counts of this run, in one pass."""

@@ -56,6 +56,7 @@ class Warehouse:
         df: DataFrame,
         foreign_keys: list[tuple[str, str | DataFrame, str]] | None = None,
         order_by: str | None = None,
+        delta: DataFrame | None = None,
     ) -> int:
         """Store ``df`` as the new version of a final table, if it meets its contract.
 
@@ -65,6 +66,12 @@ class Warehouse:
         column), for orphans.
         Returns the number of rows published; raises ``ContractViolation``
         and publishes nothing otherwise.
+
+        For an upsert, pass the inserted rows as ``delta``: the keys are then
+        checked on the delta alone. The stored version already had unique,
+        filled keys with parents, and the upsert removed every stored row whose
+        key the delta holds, so the new version is valid exactly when the delta
+        is; the checks cost the size of the change, not of the table.
         """
         contract, key = schemas.CONTRACTS[name]
         aligned = enforce_contract(df, contract)
@@ -74,13 +81,14 @@ class Warehouse:
         aligned = aligned.observe(obs, F.count(F.lit(1)).alias("rows"))
         version = self.final.write(name, aligned, publish=False)
         written = self.final.read_candidate(name, version, contract)
-        require_primary_key(written, key, name)
+        checked = written if delta is None else enforce_contract(delta, contract)
+        require_primary_key(checked, key, name)
         if foreign_keys:
             parents = [
                 (col, self.read(table) if isinstance(table, str) else table, field)
                 for col, table, field in foreign_keys
             ]
-            require_foreign_keys(written, parents, name)
+            require_foreign_keys(checked, parents, name)
         self.final.publish(name, version)
         return int(obs.get["rows"])
 

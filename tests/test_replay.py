@@ -13,7 +13,7 @@ from compare import diff
 def test_incremental_replay_matches_model(spark, small, scratch, fact):
     flights = fact == "fct_flight_bookings"
     expected_rows, expected_stats = replay(small, flights)
-    wh, stats = replay_facts(spark, small, scratch, fact)
+    wh, stats = replay_facts(spark, small, scratch, fact, track_late_rows=True)
     got = [tuple(r) for r in wh.read(fact).collect()]
     assert diff(got, expected_rows) == ""
     got_stats = [

@@ -101,3 +101,18 @@ def test_quality_checks_find_planted_faults(spark):
     assert quality.check_relationships(df, "id", parents, "id").first()["orphans"] == 1
     pk = contracts.primary_key_violations(df, ["id"])
     assert sorted(map(tuple, pk.collect()), key=str) == sorted([(1, 2), (None, 1)], key=str)
+
+
+def test_upsert_publish_checks_the_delta(spark, scratch):
+    from starmart.operators.upsert import upsert_delete_insert
+
+    wh = Warehouse(spark, scratch)
+    wh.publish("dim_aircrafts", spark.createDataFrame([("A1", "n", "i", "c"), ("A2", "n", "i", "c")], schemas.DIM_AIRCRAFTS))
+    stored = wh.read("dim_aircrafts")
+    good = spark.createDataFrame([("A2", "m", "i", "c"), ("A3", "m", "i", "c")], schemas.DIM_AIRCRAFTS)
+    assert wh.publish("dim_aircrafts", upsert_delete_insert(stored, good, ["aircraft_id"], 2), delta=good) == 3
+    stored = wh.read("dim_aircrafts")
+    repeated = spark.createDataFrame([("A3", "x", "i", "c"), ("A3", "y", "i", "c")], schemas.DIM_AIRCRAFTS)
+    with pytest.raises(contracts.ContractViolation):
+        wh.publish("dim_aircrafts", upsert_delete_insert(stored, repeated, ["aircraft_id"], 2), delta=repeated)
+    assert sorted(r.aircraft_id for r in wh.read("dim_aircrafts").collect()) == ["A1", "A2", "A3"]
