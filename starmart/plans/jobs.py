@@ -167,7 +167,7 @@ class WarehouseRun:
                 merged = merge_source(self.src.table(table), keys, self.run_date)
             else:
                 extract = store.read(table, schema) if landed else landing.extract(self.src, table, self.run_date)
-                merged = upsert_latest(store.read(current, schema), extract, keys)
+                merged = upsert_latest(store.read(current, schema), extract, keys, delta_rows=extract.count())
             store.write(current, merged)
 
     def staged(self, landed: bool = True) -> dict[str, DataFrame]:

@@ -40,15 +40,36 @@ def merge_source(
     return latest_per_key(extracted_by(df, run_date, order), keys, order)
 
 
+# Deltas up to this many rows have their keys broadcast to the stored state.
+BROADCAST_DELTA_ROWS = 2_000_000
+
+
 def upsert_latest(
-    current: DataFrame, delta: DataFrame, keys: list[str], order: str = "extract_date"
+    current: DataFrame,
+    delta: DataFrame,
+    keys: list[str],
+    order: str = "extract_date",
+    delta_rows: int | None = None,
 ) -> DataFrame:
     """Merge newly delivered rows into a stored current state.
 
-    The delta is first reduced to one row per key (its latest row); each of its
-    keys then replaces the stored row, unless the stored row is from a later
-    extract. Applying the same delta twice gives the same result.
+    The delta is first reduced to one row per key (its latest row); per key
+    the row from the later extract wins, stored or delivered (a delivered row
+    wins a tie, as rows equal in key and extract are copies). Applying the
+    same delta twice gives the same result.
+
+    With ``delta_rows`` known and at most ``BROADCAST_DELTA_ROWS``, the
+    delta's keys and extract dates are broadcast to the stored state, which is
+    filtered where it lies: only the delta is shuffled, so a daily merge costs
+    a scan of the state plus the size of the day's extract. Otherwise both are
+    merged with one shuffle on the key.
     """
     fresh = latest_per_key(delta, keys, order)
-    both = current.unionByName(fresh)
-    return latest_per_key(both, keys, order)
+    if delta_rows is None or delta_rows > BROADCAST_DELTA_ROWS:
+        return latest_per_key(current.unionByName(fresh), keys, order)
+    fresh_keys = F.broadcast(fresh.select(*keys, F.col(order).alias("_fresh_order")))
+    stored = current.join(fresh_keys, keys, "left")
+    kept = stored.filter(F.col("_fresh_order").isNull() | (F.col(order) > F.col("_fresh_order")))
+    newer_stored = stored.filter(F.col(order) > F.col("_fresh_order")).select(*keys)
+    fresh_kept = fresh.join(F.broadcast(newer_stored), keys, "left_anti")
+    return kept.drop("_fresh_order").unionByName(fresh_kept)

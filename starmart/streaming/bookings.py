@@ -79,10 +79,15 @@ def _previous(store: TableStore, name: str, schema: T.StructType, version: int)
 
 
 def merge_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Upsert one batch of delivered flight rows into the current source table."""
+    """Upsert one batch of delivered flight rows into the current source table.
+
+    The batch is counted first, so a small batch has its keys broadcast to the
+    stored table instead of shuffling the whole table.
+    """
     version = batch_id + 1
     previous = _previous(store, CURRENT_FLIGHTS, schemas.FLIGHT_BOOKINGS, version)
-    store.write(CURRENT_FLIGHTS, upsert_latest(previous, batch, schemas.FLIGHT_KEY), version=version)
+    merged = upsert_latest(previous, batch, schemas.FLIGHT_KEY, delta_rows=batch.count())
+    store.write(CURRENT_FLIGHTS, merged, version=version)
 
 
 def daily_totals(current: DataFrame) -> DataFrame:
@@ -108,7 +113,8 @@ def departures_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None
     """
     version = batch_id + 1
     previous = _previous(store, CURRENT_FLIGHTS, schemas.FLIGHT_BOOKINGS, version)
-    store.write(CURRENT_FLIGHTS, upsert_latest(previous, batch, schemas.FLIGHT_KEY), version=version)
+    merged = upsert_latest(previous, batch, schemas.FLIGHT_KEY, delta_rows=batch.count())
+    store.write(CURRENT_FLIGHTS, merged, version=version)
     current = store.read(CURRENT_FLIGHTS, schemas.FLIGHT_BOOKINGS, before=version + 1)
     keys = latest_per_key(batch, schemas.FLIGHT_KEY).select(*schemas.FLIGHT_KEY)
     touched = (

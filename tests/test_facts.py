@@ -129,3 +129,23 @@ def test_average_price_over_time_weights_by_bookings(spark):
     assert monthly == {dt.date(2024, 1, 1): Decimal("175.000000"), dt.date(2024, 2, 1): Decimal("-1.500000")}
     yearly = summaries.avg_ticket_price_over_time(summary, "year").first()
     assert (yearly.bookings, yearly.revenue, yearly.avg_ticket_price) == (6, Decimal("697.00"), Decimal("116.166667"))
+
+
+def test_broadcast_merge_equals_shuffled_merge_in_any_order(spark):
+    from starmart.sources.merge import upsert_latest
+
+    d = dt.date
+    current = spark.createDataFrame(
+        [(1, "old", d(2024, 1, 1)), (2, "newer", d(2024, 3, 1)), (3, "same", d(2024, 2, 1))],
+        "k bigint, v string, extract_date date",
+    )
+    # A made-up late batch: key 2 arrives with an older extract than the stored row.
+    delta = spark.createDataFrame(
+        [(1, "a", d(2024, 2, 1)), (2, "stale", d(2024, 2, 1)), (3, "same", d(2024, 2, 1)), (4, "new", d(2024, 2, 1)), (4, "new", d(2024, 2, 1))],
+        "k bigint, v string, extract_date date",
+    )
+    shuffled = sorted(map(tuple, upsert_latest(current, delta, ["k"]).collect()))
+    broadcast = sorted(map(tuple, upsert_latest(current, delta, ["k"], delta_rows=5).collect()))
+    assert shuffled == broadcast == [
+        (1, "a", d(2024, 2, 1)), (2, "newer", d(2024, 3, 1)), (3, "same", d(2024, 2, 1)), (4, "new", d(2024, 2, 1))
+    ]
