@@ -13,13 +13,14 @@ from starmart.functions.calendar import (
 )
 from starmart.functions.keys import booking_sk, customer_sk
 from starmart.functions.money import mean_6, money, ratio_6, round_score, total_2
-from starmart.functions.text import normalized_class
+from starmart.functions.text import duration_minutes, normalized_class
 
 __all__ = [
     "booking_sk",
     "customer_sk",
     "date_key",
     "day_name",
+    "duration_minutes",
     "is_weekend",
     "mean_6",
     "money",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions import duration_minutes
+
 from starmart.operators import summaries
 from starmart.plans.build import FullBuild
 
@@ -59,3 +61,9 @@ def approx_ticket_price_quantiles_monthly(spark: SparkSession, source_dir: str)
     """Approximate median and 95th percentile ticket price per month."""
     b = FullBuild(spark, source_dir)
     return summaries.approx_ticket_price_quantiles_monthly(b.fct_flights, b.calendar)
+
+
+def flight_duration_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each full-load flight booking with its written duration read as minutes."""
+    fact = FullBuild(spark, source_dir).fct_flights
+    return fact.select("booking_sk", "flight_duration", duration_minutes("flight_duration").alias("duration_minutes"))
