@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart import schemas
 from starmart.functions import booking_sk
 from starmart.operators.dimensions import Calendar
 from starmart.operators.joins import lookup
@@ -102,7 +101,3 @@ def load_incremental(previous: DataFrame, delta: DataFrame, key: str, delta_rows
     stored fact is filtered where it lies instead of being shuffled.
     """
     return upsert_delete_insert(previous, delta, [key], delta_rows)
-
-
-FLIGHT_FACT_COLUMNS = schemas.FCT_FLIGHT_BOOKINGS.fieldNames()
-HOTEL_FACT_COLUMNS = schemas.FCT_HOTEL_BOOKINGS.fieldNames()

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import shared_root
+
 # Dimensions up to this many rows are broadcast outright.
 BROADCAST_ROWS = 1_000_000
 # A fact key with at least this many rows is handled outside the shuffle.
@@ -43,6 +45,7 @@ def lookup(
     if dim_rows <= BROADCAST_ROWS:
         return facts.join(F.broadcast(dim), key, "left")
 
+    shared_root(facts.sparkSession)
     hot_keys = (
         facts.filter(F.col(key).isNotNull())
         .groupBy(key)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart import schemas
 from starmart.operators.contracts import (
@@ -23,16 +22,6 @@ from starmart.operators.contracts import (
 from starmart.operators.quality import Rule, run_rules
 from starmart.sources.store import TableStore
 
-QUALITY_RESULTS = T.StructType(
-    [
-        T.StructField("model", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("check", T.StringType()),
-        T.StructField("failures", T.LongType()),
-    ]
-)
-
-
 class Warehouse:
     """Staging and final table stores under one root folder."""
 
@@ -183,5 +172,5 @@ def quality_suite(tables: dict[str, DataFrame], rules: list[Rule] | None = None)
     return run_rules(tables, present)
 
 
-__all__ = ["ContractViolation", "DECLARED_TESTS", "FOREIGN_KEYS", "QUALITY_RESULTS", "Warehouse", "quality_suite"]
+__all__ = ["ContractViolation", "DECLARED_TESTS", "FOREIGN_KEYS", "Warehouse", "quality_suite"]
 
