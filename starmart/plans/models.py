@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators import dimensions, scd2, staging, summaries
 from starmart.plans.build import FullBuild, snapshot_dates
+from starmart.plans.warehouse import Warehouse
+from starmart.session import fresh_folder
 from starmart.sources.scan import SourceFolder
 
 
@@ -123,10 +125,20 @@ def scd2_new_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One incremental run: the second snapshot applied to the first load."""
-    previous, snapshot, as_of = _first_two_snapshots(spark, source_dir)
+    """One incremental run: the second snapshot applied to the stored first load.
+
+    The first load is published, the second snapshot is refused if it repeats
+    an id, its closed and opened rows are staged, and the upserted dimension
+    is published in place of the first load.
+    """
+    first_load, snapshot, as_of = _first_two_snapshots(spark, source_dir)
+    wh = Warehouse(spark, fresh_folder(spark, "dim-customers"))
+    wh.publish("dim_customers", first_load)
     scd2.require_unique_ids(snapshot)
-    return scd2.dim_customers(snapshot, previous, as_of)
+    previous = wh.read("dim_customers")
+    delta, delta_rows = wh.stage("dim_customers_delta", scd2.scd2_delta(snapshot, previous, as_of))
+    wh.publish("dim_customers", scd2.apply_delta(previous, delta, delta_rows), delta=delta)
+    return wh.read("dim_customers")
 
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
