@@ -1,10 +1,12 @@
 """Inputs and models of one full warehouse build over a source folder.
 
 ``FullBuild`` holds the sources of one build and computes each model once,
-on first use. The merged, staged bookings are written to the build's work
-folder the first time they are needed: the date bounds, both facts and the
-reports all read that one copy, so the extracts are shuffled once per build
-rather than once per consumer, and lineage is cut there.
+on first use. Staged bookings that several steps read are written to the
+build's work folder the first time they are needed: the date bounds, the
+facts and the reports all read that one copy, so the extracts are shuffled
+once per build rather than once per consumer, and lineage is cut there.
+Staged stays that only feed the date bounds (flight reports) are not
+written: one aggregate reads them once.
 
 The build follows the first-load branch of every model: stored history is
 ignored and the customer dimension is the latest snapshot, current from its
@@ -114,7 +116,10 @@ class FullBuild:
 
     @cached_property
     def calendar(self) -> Calendar:
-        return dimensions.build_calendar(self.spark, self.stg_flights, self.stg_stays)
+        stays = self.__dict__.get("stg_stays")
+        if stays is None:
+            stays = staging.stg_hotel_bookings(self.table("hotel_bookings"), self._run_date)
+        return dimensions.build_calendar(self.spark, self.stg_flights, stays)
 
     @cached_property
     def dim_customers(self) -> DataFrame:
