@@ -128,7 +128,12 @@ class FullBuild:
 
     @cached_property
     def current_customers(self) -> DataFrame:
-        """``(customer_id, customer_sk)`` of the run's snapshot."""
+        """``(customer_id, customer_sk)`` of the run's snapshot.
+
+        The snapshot is refused if it repeats an id: a repeated id would fan
+        out every booking of that customer in the lookup.
+        """
+        scd2.require_unique_ids(self.stg_customers)
         return scd2.with_customer_sk(self.stg_customers).select("customer_id", "customer_sk")
 
     def dim_aircrafts(self) -> DataFrame:

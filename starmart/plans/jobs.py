@@ -158,17 +158,26 @@ class WarehouseRun:
         into the stored current source.
         """
         store = self.wh.staging
-        for table, keys, current in (
-            ("flight_bookings", schemas.FLIGHT_KEY, "flight_source"),
-            ("hotel_bookings", schemas.HOTEL_KEY, "hotel_source"),
-        ):
+
+        def merge(table: str, keys: list[str], current: str) -> int:
             schema = schemas.SOURCES[table]
             if self.first or not store.exists(current):
                 merged = merge_source(self.src.table(table), keys, self.run_date)
             else:
                 extract = store.read(table, schema) if landed else landing.extract(self.src, table, self.run_date)
                 merged = upsert_latest(store.read(current, schema), extract, keys, delta_rows=extract.count())
-            store.write(current, merged)
+            return store.write(current, merged)
+
+        # The two sources are independent; their jobs run side by side.
+        results = run_concurrently(
+            {
+                "flight_source": lambda: merge("flight_bookings", schemas.FLIGHT_KEY, "flight_source"),
+                "hotel_source": lambda: merge("hotel_bookings", schemas.HOTEL_KEY, "hotel_source"),
+            }
+        )
+        for name, (outcome, _) in results.items():
+            if isinstance(outcome, Exception):
+                raise StepFailed(f"merging {name} failed on {self.run_date}: {outcome}") from outcome
 
     def staged(self, landed: bool = True) -> dict[str, DataFrame]:
         """The seven staging models as lazy views over the landed tables.

@@ -116,3 +116,16 @@ def test_upsert_publish_checks_the_delta(spark, scratch):
     with pytest.raises(contracts.ContractViolation):
         wh.publish("dim_aircrafts", upsert_delete_insert(stored, repeated, ["aircraft_id"], 2), delta=repeated)
     assert sorted(r.aircraft_id for r in wh.read("dim_aircrafts").collect()) == ["A1", "A2", "A3"]
+
+
+def test_foreign_key_check_counts_rows_of_removed_parents(spark, small):
+    from starmart.plans.build import FullBuild
+
+    b = FullBuild(spark, small)
+    fact = b.fct_flights
+    airlines = b.dim_airlines()
+    kept = airlines.filter(F.col("airline_id") % 5 != 0)
+    got = contracts.foreign_key_violations(fact, [("airline_id", kept, "airline_id")]).first()["violations"]
+    expected = fact.filter(F.col("airline_id").isNotNull() & (F.col("airline_id") % 5 == 0)).count()
+    assert got == expected > 0
+    assert contracts.foreign_key_violations(fact, [("airline_id", airlines, "airline_id")]).first()["violations"] == 0
