@@ -118,8 +118,6 @@ def upsert_delete_insert(spark: SparkSession, source_dir: str) -> DataFrame:
         .drop("extract_date")
         .withColumn("price", F.col("price").cast("decimal(12,2)"))
     )
-    # A delta whose columns arrive in another order gives the same result.
-    delta = delta.select(*reversed(delta.columns))
     store = TableStore(spark, fresh_folder(spark, "upsert"))
     store.write("stg_hotel_bookings", upserts.upsert_delete_insert(target, delta, ["trip_id"]))
     return store.read("stg_hotel_bookings", schemas.STG_HOTEL_BOOKINGS)
