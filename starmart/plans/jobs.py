@@ -307,9 +307,12 @@ class WarehouseRun:
         selected = set(MODELS) if models is None else set(models) | set(STAGING_MODELS)
         calendar: Calendar | None = None
 
-        def wave(steps: dict[str, Callable[[], int]]) -> None:
-            """Run independent steps concurrently; record built, failed or skipped."""
-            runnable = {}
+        def wave(steps: dict[str, Callable[[], int]], always: dict[str, Callable[[], object]] | None = None) -> None:
+            """Run independent steps concurrently; record built, failed or skipped.
+
+            ``always`` holds helper steps that run whatever models are selected.
+            """
+            runnable = dict(always or {})
             for name, fn in steps.items():
                 if name not in selected:
                     continue
@@ -321,6 +324,11 @@ class WarehouseRun:
             results = run_concurrently(runnable)
             failures = []
             for name, (outcome, seconds) in results.items():
+                if always and name in always:
+                    if isinstance(outcome, Exception):
+                        raise StepFailed(f"{name} failed on {self.run_date}: {outcome}") from outcome
+                    self.stats.seconds[name] = seconds
+                    continue
                 if isinstance(outcome, Exception):
                     status[name] = ("failed", None)
                     log.error("model %s failed on %s: %s", name, self.run_date, outcome)
@@ -352,9 +360,15 @@ class WarehouseRun:
         }
         dims["dim_date"] = build_dim_date
         dims["dim_customers"] = lambda: self.customers(views)
-        wave(dims)
-        if calendar is None and "dim_date" not in selected:
+
+        def calendar_only() -> Calendar:
+            nonlocal calendar
             calendar = self.calendar(views)
+            return calendar
+
+        # Without a published dim_date the facts still need the calendar; it is
+        # built alongside the dimensions.
+        wave(dims, always=None if "dim_date" in selected else {"calendar": calendar_only})
         wave({name: (lambda name=name: self.fact(name, views, calendar)) for name in ("fct_flight_bookings", "fct_hotel_bookings")})
         wave(
             {
