@@ -9,6 +9,8 @@ published; a refused table leaves the previous version readable.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,13 +73,17 @@ class Warehouse:
         version = self.final.write(name, aligned, publish=False)
         written = self.final.read_candidate(name, version, contract)
         checked = written if delta is None else enforce_contract(delta, contract)
-        require_primary_key(checked, key, name)
+        checks = [lambda: require_primary_key(checked, key, name)]
         if foreign_keys:
             parents = [
                 (col, self.read(table) if isinstance(table, str) else table, field)
                 for col, table, field in foreign_keys
             ]
-            require_foreign_keys(checked, parents, name)
+            checks.append(lambda: require_foreign_keys(checked, parents, name))
+        # The key checks only read; they run side by side and any failure refuses the version.
+        with ThreadPoolExecutor(max_workers=len(checks)) as pool:
+            for future in [pool.submit(check) for check in checks]:
+                future.result()
         self.final.publish(name, version)
         return int(obs.get["rows"])
 
