@@ -290,3 +290,24 @@ def summary_reconciliation(
         "matches",
         (F.col("fact_rows") == F.col("summary_bookings")) & (F.col("fact_revenue") == F.col("summary_revenue")),
     )
+
+
+def hotel_nights_daily(stg_stays: DataFrame) -> DataFrame:
+    """Stays in house per hotel and night: each stay counts on every night it covers.
+
+    A stay from check-in to check-out covers the nights check-in, ..., the
+    day before check-out. Stays with a missing date, or checking out on or
+    before their check-in day, cover no night. Each stay expands only to its
+    own nights, and the expanded rows are combined per (hotel, night) on each
+    mapper before the shuffle. A NULL hotel forms its own group.
+    """
+    dated = stg_stays.filter(
+        F.col("check_in_date").isNotNull()
+        & F.col("check_out_date").isNotNull()
+        & (F.col("check_out_date") > F.col("check_in_date"))
+    )
+    nights = dated.select(
+        "hotel_id",
+        F.explode(F.sequence("check_in_date", F.date_sub("check_out_date", 1))).alias("night"),
+    )
+    return nights.groupBy("hotel_id", "night").agg(F.count(F.lit(1)).cast("bigint").alias("stays"))

@@ -67,3 +67,8 @@ def flight_duration_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each full-load flight booking with its written duration read as minutes."""
     fact = FullBuild(spark, source_dir).fct_flights
     return fact.select("booking_sk", "flight_duration", duration_minutes("flight_duration").alias("duration_minutes"))
+
+
+def hotel_nights_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged stays in house per hotel and night."""
+    return summaries.hotel_nights_daily(FullBuild(spark, source_dir).stg_stays)
