@@ -149,3 +149,22 @@ def test_broadcast_merge_equals_shuffled_merge_in_any_order(spark):
     assert shuffled == broadcast == [
         (1, "a", d(2024, 2, 1)), (2, "newer", d(2024, 3, 1)), (3, "same", d(2024, 2, 1)), (4, "new", d(2024, 2, 1))
     ]
+
+
+def test_hotel_nights_cover_check_in_to_day_before_check_out(spark):
+    d = dt.date
+    stays = spark.createDataFrame(
+        [
+            (1, 1, 5, d(2024, 1, 30), d(2024, 2, 2), Decimal("300"), True),
+            (2, 1, 5, d(2024, 2, 1), d(2024, 2, 2), Decimal("100"), True),
+            (3, 1, 5, d(2024, 2, 1), d(2024, 2, 1), Decimal("100"), True),
+            (4, 1, 5, d(2024, 2, 3), d(2024, 2, 1), Decimal("100"), True),
+            (5, 1, 5, None, d(2024, 2, 1), Decimal("100"), True),
+            (6, 1, None, d(2024, 2, 1), d(2024, 2, 2), Decimal("100"), True),
+        ],
+        STG_STAYS,
+    )
+    got = sorted(map(tuple, summaries.hotel_nights_daily(stays).collect()), key=str)
+    assert got == sorted(
+        [(5, d(2024, 1, 30), 1), (5, d(2024, 1, 31), 1), (5, d(2024, 2, 1), 2), (None, d(2024, 2, 1), 1)], key=str
+    )
