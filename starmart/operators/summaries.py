@@ -311,3 +311,27 @@ def hotel_nights_daily(stg_stays: DataFrame) -> DataFrame:
         F.explode(F.sequence("check_in_date", F.date_sub("check_out_date", 1))).alias("night"),
     )
     return nights.groupBy("hotel_id", "night").agg(F.count(F.lit(1)).cast("bigint").alias("stays"))
+
+
+def customer_cohorts_monthly(stg_flights: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first staged flight, with each month's activity.
+
+    One row per (cohort month, departure month): how many of the cohort's
+    customers flew that month and what they spent. Flights are first reduced
+    to one row per customer and month (map-side combined, so a customer
+    holding a tenth of all flights is a few rows), and only then is each
+    customer's first month found with a window over those rows. Flights with
+    no customer or no departure date are left out.
+    """
+    per_month = (
+        stg_flights.filter(F.col("customer_id").isNotNull() & F.col("departure_date").isNotNull())
+        .groupBy("customer_id", month_start("departure_date").alias("period"))
+        .agg(F.count(F.lit(1)).alias("flights"), F.sum("price").alias("spend"))
+    )
+    first = Window.partitionBy("customer_id")
+    with_cohort = per_month.withColumn("cohort", F.min("period").over(first))
+    return with_cohort.groupBy("cohort", "period").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.sum("flights").cast("bigint").alias("flights"),
+        total_2("spend").alias("spend"),
+    )

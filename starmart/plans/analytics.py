@@ -72,3 +72,8 @@ def flight_duration_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
 def hotel_nights_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged stays in house per hotel and night."""
     return summaries.hotel_nights_daily(FullBuild(spark, source_dir).stg_stays)
+
+
+def customer_cohorts_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by month of first flight, with each later month's flyers and spend."""
+    return summaries.customer_cohorts_monthly(FullBuild(spark, source_dir).stg_flights)
