@@ -128,6 +128,7 @@ def top_routes_by_bookings(fact: DataFrame, airports: DataFrame, top: int = 20)
     )
     order = [F.col("bookings").desc(), F.col("origin_airport_id").asc(), F.col("dest_airport_id").asc()]
     best = routes.orderBy(*order).limit(top)
+    # The ranking window has no partition on purpose: it only sees the ``top`` rows kept above.
     ranked = best.withColumn("route_rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     cities = airports.select("airport_id", "city")
     origin = cities.select(F.col("airport_id").alias("origin_airport_id"), F.col("city").alias("origin_city"))
