@@ -127,6 +127,12 @@ class Calendar:
             d.between(F.lit(self.first_day), F.lit(self.last_day)), date_key(d)
         ).cast("int")
 
+    @classmethod
+    def from_table(cls, dim_date: DataFrame) -> "Calendar":
+        """A calendar over a stored date dimension (its first and last day in one small job)."""
+        row = dim_date.agg(F.min("full_date").alias("lo"), F.max("full_date").alias("hi")).first()
+        return cls(row["lo"], row["hi"], dim_date)
+
     def for_join(self) -> DataFrame:
         """The table, hinted for broadcast when its size is within the limit."""
         if self.days <= BROADCAST_CALENDAR_DAYS:

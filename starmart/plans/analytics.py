@@ -1,13 +1,19 @@
-"""Reports over the full-load warehouse: revenue, routes, classes, stays."""
+"""Reports over the full-load warehouse: revenue, routes, classes, stays.
+
+Each ``name(spark, source_dir)`` function builds what it needs from a source
+folder. To report from a warehouse that is already built, use
+``from_warehouse``: the reports then read the published tables.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions import duration_minutes
-
 from starmart.operators import summaries
+from starmart.operators.dimensions import Calendar
 from starmart.plans.build import FullBuild
+from starmart.plans.warehouse import Warehouse
 
 
 def revenue_by_airline_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,3 +83,26 @@ def hotel_nights_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_cohorts_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers by month of first flight, with each later month's flyers and spend."""
     return summaries.customer_cohorts_monthly(FullBuild(spark, source_dir).stg_flights)
+
+
+def from_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
+    """The reports computed from the published tables of a built warehouse.
+
+    Reads the facts and dimensions that a full build or the daily refresh
+    published under ``warehouse_dir``; nothing is rebuilt from the sources.
+    """
+    wh = Warehouse(spark, warehouse_dir)
+    calendar = Calendar.from_table(wh.read("dim_date"))
+    flights, stays = wh.read("fct_flight_bookings"), wh.read("fct_hotel_bookings")
+    flights_summary = wh.read("fct_daily_flights_summary")
+    return {
+        "daily_booking_volume": summaries.daily_booking_volume(flights_summary, wh.read("fct_daily_hotels_summary")),
+        "avg_ticket_price_monthly": summaries.avg_ticket_price_monthly(flights_summary),
+        "revenue_by_airline_month": summaries.revenue_by_airline_month(flights, calendar, wh.read("dim_airlines")),
+        "top_routes_by_bookings": summaries.top_routes_by_bookings(flights, wh.read("dim_airports")),
+        "hotel_revenue_by_city_month": summaries.hotel_revenue_by_city_month(stays, calendar, wh.read("dim_hotel")),
+        "bookings_by_travel_class": summaries.bookings_by_travel_class(flights, calendar),
+        "weekend_share_by_month": summaries.weekend_share_by_month(flights, calendar),
+        "approx_unique_customers_daily": summaries.approx_unique_customers_daily(flights, calendar),
+        "approx_ticket_price_quantiles_monthly": summaries.approx_ticket_price_quantiles_monthly(flights, calendar),
+    }
