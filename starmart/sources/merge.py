@@ -26,10 +26,13 @@ def extracted_by(df: DataFrame, run_date: dt.date | None, column: str = "extract
 def latest_per_key(df: DataFrame, keys: list[str], order: str = "extract_date") -> DataFrame:
     """One row per key: the row with the greatest ``order`` value.
 
-    Rows equal in the key and ``order`` are assumed to be exact copies, so
-    any one of them represents the group.
+    Rows equal in the key and ``order`` are promised to be exact copies, so
+    any one of them represents the group; the remaining columns still break
+    such ties in a fixed order, so reruns pick the same row even if the
+    promise is broken.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys and c != order]
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc(), *rest)
     return df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
