@@ -12,9 +12,12 @@ that share the anchor, so no repeated window is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,74 +27,84 @@ from .text import _STEP, mix, runs, slices, word_hashes
 #: Words of an anchor.
 ANCHOR = 5
 
-_INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
+_INVERSE, _ROW = np.uint64(pow(int(_STEP), -1, 1 << 64)), np.uint64(0xD6E8FEB86659FD93)
 
 
-def blocks(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, content hash and first window of each block of a text's word hashes."""
+class Blocks(NamedTuple):
+    """Blocks of a run of texts; ``place`` gives the block of each window, -1 for windows that span two texts."""
+
+    row: np.ndarray
+    anchor: np.ndarray
+    content: np.ndarray
+    place: np.ndarray
+
+
+def blocks(hashes: np.ndarray, first: np.ndarray, window: int) -> Blocks:
+    """Cut texts into blocks, given their word hashes and the index of each text's first word."""
     n = len(hashes) - window + 1
     if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return Blocks(*(np.zeros(0, kind) for kind in (np.int64, np.uint64, np.uint64, np.int64)))
     grams = runs(hashes, ANCHOR)
-    least, place = grams[:n].copy(), np.zeros(n, np.int64)
+    least, nearest = grams[:n].copy(), np.arange(n)
     for k in range(1, window - ANCHOR + 1):
-        smaller = grams[k : k + n] < least
-        least[smaller], place[smaller] = grams[k : k + n][smaller], k
-    place += np.arange(n)
-    start = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    stop = np.append(start[1:], n) + window - 1
+        smaller = np.flatnonzero(grams[k : k + n] < least)
+        least[smaller], nearest[smaller] = grams[k + smaller], k + smaller
+    rows = np.repeat(np.arange(len(first) - 1), np.diff(first))[:n]
+    inside = np.arange(n) + window <= first[rows + 1]
+    new = np.append(True, (nearest[1:] != nearest[:-1]) | (rows[1:] != rows[:-1])) & inside
+    place = np.where(inside, np.cumsum(new) - 1, -1)
+    start, size = np.flatnonzero(new), np.bincount(place[inside], minlength=int(new.sum())) + window - 1
     power = np.multiply.accumulate(np.append(np.uint64(1), np.full(len(hashes), _STEP)))
-    back = np.multiply.accumulate(np.append(np.uint64(1), np.full(len(hashes), _INVERSE)))
+    back = np.multiply.accumulate(np.append(np.uint64(1), np.full(n, _INVERSE)))
     sums = np.append(np.uint64(0), np.cumsum(hashes * power[:-1]))
-    shape = ((stop - start) * 64 + place[start] - start).astype(np.uint64)
-    return grams[place[start]], mix((sums[stop] - sums[start]) * back[start] + mix(shape + np.uint64(1))), start
+    shape = (size * 64 + nearest[start] - start).astype(np.uint64)
+    return Blocks(rows[start], grams[nearest[start]], mix((sums[start + size] - sums[start]) * back[start] + mix(shape)), place)
 
 
-def _each(column: pa.Array) -> Iterator[np.ndarray]:
-    """Word hashes of every text of a column."""
-    for a, b, data, offsets in slices(column):
-        hashes, first = word_hashes(data, offsets)
-        for row in range(b - a):
-            yield hashes[first[row] : first[row + 1]]
+def _own(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Hashes of values that differ from text to text."""
+    return mix(values.view(np.uint64) + rows.astype(np.uint64) * _ROW)
 
 
 def _indexed(docs: DataFrame, window: int) -> DataFrame:
+    """Anchor and content hash of every distinct block of each document."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch.column(0).to_numpy(), []
-            for doc_id, hashes in zip(ids, _each(batch.column(1))):
-                anchor, block, _ = blocks(hashes, window)
-                block, where = np.unique(block, return_index=True)
-                found.append((np.full(len(block), doc_id), anchor[where].view(np.int64), block.view(np.int64)))
-                if len(found) == 2000:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["doc_id", "anchor", "block"])
-                    found = []
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["doc_id", "anchor", "block"])
+            ids = batch.column(0).to_numpy()
+            for a, _, data, offsets in slices(batch.column(1)):
+                found = blocks(*word_hashes(data, offsets), window)
+                _, once = np.unique(_own(found.content, found.row), return_index=True)
+                once.sort()
+                columns = ids[a + found.row[once]], found.anchor[once].view(np.int64), found.content[once].view(np.int64)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc_id", "anchor", "block"])
 
     return docs.mapInArrow(work, "doc_id long, anchor long, block long")
 
 
+def _marks(column: pa.Array) -> np.ndarray:
+    """Marks of each text, as ``_own`` hashes."""
+    rows = np.repeat(np.arange(len(column)), pa.compute.list_value_length(column).fill_null(0).to_numpy())
+    return _own(column.flatten().to_numpy(zero_copy_only=False).astype(np.int64), rows)
+
+
 def _boundary_windows(marked: DataFrame, window: int) -> DataFrame:
     """128-bit hashes of the windows in the blocks that ``marks`` names."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, marks, hashes in zip(batch.column(0).to_numpy(), batch.column(2), _each(batch.column(1))):
-                chosen = _windows(hashes, marks.values.to_numpy(), window)
-                low, where = np.unique(runs(hashes, window)[chosen], return_index=True)
-                high = runs(hashes, window, 1)[chosen][where]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(low), doc_id)), pa.array(low.view(np.int64)), pa.array(high.view(np.int64))], ["doc_id", "low", "high"])
+            ids = batch.column(0).to_numpy()
+            for a, b, data, offsets in slices(batch.column(1)):
+                hashes, first = word_hashes(data, offsets)
+                found = blocks(hashes, first, window)
+                chosen = np.append(np.isin(_own(found.content, found.row), _marks(batch.column(2).slice(a, b - a))), False)[found.place]
+                low, high = runs(hashes, window)[chosen], runs(hashes, window, 1)[chosen]
+                row = found.row[found.place[chosen]]
+                _, once = np.unique(_own(low, row), return_index=True)
+                columns = ids[a + row[once]], low[once].view(np.int64), high[once].view(np.int64)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc_id", "low", "high"])
 
     return marked.select("doc_id", "text", "marks").mapInArrow(work, "doc_id long, low long, high long")
 
 
-def _windows(hashes: np.ndarray, marks: np.ndarray, window: int) -> np.ndarray:
-    """For each window, whether its block is marked."""
-    _, block, start = blocks(hashes, window)
-    return np.repeat(np.isin(block.view(np.int64), marks), np.diff(np.append(start, max(0, len(hashes) - window + 1))))
-
-
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """Cut every word that lies in a run of ``window`` words which an earlier document (smaller doc_id) also holds.
 
@@ -114,7 +127,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         .select("doc_id", "block", (F.col("first") < F.col("doc_id")).alias("repeated")).checkpoint()
     )
     boundary = found.where("not repeated").groupBy("doc_id").agg(F.collect_list("block").alias("marks"))
-    windows = _boundary_windows(named.join(boundary, "doc_id"), window)
+    windows = _boundary_windows(named.join(boundary, "doc_id"), window).checkpoint()
     first = windows.groupBy("low", "high").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     repeated = windows.join(first, ["low", "high"]).where("first < doc_id").select("doc_id", F.col("low").alias("mark"))
     marks = found.where("repeated").select("doc_id", F.col("block").alias("mark")).union(repeated).groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
@@ -122,18 +135,21 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, kept = [], [], []
-            for text, marks, hashes in zip(batch.column(1), batch.column(2), _each(batch.column(1))):
-                words = text.as_py().encode().split()
-                gone = np.zeros(len(words) + 1, np.int64)
-                if marks.is_valid and len(words) >= window:
-                    own = marks.values.to_numpy()
-                    start = np.flatnonzero(_windows(hashes, own, window) | np.isin(runs(hashes, window).view(np.int64), own))
-                    np.add.at(gone, start, 1)
-                    np.add.at(gone, start + window, -1)
+            for a, b, data, offsets in slices(batch.column(1)):
+                hashes, first = word_hashes(data, offsets)
+                found, marks = blocks(hashes, first, window), _marks(batch.column(2).slice(a, b - a))
+                own = np.append(np.isin(_own(found.content, found.row), marks), False)[found.place]
+                rows = np.append(found.row, 0)[found.place]
+                own |= np.isin(_own(runs(hashes, window), rows), marks) & (found.place >= 0)
+                start, gone = np.flatnonzero(own), np.zeros(len(hashes) + 1, np.int64)
+                gone[start] += 1
+                gone[start + window] -= 1
                 stay = gone.cumsum()[:-1] == 0
-                sizes.append(len(words))
-                removed.append(len(words) - int(stay.sum()))
-                kept.append(b" ".join(words if stay.all() else [w for w, s in zip(words, stay.tolist()) if s]))
+                for row in range(b - a):
+                    words, own = data[offsets[row] : offsets[row + 1]].tobytes().split(), stay[first[row] : first[row + 1]]
+                    sizes.append(len(words))
+                    removed.append(len(words) - int(own.sum()))
+                    kept.append(b" ".join(words if not removed[-1] else compress(words, own.tolist())))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                 ["doc_id", "n_words", "n_removed", "kept"])
