@@ -10,14 +10,14 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of its neighbours and itself."""
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("a").agg(F.min("b").alias("least"))
     others = links.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return others.union(least).distinct()
+    return others.union(least)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     of steps follows the logarithm of the longest chain. Each step is stored
     in the session's checkpoint folder, so a lost executor repeats one step.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     before = None
     while True:
         links = _small_star(_large_star(links)).checkpoint()

@@ -108,9 +108,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Equal sets are collapsed before anything is compared. In a band with many
     members, each round compares all members with twice as many of the first
-    ones as the round before, but only where no chain of links joins the two
-    yet; it ends when no such pair is left, so no link is lost and groups of
-    alike documents never meet pair by pair.
+    ones as the round before, but only where the two aren't linked to the same
+    document yet; it ends when no such pair is left, so no link is lost and
+    groups of alike documents never meet pair by pair.
     """
     shared_root(docs.sparkSession)
     signed = signatures(docs, words).checkpoint()
@@ -139,16 +139,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .where(judge("one", "two")).select("a", "b").checkpoint()
         )
         links = found if links is None else links.union(found)
-        groups = connected_components(links)
         start, leaders = start + leaders, leaders * 2
+        heads = links.groupBy("a").agg(F.min("b").alias("head"))
         rest = (
-            shared.where(F.col("place") >= start).join(groups, F.col("doc_id") == F.col("node"), "left")
-            .select("band", "doc_id", "place", F.coalesce("component", "doc_id").alias("component"))
+            shared.where(F.col("place") >= start).join(heads, F.col("doc_id") == F.col("a"), "left")
+            .select("band", "doc_id", "place", F.coalesce("head", "doc_id").alias("component"))
         )
         open_bands = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         left = rest.join(open_bands, "band", "left_semi").checkpoint()
         if left.isEmpty():
             break
+    groups = connected_components(links)
     return (
         signed.join(groups, signed["first"] == groups["node"], "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
