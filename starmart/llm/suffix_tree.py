@@ -134,11 +134,19 @@ def _chance(state: dict[str, float], symbol: str) -> float:
     return state.get(symbol, state[""])
 
 
-def word_score(tree: dict[str, dict[str, float]], word: str) -> float:
-    """log10 probability of a word and the space after it, or of the end."""
+def word_score(tree: dict[str, dict[str, float]], word: str, known: dict[str, float]) -> float:
+    """log10 probability of a word and the space after it, or of the end.
+
+    ``known`` remembers the scores of symbols in their contexts between calls.
+    """
     spelled, total = " " + word if word == END else f" {word} ", 0.0
     for i in range(1, len(spelled)):
-        total += math.log10(_chance(_state(tree, spelled[max(0, i - DEPTH) : i]), spelled[i]))
+        gram = spelled[max(0, i - DEPTH) : i + 1]
+        if gram not in known:
+            if len(known) > HELD:
+                known.clear()
+            known[gram] = math.log10(_chance(_state(tree, gram[:-1]), gram[-1]))
+        total += known[gram]
     return total
 
 
@@ -161,20 +169,21 @@ def score(docs: DataFrame) -> DataFrame:
     tree = spark.sparkContext.broadcast(grow(counted))
     floor = math.log10(trained + distinct + 1)
 
-    def mixed(word: str, n: int) -> float:
+    def mixed(word: str, n: int, known: dict[str, float]) -> float:
         """log10 probability of a word: its own frequency, smoothed by how the tree spells it."""
-        spelled = word_score(tree.value, word)
+        spelled = word_score(tree.value, word, known)
         return math.log10((1 - unseen) * n / trained + unseen * 10**spelled) if n else math.log10(unseen) + spelled
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, float] = {}
         for batch in batches:
-            scores = [mixed(word, n) for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+            scores = [mixed(word, n, known) for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], ["word", "n", "score"])
 
     judged = counted.mapInArrow(judge, "word string, n long, score double").checkpoint()
     common = judged.where((F.col("n") >= max(1, FREQUENT * trained)) | (F.col("word") == END)).toPandas()
     table = {w.encode(): (int(n > 0), math.log10(n + 1) - floor, s) for w, n, s in common.itertuples(index=False)}
-    table.setdefault(END.encode(), (0, -floor, mixed(END, 0)))
+    table.setdefault(END.encode(), (0, -floor, mixed(END, 0, {})))
     frequent = spark.sparkContext.broadcast(table)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
