@@ -46,9 +46,10 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("source_dir")
     build.add_argument("warehouse_dir")
     build.add_argument("--run-date", type=_date)
-    refresh = sub.add_parser("refresh", help="run the daily refresh for every run date")
+    refresh = sub.add_parser("refresh", help="run the daily refresh for every pending run date")
     refresh.add_argument("source_dir")
     refresh.add_argument("warehouse_dir")
+    refresh.add_argument("--run-date", type=_date, help="bring the warehouse up to this date only")
     land = sub.add_parser("land", help="land one run date's extracts and audit them")
     land.add_argument("source_dir")
     land.add_argument("staging_dir")
@@ -67,7 +68,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0 if all(r.status == "built" for r in result.collect()) else 1
     if args.command == "refresh":
         try:
-            jobs.warehouse_refresh(spark, args.source_dir, args.warehouse_dir)
+            jobs.warehouse_refresh(spark, args.source_dir, args.warehouse_dir, run_date=args.run_date)
         except jobs.StepFailed as exc:
             logging.error("%s", exc)
             return 1

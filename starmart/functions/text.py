@@ -33,8 +33,8 @@ def duration_minutes(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     text = F.lower(F.trim(c))
     clock = r"^(\d{1,2}):(\d{2})$"
-    hours = rf"(\d+)\s*(?:{HOUR_WORDS})\b"
-    minutes = rf"(\d+)\s*(?:{MINUTE_WORDS})\b"
+    hours = rf"(\d+)\s*(?:{HOUR_WORDS})(?![a-z])"
+    minutes = rf"(\d+)\s*(?:{MINUTE_WORDS})(?![a-z])"
     whole = rf"^(?:\d+\s*(?:{HOUR_WORDS}))?\s*(?:\d+\s*(?:{MINUTE_WORDS}))?$"
 
     def part(pattern: str, group: int) -> Column:

@@ -215,8 +215,8 @@ def stay_length_distribution(stg_stays: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_customers_daily(fact: DataFrame, calendar: Calendar, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customer versions per departure day (HyperLogLog++).
+def approx_unique_customers_daily(fact: DataFrame, calendar: Calendar, buckets: int = 14) -> DataFrame:
+    """Estimated distinct customer versions per departure day (HyperLogLog of 2^``buckets`` registers).
 
     Each day's sketch is a fixed-size buffer, so the estimate costs the same
     memory however many bookings or customers a day has.
@@ -224,7 +224,7 @@ def approx_unique_customers_daily(fact: DataFrame, calendar: Calendar, rsd: floa
     per_day = (
         fact.filter(F.col("date_key").isNotNull())
         .groupBy("date_key")
-        .agg(F.approx_count_distinct("customer_sk", rsd).cast("bigint").alias("approx_customers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_sk", buckets)).alias("approx_customers"))
     )
     days = calendar.for_join().select("date_key", "full_date")
     return per_day.join(days, "date_key", "inner").select("date_key", "full_date", "approx_customers")

@@ -75,8 +75,10 @@ def replay_facts(
     src = SourceFolder(spark, source_dir)
     wh = Warehouse(spark, root)
     stats = []
-    for i, d in enumerate(snapshot_dates(src.table("customer_snapshots"))):
-        run = WarehouseRun(wh, src, d, first=(i == 0), run_tests=False, track_late_rows=track_late_rows)
+    last = None
+    for d in snapshot_dates(src.table("customer_snapshots")):
+        run = WarehouseRun(wh, src, d, first=last is None, run_tests=False, track_late_rows=track_late_rows, since=last)
+        last = d
         stats.append(run.run(models={"dim_customers", fact}, land=False))
     return wh, stats
 

@@ -30,7 +30,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -105,6 +105,13 @@ def run_concurrently(steps: dict[str, Callable[[], object]], workers: int = 6) -
         return {name: f.result() for name, f in futures.items()}
 
 
+def evaluated(df: DataFrame) -> int:
+    """Compute every column of every row, so a bad value shows, and return the number of rows."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    return int(seen.get["rows"])
+
+
 class StepFailed(RuntimeError):
     """A refresh step failed; published tables are left as they were."""
 
@@ -131,7 +138,9 @@ class WarehouseRun:
         first: bool,
         run_tests: bool = True,
         track_late_rows: bool = False,
+        since: dt.date | None = None,
     ):
+        """``since`` is the run date that the stored sources were last merged at, if any."""
         self.wh = wh
         self.src = src
         self.spark = wh.spark
@@ -140,6 +149,7 @@ class WarehouseRun:
         self.first = first
         self.run_tests = run_tests
         self.track_late_rows = track_late_rows
+        self.since = since
         self.stats = RunStats(run_date)
         # Rows of the customer dimension published by this run: an upper bound
         # on its current versions, used to size the customer lookup.
@@ -147,15 +157,20 @@ class WarehouseRun:
 
     # -- landing and staging ---------------------------------------------------------
 
-    def land(self, markers: DataFrame | None = None) -> DataFrame:
-        return landing.land_run(self.src, self.wh.staging, self.run_date, markers)
+    def land(self, markers: DataFrame | None = None, again: bool = False) -> DataFrame:
+        return landing.land_run(self.src, self.wh.staging, self.run_date, markers, again=again)
 
-    def merge_sources(self, landed: bool = True) -> None:
+    def delivered(self) -> Column:
+        """Booking rows delivered after the last merged run date, up to this one."""
+        up_to = F.col("extract_date") <= F.lit(self.run_date)
+        return up_to if self.since is None else up_to & (F.col("extract_date") > F.lit(self.since))
+
+    def merge_sources(self) -> None:
         """Store the current booking sources as of the run date.
 
         The first run merges every extract up to the run date; later runs merge
-        the day's extract (the landed copy, or the source's rows of that date)
-        into the stored current source.
+        all rows delivered since the last one into the stored current source,
+        also those of extracts between two run dates.
         """
         store = self.wh.staging
 
@@ -164,7 +179,7 @@ class WarehouseRun:
             if self.first or not store.exists(current):
                 merged = merge_source(self.src.table(table), keys, self.run_date)
             else:
-                extract = store.read(table, schema) if landed else landing.extract(self.src, table, self.run_date)
+                extract = self.src.table(table).filter(self.delivered())
                 merged = upsert_latest(store.read(current, schema), extract, keys, delta_rows=extract.count())
             return store.write(current, merged)
 
@@ -259,7 +274,7 @@ class WarehouseRun:
         schema = schemas.FLIGHT_BOOKINGS if flights else schemas.HOTEL_BOOKINGS
         staged = self.wh.staging.read(table, schema).filter(F.col("price").isNotNull())
         d = F.col(date_col)
-        delivered = F.col("extract_date") == F.lit(self.run_date)
+        delivered = self.delivered()
         w = F.lit(watermark)
         row = staged.agg(
             F.count_if(delivered).alias("delivered"),
@@ -286,6 +301,7 @@ class WarehouseRun:
         keep_going: bool = False,
         models: set[str] | None = None,
         land: bool = True,
+        land_again: bool = False,
     ) -> RunStats:
         """All steps of the run, or only the final ``models`` named.
 
@@ -293,14 +309,14 @@ class WarehouseRun:
         others still build (the manual full build); otherwise the first failure
         stops the run (the scheduled refresh). Without ``land`` the extracts
         are read straight from the source folder (replays that only rebuild
-        models).
+        models). ``land_again`` lands tables whatever earlier loads recorded.
         """
         started = time.perf_counter()
         if land:
-            self.land(markers)
+            self.land(markers, land_again)
         self.stats.seconds["land"] = round(time.perf_counter() - started, 3)
         started = time.perf_counter()
-        self.merge_sources(landed=land)
+        self.merge_sources()
         views = self.staged(landed=land)
         self.stats.seconds["merge"] = round(time.perf_counter() - started, 3)
         status = self.stats.statuses
@@ -341,7 +357,7 @@ class WarehouseRun:
                 raise StepFailed(f"{name} failed on {self.run_date}: {exc}") from exc
 
         if models is None:
-            wave({name: views[name].count for name in STAGING_MODELS})
+            wave({name: (lambda name=name: evaluated(views[name])) for name in STAGING_MODELS})
 
         def build_dim_date() -> int:
             nonlocal calendar
@@ -402,45 +418,52 @@ def warehouse_build(
 
     Returns one row per model: ``table_name``, ``status`` (built, failed or
     skipped) and ``row_count``. A model refused by its contract or keys is
-    failed and its dependants are skipped; the others still build.
+    failed and its dependants are skipped; the others still build. Everything
+    is landed anew, whatever earlier runs left in ``root``. A later refresh of
+    the same warehouse goes on after this build's run date.
     """
     src = SourceFolder(spark, source_dir)
     if run_date is None:
         run_date = snapshot_dates(src.table("customer_snapshots"))[-1]
     run = WarehouseRun(Warehouse(spark, root), src, run_date, first=True, run_tests=run_tests)
-    stats = run.run(keep_going=True)
+    stats = run.run(keep_going=True, land_again=True)
+    if all(stats.statuses.get(m, ("skipped",))[0] == "built" for m in MODELS):
+        record_finished(run.wh, run_date)
     rows = [(m, *stats.statuses.get(m, ("skipped", None))) for m in MODELS]
     return spark.createDataFrame(rows, "table_name string, status string, row_count bigint")
 
 
+def last_finished(wh: Warehouse) -> dt.date | None:
+    """Run date of the last run that finished on this warehouse."""
+    row = wh.staging.read_or_empty("last_run", schemas.LAST_RUN).first()
+    return None if row is None else row["run_date"]
+
+
+def record_finished(wh: Warehouse, run_date: dt.date) -> None:
+    wh.staging.write("last_run", wh.spark.createDataFrame([(run_date,)], schemas.LAST_RUN))
+
+
 def warehouse_refresh(
-    spark: SparkSession,
-    source_dir: str,
-    root: str,
-    run_tests: bool = True,
-    stop_after_customers_once: bool = False,
+    spark: SparkSession, source_dir: str, root: str, run_tests: bool = True, run_date: dt.date | None = None
 ) -> list[RunStats]:
-    """Replay the scheduled daily refresh over every run date, ascending.
+    """Bring the warehouse up to ``run_date``, or replay every pending run date, ascending.
 
     The first run is a full build; each later run lands its extracts,
     rebuilds staging, the type 1 dimensions and the calendar, applies its
     snapshot to the customer dimension, loads both facts incrementally and
     rebuilds the summaries. Stops at the first failed step.
 
-    ``stop_after_customers_once`` simulates a stop in every run right after
-    landing and the customer dimension, followed by a restart of the same run
-    date, which must give the same warehouse.
+    A finished run is recorded in the warehouse, and run dates up to the last
+    finished one are passed over; so another call changes nothing, and a call
+    after a stop repeats only the run that was cut short.
     """
-    src = SourceFolder(spark, source_dir)
-    wh = Warehouse(spark, root)
-    out = []
-    for i, d in enumerate(snapshot_dates(src.table("customer_snapshots"))):
-        if stop_after_customers_once:
-            partial = WarehouseRun(wh, src, d, first=(i == 0), run_tests=False)
-            partial.land()
-            partial.merge_sources()
-            partial.customers(partial.staged())
-        out.append(WarehouseRun(wh, src, d, first=(i == 0), run_tests=run_tests).run())
+    src, wh, out = SourceFolder(spark, source_dir), Warehouse(spark, root), []
+    last = last_finished(wh)
+    for date in snapshot_dates(src.table("customer_snapshots")) if run_date is None else [run_date]:
+        if last is None or date > last:
+            out.append(WarehouseRun(wh, src, date, first=last is None, run_tests=run_tests, since=last).run())
+            record_finished(wh, date)
+            last = date
     return out
 
 

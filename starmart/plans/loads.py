@@ -15,7 +15,9 @@ from starmart import schemas
 from starmart.operators import staging
 from starmart.operators import upsert as upserts
 from starmart.plans.build import FullBuild, snapshot_dates
-from starmart.plans.jobs import final_row_counts, warehouse_build as build_job, warehouse_refresh as refresh_job
+from starmart.plans.jobs import WarehouseRun, final_row_counts, last_finished
+from starmart.plans.jobs import warehouse_build as build_job
+from starmart.plans.jobs import warehouse_refresh as refresh_job
 from starmart.plans.warehouse import Warehouse
 from starmart.session import fresh_folder
 from starmart.sources import landing
@@ -111,7 +113,7 @@ def upsert_delete_insert(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceFolder(spark, source_dir)
     stays = src.table("hotel_bookings")
     dates = [r[0] for r in stays.select("extract_date").distinct().orderBy("extract_date").limit(2).collect()]
-    first, second = dates[0], dates[-1]
+    first, second = (dates[0], dates[-1]) if dates else (None, None)
     target = staging.stg_hotel_bookings(stays.filter(F.col("extract_date") == F.lit(first)))
     delta = (
         stays.filter((F.col("extract_date") == F.lit(second)) & F.col("price").isNotNull())
@@ -136,7 +138,19 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily refresh with every run stopped once mid-way and restarted."""
+    """The daily refresh, each run stopped after the customer dimension and started again by a new call."""
     wh_root = fresh_folder(spark, "refresh-restart")
-    refresh_job(spark, source_dir, wh_root, stop_after_customers_once=True)
+    refresh_with_stops(spark, source_dir, wh_root)
     return final_row_counts(spark, Warehouse(spark, wh_root))
+
+
+def refresh_with_stops(spark: SparkSession, source_dir: str, root: str, run_tests: bool = True) -> None:
+    """Do the first steps of every run, then call the refresh for its date as a restart would."""
+    src, wh = SourceFolder(spark, source_dir), Warehouse(spark, root)
+    for date in snapshot_dates(src.table("customer_snapshots")):
+        last = last_finished(wh)
+        stopped = WarehouseRun(wh, src, date, first=last is None, run_tests=False, since=last)
+        stopped.land()
+        stopped.merge_sources()
+        stopped.customers(stopped.staged())
+        refresh_job(spark, source_dir, root, run_tests=run_tests, run_date=date)

@@ -133,6 +133,7 @@ def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     first_load, snapshot, as_of = _first_two_snapshots(spark, source_dir)
     wh = Warehouse(spark, fresh_folder(spark, "dim-customers"))
+    scd2.require_unique_ids(first_load)
     wh.publish("dim_customers", first_load)
     scd2.require_unique_ids(snapshot)
     previous = wh.read("dim_customers")

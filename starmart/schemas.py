@@ -156,6 +156,9 @@ FCT_DAILY_HOTELS_SUMMARY = _schema(
 
 LOAD_AUDIT = LOAD_MARKERS
 
+# Run date of the last finished run of a warehouse.
+LAST_RUN = T.StructType([T.StructField("run_date", T.DateType())])
+
 # Contract of each final table: (schema, primary key columns).
 CONTRACTS: dict[str, tuple[T.StructType, list[str]]] = {
     "dim_date": (DIM_DATE, ["date_key"]),

@@ -135,21 +135,24 @@ def land_run(
     run_date: dt.date,
     markers: DataFrame | None = None,
     tables: list[str] = SOURCE_TABLES,
+    again: bool = False,
 ) -> DataFrame:
     """Land each pending table of one run date and append its audit row.
 
-    Tables with a marker for the run date (in ``markers`` or in the store's
-    own audit table) are skipped. Empty extracts are landed with a warning.
+    Tables with a marker for the run date in ``markers`` are skipped, and so
+    are those that the store last landed for this very date; with ``again``
+    none is skipped. Empty extracts are landed with a warning.
     Returns the audit rows of this call; raises ``LoadFailed`` after the other
     tables are done if any table failed.
     """
     spark = src.spark
-    done = read_audit(store).select("table_name", "run_date")
+    # A table landed since for another date no longer holds this run's rows.
+    done = read_audit(store).groupBy("table_name").agg(F.max_by("run_date", "loaded_at").alias("run_date"))
     if markers is not None:
         done = done.unionByName(markers.select("table_name", "run_date"))
     todo = {
         r["table_name"]
-        for r in pending_loads(requested_loads(spark, [run_date], tables), done).collect()
+        for r in pending_loads(requested_loads(spark, [run_date], tables), done.limit(0) if again else done).collect()
     }
     recorded, failed = [], []
 

@@ -68,7 +68,7 @@ def test_duration_forms(spark):
     from starmart.functions import duration_minutes
 
     texts = ["8h 50m", "2 hours 55 minutes", "14:10", "245 min", "10 jam 10 menit", "1 hour 5 minutes",
-             " 2H ", "45m", "02:05", "", None, "abc", "2h 61x", "3 days"]
+             " 2H ", "45m", "02:05", "", None, "abc", "2h 61x", "3 days", "2h35m"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(duration_minutes("t")).collect()]
-    assert got == [530, 175, 850, 245, 610, 65, 120, 45, 125, None, None, None, None, None]
+    assert got == [530, 175, 850, 245, 610, 65, 120, 45, 125, None, None, None, None, None, 155]
