@@ -55,9 +55,9 @@ def _seeds(table: DataFrame, key: str, passing: np.ndarray | None = None) -> Dat
 def _filter(seeds: DataFrame) -> np.ndarray:
     """Bitmap of seed hashes: FILTER_BITS bits, combined on the executors."""
     place = F.expr(f"cast(seed & {FILTER_BITS - 1} as int)")
-    words = seeds.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(seed & 63 as int))")).alias("word")).toPandas()
+    words = seeds.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(seed & 63 as int))")).alias("word")).toArrow()
     bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[words["at"].to_numpy(int)] = words["word"].to_numpy(np.int64)
+    bits[words["at"].to_numpy()] = words["word"].to_numpy()
     return bits.view(np.uint8)
 
 

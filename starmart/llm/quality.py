@@ -116,7 +116,7 @@ def fit(labelled: DataFrame) -> Trees:
             yield pa.RecordBatch.from_arrays([batch.column(1), *map(pa.array, values.T)], ["label", *STATISTICS])
 
     schema = "label int, " + ", ".join(f"{name} double" for name in STATISTICS)
-    rows = labelled.select("text", F.col("label").cast("int")).mapInArrow(work, schema).toPandas().sort_values([*STATISTICS, "label"])
+    rows = labelled.select("text", F.col("label").cast("int")).mapInArrow(work, schema).toArrow().to_pandas().sort_values([*STATISTICS, "label"])
     return grow(rows[list(STATISTICS)].to_numpy(float), rows["label"].to_numpy(float))
 
 

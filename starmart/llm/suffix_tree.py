@@ -108,7 +108,7 @@ def grow(words: DataFrame) -> dict[str, dict[str, float]]:
     )
     kept = frequent.join(retained.union(retained.sparkSession.createDataFrame([("",)], "context string")), "context", "left_semi")
     tree: dict[str, dict[str, float]] = {"": {}}
-    for context, symbol, n in kept.select("context", "next", "n").toPandas().itertuples(index=False):
+    for context, symbol, n in kept.select("context", "next", "n").toArrow().to_pandas().itertuples(index=False):
         tree.setdefault(context, {})[symbol] = n
     for context in sorted(tree, key=len):
         counts, above = tree[context], _state(tree, context[1:]) if context else None
@@ -181,7 +181,7 @@ def score(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], ["word", "n", "score"])
 
     judged = counted.mapInArrow(judge, "word string, n long, score double").checkpoint()
-    common = judged.where((F.col("n") >= max(1, FREQUENT * trained)) | (F.col("word") == END)).toPandas()
+    common = judged.where((F.col("n") >= max(1, FREQUENT * trained)) | (F.col("word") == END)).toArrow().to_pandas()
     table = {w.encode(): (int(n > 0), math.log10(n + 1) - floor, s) for w, n, s in common.itertuples(index=False)}
     table.setdefault(END.encode(), (0, -floor, mixed(END, 0, {})))
     frequent = spark.sparkContext.broadcast(table)

@@ -23,6 +23,9 @@ from .text import _BYTE, _LOWER, mix, slices
 #: N-gram lengths in bytes, buckets they are hashed to, and most features used.
 LENGTHS, BUCKETS, FEATURES = (4, 5, 6), 1 << 20, 4096
 
+#: Texts that must hold an n-gram; fewer can't make its ratio significant.
+LEAST = 4
+
 #: Most labelled texts that the model is fitted on.
 SAMPLE = 20_000
 
@@ -72,9 +75,10 @@ def _counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         used = np.flatnonzero(held.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held[used, 0]), pa.array(held[used, 1])], ["bucket", "other", "toxic"])
 
-    rows = labelled.select("text", "label").mapInArrow(work, "bucket long, other long, toxic long").groupBy("bucket").agg(F.sum("other"), F.sum("toxic")).toPandas().to_numpy(np.int64)
+    rows = labelled.select("text", "label").mapInArrow(work, "bucket long, other long, toxic long").groupBy("bucket").agg(
+        F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).where(f"other + toxic >= {LEAST} or bucket = {BUCKETS}").toArrow()
     held = np.zeros((BUCKETS + 1, 2))
-    held[rows[:, 0]] = rows[:, 1:]
+    held[rows["bucket"].to_numpy()] = np.stack([rows["other"].to_numpy(), rows["toxic"].to_numpy()], axis=1)
     return held[:-1], held[-1]
 
 
@@ -99,22 +103,20 @@ def fit(labelled: DataFrame) -> Model:
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([f.tolist() for f in _held(pa.array(texts, pa.string()), place)])
 
-    rows = labelled.select(features("text").alias("held"), "label").toPandas()
-    label = rows["label"].to_numpy(float)
-    scaled = np.zeros((len(rows), len(best) + 1), np.float32)
-    for row, own in zip(scaled, rows["held"]):
-        row[np.asarray(own, int)] = ratio[best[np.asarray(own, int)]]
-    scaled[:, -1] = 1
-    scale = np.abs(scaled).max(axis=0) + 1e-9
-    scaled /= scale
-    weights, moment, speed = (np.zeros(len(best) + 1, np.float32) for _ in range(3))
+    rows = labelled.select(features("text").alias("held"), "label").toArrow().combine_chunks()
+    label = rows["label"].to_numpy().astype(float)
+    lists = rows["held"].combine_chunks()
+    own, text = lists.flatten().to_numpy(), np.repeat(np.arange(len(label)), lists.value_lengths().to_numpy())
+    value = np.sign(ratio[best])  # each feature at unit size while fitting
+    weights, moment, speed = (np.zeros(len(best) + 1) for _ in range(3))
     weights[-1] = np.log(texts[1] / texts[0])
     for step in range(1, 301):  # Adam on the whole sample
-        error = 1 / (1 + np.exp(-np.clip(scaled @ weights, -30, 30))) - label
-        slope = error.astype(np.float32) @ scaled / len(rows) + 1e-5 * weights
+        total = np.bincount(text, (weights[:-1] * value)[own], len(label)) + weights[-1]
+        error = 1 / (1 + np.exp(-np.clip(total, -30, 30))) - label
+        slope = np.append(np.bincount(own, error[text], len(best)) * value, error.sum()) / len(label) + 1e-5 * weights
         moment, speed = 0.9 * moment + 0.1 * slope, 0.99 * speed + 0.01 * slope**2
         weights -= 0.1 * (moment / (1 - 0.9**step)) / (np.sqrt(speed / (1 - 0.99**step)) + 1e-8)
-    weights /= scale
+    weights[:-1] /= np.abs(ratio[best])
     full = np.zeros(FEATURES + 1)
     full[: len(best)] = weights[:-1] * ratio[best]
     return Model(place, full, float(weights[-1]))
