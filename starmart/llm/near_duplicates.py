@@ -96,6 +96,14 @@ def _set_of(text: str, words: int) -> np.ndarray:
     return shingle_sets(data, np.array([0, len(data)]), words)[0]
 
 
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members, with their groups, of the bands that hold more than one group."""
+    grouped = members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "band", "doc_id", "place", F.coalesce("component", "doc_id").alias("component"))
+    bands = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return grouped.join(bands, "band", "left_semi").checkpoint()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets are at least ``percent`` alike, directly or through others.
 
@@ -108,8 +116,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Equal sets are collapsed before anything is compared. In a band with many
     members, each round compares all members with twice as many of the first
-    ones as the round before, but only where the two aren't linked to the same
-    document yet; it ends when no such pair is left, so no link is lost and
+    ones as the round before, but only where no chain of links joins the two yet; it ends when no such pair is left, so no link is lost and
     groups of alike documents never meet pair by pair.
     """
     shared_root(docs.sparkSession)
@@ -140,13 +147,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         )
         links = found if links is None else links.union(found)
         start, leaders = start + leaders, leaders * 2
-        heads = links.groupBy("a").agg(F.min("b").alias("head"))
-        rest = (
-            shared.where(F.col("place") >= start).join(heads, F.col("doc_id") == F.col("a"), "left")
-            .select("band", "doc_id", "place", F.coalesce("head", "doc_id").alias("component"))
-        )
-        open_bands = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        left = rest.join(open_bands, "band", "left_semi").checkpoint()
+        later = shared.where(F.col("place") >= start)
+        left = _apart(later, links.groupBy("a").agg(F.min("b")).toDF("node", "component"))
+        if not left.isEmpty():  # direct links leave some members apart; longer chains may join them
+            left = _apart(later, connected_components(links))
         if left.isEmpty():
             break
     groups = connected_components(links)
