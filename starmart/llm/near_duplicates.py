@@ -14,16 +14,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ..session import shared_root
 from .components import connected_components
-from .text import mix, runs, slices, word_hashes
+from .text import mix, runs, slices, text_bytes, word_hashes
 
-#: Bands of coordinates: documents 85% alike share a band with probability 1 - 1e-5, and 80% alike 1 - 3e-4.
-BANDS, ROWS = 16, 4
+#: Bands of coordinates: documents 85% alike share a band with probability 1 - 1e-5, and 80% alike 1 - 7e-4.
+#: Documents 40% alike, as those with a common passage are, share one in 10% of cases.
+BANDS, ROWS = 24, 6
 
 _SHIFT = np.uint64(0xD1342543DE82EF95)
 
@@ -43,8 +44,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.n
 
 def minhash(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Circulant MinHash of sets laid end to end: a row of BANDS * ROWS coordinates for each set."""
-    scattered = mix(sets ^ _SHIFT)
-    return np.stack([np.minimum.reduceat(mix(scattered + np.uint64(k) * _SHIFT), starts) for k in range(BANDS * ROWS)], axis=1)
+    scattered, shifts = mix(sets ^ _SHIFT), np.arange(BANDS * ROWS, dtype=np.uint64) * _SHIFT
+    return np.stack([np.minimum.reduceat(mix(scattered + shift), starts) for shift in shifts], axis=1)
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -79,27 +80,43 @@ def alike(words: int, percent: int):
     """Column function: whether two texts' full shingle sets are at least ``percent`` alike."""
     @pandas_udf("boolean")
     def judge(one: pd.Series, other: pd.Series) -> pd.Series:
-        out, known, last = [], None, None
-        for a, b in zip(one, other):
-            if b != known:
-                known, last = b, _set_of(b, words)
-            own = _set_of(a, words)
-            both = len(np.intersect1d(own, last, assume_unique=True))
-            out.append(100 * both >= percent * (len(own) + len(last) - both))
-        return pd.Series(out, dtype=bool)
+        codes, texts = pd.factorize(pd.concat([one, other], ignore_index=True))
+        data, offsets = text_bytes(pa.array(texts, pa.large_string()))
+        sets = shingle_sets(data[offsets[0] : offsets[-1]], offsets - offsets[0], words)
+        sizes = np.array([len(s) for s in sets])
+        own, others = codes[: len(one)], codes[len(one) :]
+        out = np.zeros(len(one), bool)
+        order = np.argsort(others, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(others[order])) + 1):
+            if len(rows) and sizes[others[rows[0]]]:  # all rows that share their second text
+                last = sets[others[rows[0]]]
+                joined = np.concatenate([sets[k] for k in own[rows]])
+                shared = np.append(0, np.cumsum(last[np.minimum(np.searchsorted(last, joined), len(last) - 1)] == joined))
+                both = np.diff(shared[np.append(0, np.cumsum(sizes[own[rows]]))])
+                out[rows] = (both > 0) & (100 * both >= percent * (sizes[own[rows]] + len(last) - both))
+        return pd.Series(out)
 
     return judge
 
 
-def _set_of(text: str, words: int) -> np.ndarray:
-    data = np.frombuffer(text.encode(), np.uint8)
-    return shingle_sets(data, np.array([0, len(data)]), words)[0]
+def _banded(sets: DataFrame) -> DataFrame:
+    """Members of every band that several sets share (columns ``first``, ``n_shingles`` and ``bands``).
+
+    ``key`` orders the members of a band at random, and ``place`` is about how
+    many come before one. It follows from the key and the band's size, so even
+    a band that most documents share is never sorted in one task.
+    """
+    members = sets.select(F.col("first").alias("doc_id"), "n_shingles", F.xxhash64("first").alias("key"), F.explode("bands").alias("band"))
+    bands = members.groupBy("band").agg(F.count("*").alias("members"), F.min("key").alias("least")).where("members > 1")
+    place = F.greatest(F.lit(1.0), (F.col("key") / F.lit(2.0**64) + 0.5) * F.col("members"))
+    return members.join(bands, "band").select(
+        "band", "doc_id", "n_shingles", "key", F.when(F.col("key") == F.col("least"), 0.0).otherwise(place).alias("place"))
 
 
 def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Members, with their groups, of the bands that hold more than one group."""
-    grouped = members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "band", "doc_id", "place", F.coalesce("component", "doc_id").alias("component"))
+    grouped = members.join(groups, members["doc_id"] == groups["node"], "left").select(
+        members["*"], F.coalesce("component", "doc_id").alias("component"))
     bands = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return grouped.join(bands, "band", "left_semi").checkpoint()
 
@@ -114,48 +131,42 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     alone. A row without doc_id is never linked and is kept. Rows that repeat a
     doc_id count as one document. Other columns are ignored.
 
-    Equal sets are collapsed before anything is compared. In a band with many
-    members, each round compares all members with twice as many of the first
-    ones as the round before, but only where no chain of links joins the two yet; it ends when no such pair is left, so no link is lost and
-    groups of alike documents never meet pair by pair.
+    Equal sets are collapsed before anything is compared. Each round then
+    compares the members of a band with some of its members, leaders: with one
+    at first, and with 16 times as many in each later round. It leaves out
+    pairs that a chain of links already joins, or whose set sizes rule a link
+    out, and ends when no pair is left. So no link is lost, and groups of alike
+    documents never meet pair by pair.
     """
     shared_root(docs.sparkSession)
     signed = signatures(docs, words).checkpoint()
-    sets = signed.where("n_shingles > 0 and doc_id is not null")
-    same = sets.groupBy("low", "high").agg(F.min("doc_id").alias("first"))
-    signed = signed.join(same, ["low", "high"], "left").checkpoint()
-
-    place = Window.partitionBy("band").orderBy("doc_id")
-    shared = (
-        signed.where("doc_id = first").select("doc_id", F.explode("bands").alias("band")).distinct()
-        .withColumns({"place": F.row_number().over(place), "next": F.lead("doc_id").over(place)})
-        .where("place > 1 or next is not null").select("band", "doc_id", "place").checkpoint()
-    )
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(shared.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
-
-    judge, start, leaders = alike(words, percent), 1, 1
-    left, links = shared.withColumn("component", F.col("doc_id")), None
+    sets = signed.where("n_shingles > 0 and doc_id is not null").groupBy("low", "high").agg(
+        F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")).checkpoint()
+    shared = _banded(sets).checkpoint()
+    texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text").join(shared.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
+
+    judge, leaders, groups = alike(words, percent), 1, None
+    left = shared.withColumn("component", F.col("doc_id"))
+    size, other_size = F.col("n_shingles"), F.col("other_size")
     while True:
-        ahead = left.where(F.col("place") < start + leaders).select(
-            "band", F.col("doc_id").alias("b"), F.col("place").alias("before"), F.col("component").alias("other"))
+        ahead = left.where(F.col("place") < leaders).select(
+            "band", F.col("doc_id").alias("b"), F.col("key").alias("before"), F.col("component").alias("other"), size.alias("other_size"))
         found = (
-            left.join(ahead, "band").where("place > before and component <> other")
+            left.join(ahead, "band").where("key > before and component <> other")
+            .where(100 * F.least(size, other_size) >= percent * F.greatest(size, other_size))
             .select(F.col("doc_id").alias("a"), "b").distinct()
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("two")), "b")
             .where(judge("one", "two")).select("a", "b").checkpoint()
         )
-        links = found if links is None else links.union(found)
-        start, leaders = start + leaders, leaders * 2
-        later = shared.where(F.col("place") >= start)
-        left = _apart(later, links.groupBy("a").agg(F.min("b")).toDF("node", "component"))
-        if not left.isEmpty():  # direct links leave some members apart; longer chains may join them
-            left = _apart(later, connected_components(links))
+        groups = connected_components(found if groups is None else found.union(groups)).checkpoint()
+        left = _apart(shared.where(F.col("place") >= leaders), groups)
         if left.isEmpty():
             break
-    groups = connected_components(links)
+        leaders *= 16
+    firsts = sets.join(groups, sets["first"] == groups["node"], "left").select("low", "high", F.coalesce("component", "first").alias("group"))
     return (
-        signed.join(groups, signed["first"] == groups["node"], "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
+        signed.join(firsts, ["low", "high"], "left")
+        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id")).alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import byte_bpe, decontaminate, edit_fingerprints, near_duplicates, pseudonyms, quality, substring_dedup, suffix_tree, toxicity, url_filter
+from starmart.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, low string"
 
@@ -98,6 +99,20 @@ def test_many_near_copies_form_one_group(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_components_are_the_same_within_one_task_and_across_many(spark):
+    pick = random.Random(3)
+    links = [(i, i + 1) for i in range(40)] + [(i, i) for i in range(50, 53)] + [(pick.randrange(100, 200), pick.randrange(100, 200)) for _ in range(60)]
+    component = {node: node for link in links for node in link if link[0] != link[1]}
+    for _ in links:
+        for a, b in links:
+            if a != b:
+                component[a] = component[b] = min(component[a], component[b])
+    table = spark.createDataFrame(links * 2, "a long, b long")
+    for few in (1000, 10):
+        assert sorted(map(tuple, connected_components(table, few).collect())) == sorted(component.items())
+        assert connected_components(table.limit(0), few).count() == 0
+
+
 def test_language_model_counts_and_beats_word_frequencies(docs, nothing):
     rows = [(i, text) for i, text, _ in corpus()]
     tokens = lambda text: [w.encode().lower() for w in words_of(text)] + [None]
