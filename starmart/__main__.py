@@ -2,6 +2,7 @@
 
     python -m starmart build   SOURCE_DIR WAREHOUSE_DIR [--run-date YYYY-MM-DD]
     python -m starmart refresh SOURCE_DIR WAREHOUSE_DIR
+    python -m starmart test    WAREHOUSE_DIR
     python -m starmart land    SOURCE_DIR STAGING_DIR --run-date YYYY-MM-DD
     python -m starmart report  NAME SOURCE_DIR [--out PARQUET_DIR]
 
@@ -50,6 +51,8 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("source_dir")
     refresh.add_argument("warehouse_dir")
     refresh.add_argument("--run-date", type=_date, help="bring the warehouse up to this date only")
+    test = sub.add_parser("test", help="run the declared data tests over a warehouse as it is stored")
+    test.add_argument("warehouse_dir")
     land = sub.add_parser("land", help="land one run date's extracts and audit them")
     land.add_argument("source_dir")
     land.add_argument("staging_dir")
@@ -73,6 +76,10 @@ def main(argv: list[str] | None = None) -> int:
             logging.error("%s", exc)
             return 1
         return 0
+    if args.command == "test":
+        tests = jobs.warehouse_test(spark, args.warehouse_dir)
+        tests.show(100, truncate=False)
+        return 0 if tests.where("status <> 'pass'").isEmpty() else 1
     if args.command == "land":
         src = scan.SourceFolder(spark, args.source_dir)
         store = TableStore(spark, args.staging_dir)

@@ -11,7 +11,8 @@ plans cover every size:
   key) are broadcast to the hot fact rows, and only the remaining rows take
   part in the shuffled join. Every key left out holds at most
   ``fact rows / BROADCAST_ROWS`` rows, so a key that holds a third of all
-  rows never lands in one task, and no row is left out.
+  rows never lands in one task, and no row is left out. Rows without a key
+  match nothing and take no part in the shuffle.
 """
 
 from __future__ import annotations
@@ -46,9 +47,11 @@ def lookup(
         return facts.join(F.broadcast(dim), key, "left")
 
     shared_root(facts.sparkSession)
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema.fields if f.name != key]
+    unkeyed = facts.filter(F.col(key).isNull()).select("*", *nothing)
+    facts = facts.filter(F.col(key).isNotNull())
     hot_keys = (
-        facts.filter(F.col(key).isNotNull())
-        .groupBy(key)
+        facts.groupBy(key)
         .count()
         .filter(F.col("count") >= hot_key_rows)
         .orderBy(F.col("count").desc())
@@ -57,10 +60,10 @@ def lookup(
         .checkpoint(eager=True)
     )
     if hot_keys.isEmpty():
-        return facts.join(dim, key, "left")
+        return facts.join(dim, key, "left").unionByName(unkeyed)
     hot_dim = dim.join(F.broadcast(hot_keys), key, "left_semi")
     hot_part = facts.join(F.broadcast(hot_keys), key, "left_semi").join(
         F.broadcast(hot_dim), key, "left"
     )
     cold_part = facts.join(F.broadcast(hot_keys), key, "left_anti").join(dim, key, "left")
-    return hot_part.unionByName(cold_part)
+    return hot_part.unionByName(cold_part).unionByName(unkeyed)

@@ -13,12 +13,16 @@ cheap and balanced at any size:
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row per column: ``column_name`` and ``failures`` = rows where it is NULL."""
@@ -104,23 +108,28 @@ def run_rules(tables: dict[str, DataFrame], rules: list[Rule], workers: int = 8)
     more than once (unique), non-NULL rows outside the list (accepted_values)
     or non-NULL rows without a parent (relationships). NULL checks of one model
     share a single scan. Each test is its own small job and the jobs run side
-    by side; only their one-row results reach the driver.
+    by side; only their one-row results reach the driver. A test that can't run
+    is logged and has NULL ``failures``; the others go on.
     """
     spark = next(iter(tables.values())).sparkSession
-    jobs: list[tuple[list[tuple[str, str, str]], DataFrame]] = []
+    jobs: list[tuple[list[tuple[str, str, str]], Callable[[], DataFrame]]] = []
     by_model: dict[str, list[str]] = {}
     for r in rules:
         if r.check == "not_null":
             by_model.setdefault(r.model, []).append(r.column)
     for model, columns in by_model.items():
-        jobs.append(([(model, c, "not_null") for c in columns], null_counts(tables[model], columns)))
+        jobs.append(([(model, c, "not_null") for c in columns], lambda model=model, columns=columns: null_counts(tables[model], columns)))
     for r in rules:
         if r.check != "not_null":
-            jobs.append(([(r.model, r.column, r.check)], _rule_failures(tables, r)))
+            jobs.append(([(r.model, r.column, r.check)], lambda r=r: _rule_failures(tables, r)))
 
     def evaluate(job):
-        labels, df = job
-        rows = df.collect()
+        labels, build = job
+        try:
+            rows = build().collect()
+        except Exception as exc:
+            log.error("data tests %s could not run: %s", labels, exc)
+            return [(*label, None) for label in labels]
         if len(labels) == 1:
             return [(*labels[0], int(rows[0]["failures"]))]
         found = {row["column_name"]: int(row["failures"]) for row in rows}

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions import duration_minutes
-from starmart.operators import summaries
+from starmart.operators import reports, staging, summaries
 from starmart.operators.dimensions import Calendar
 from starmart.plans.build import FullBuild
 from starmart.plans.warehouse import Warehouse
+from starmart.sources.scan import SourceFolder
 
 
 def revenue_by_airline_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,6 +86,34 @@ def customer_cohorts_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.customer_cohorts_monthly(FullBuild(spark, source_dir).stg_flights)
 
 
+def trip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per trip with its flights, stay, dates and spend."""
+    src = SourceFolder(spark, source_dir)
+    return reports.trip_summary(
+        staging.stg_flight_bookings(src.table("flight_bookings")), staging.stg_hotel_bookings(src.table("hotel_bookings")))
+
+
+def revenue_by_origin_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly flight bookings and revenue per country of the origin airport."""
+    src = SourceFolder(spark, source_dir)
+    return reports.revenue_by_origin_country_month(
+        staging.stg_flight_bookings(src.table("flight_bookings")), src.table("airport_countries"))
+
+
+def revenue_by_country_when_booked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly flight revenue by the customer's country at the time of booking."""
+    src = SourceFolder(spark, source_dir)
+    return reports.revenue_by_country_when_booked(src.table("flight_bookings"), src.table("customer_snapshots"))
+
+
+def booking_pace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights and stays on the books per travel month at every run date."""
+    src = SourceFolder(spark, source_dir)
+    flights, stays = src.table("flight_bookings"), src.table("hotel_bookings")
+    dates = flights.select("extract_date").union(stays.select("extract_date")).distinct().orderBy("extract_date")
+    return reports.booking_pace(flights, stays, [row["extract_date"] for row in dates.collect()])
+
+
 def from_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
     """The reports computed from the published tables of a built warehouse.
 

@@ -100,18 +100,19 @@ def enforce_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     wh = Warehouse(spark, fresh_folder(spark, "contract"))
     wh.publish("fct_hotel_bookings", produced)
-    return contracts.schema_rows(spark, wh.read("fct_hotel_bookings").schema)
+    return contracts.schema_rows(spark, wh.stored_schema("fct_hotel_bookings"))
 
 
 def check_schema_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Differences between the stored flight fact's columns and a reshaped delta's."""
-    stored = FullBuild(spark, source_dir).fct_flights
+    wh = Warehouse(spark, fresh_folder(spark, "schema-change"))
+    wh.publish("fct_flight_bookings", FullBuild(spark, source_dir).fct_flights)
     delta = (
-        stored.drop("flight_duration")
+        wh.read("fct_flight_bookings").drop("flight_duration")
         .withColumn("booking_channel", F.lit(None).cast("string"))
         .withColumn("ticket_price", F.col("ticket_price").cast("double"))
     )
-    changes = contracts.schema_changes(stored.schema, delta.schema)
+    changes = contracts.schema_changes(wh.stored_schema("fct_flight_bookings"), delta.schema)
     return spark.createDataFrame(changes, "column_name string, change string, stored_type string, delta_type string")
 
 

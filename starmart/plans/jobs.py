@@ -133,14 +133,17 @@ class WarehouseRun:
     def __init__(
         self,
         wh: Warehouse,
-        src: SourceFolder,
+        src: SourceFolder | None,
         run_date: dt.date,
         first: bool,
         run_tests: bool = True,
         track_late_rows: bool = False,
         since: dt.date | None = None,
     ):
-        """``since`` is the run date that the stored sources were last merged at, if any."""
+        """``since`` is the run date that the stored sources were last merged at, if any.
+
+        Only steps that read landed tables work without ``src``.
+        """
         self.wh = wh
         self.src = src
         self.spark = wh.spark
@@ -263,7 +266,7 @@ class WarehouseRun:
         if self.track_late_rows:
             self.stats.late_rows[name] = self._late_rows(flights, date_col, watermark)
         delta = build(facts.after_watermark(stg, date_col, watermark), current, calendar, self.customer_rows)
-        require_same_schema(stored.schema, delta.schema, name)
+        require_same_schema(self.wh.stored_schema(name), delta.schema, name)
         delta, delta_rows = self.wh.stage(f"{name}_delta", delta)
         rows = facts.load_incremental(stored, delta, fact_key, delta_rows)
         return self.wh.publish(name, rows, self._parents(name), delta=delta)
@@ -467,6 +470,23 @@ def warehouse_refresh(
     return out
 
 
+def warehouse_test(spark: SparkSession, root: str) -> DataFrame:
+    """Run the declared data tests over a warehouse as it is stored, and store their results.
+
+    Nothing is landed or rebuilt; the staging models show the landed tables.
+    Returns one row per test with its ``failures`` and ``status``: pass, fail,
+    or error (with NULL failures) for a test that could not run.
+    """
+    wh = Warehouse(spark, root)
+    last = last_finished(wh)
+    if last is None:
+        raise StepFailed(f"no run has finished on the warehouse {root}")
+    run = WarehouseRun(wh, None, last, first=False)
+    failures = F.col("failures")
+    status = F.when(failures.isNull(), "error").when(failures == 0, "pass").otherwise("fail")
+    return run.tests(run.staged()).withColumn("status", status)
+
+
 def final_row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """``(table_name, row_count)`` of each published final table."""
     rows = [(name, wh.read(name).count()) for name in schemas.FINAL_TABLES if wh.exists(name)]

@@ -18,6 +18,8 @@ from starmart.plans.build import FullBuild, snapshot_dates
 from starmart.plans.jobs import WarehouseRun, final_row_counts, last_finished
 from starmart.plans.jobs import warehouse_build as build_job
 from starmart.plans.jobs import warehouse_refresh as refresh_job
+from starmart.plans.jobs import warehouse_test as test_job
+from starmart.plans.changes import CHANGES, table_changes, versions
 from starmart.plans.warehouse import Warehouse
 from starmart.session import fresh_folder
 from starmart.sources import landing
@@ -92,11 +94,21 @@ def hotel_source_merge(spark: SparkSession, source_dir: str, run_date: dt.date =
 def materialize_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register ``stg_flight_bookings`` as a view over the landed data and read it.
 
-    The view stores nothing: reading it again after the landed data changes
-    recomputes it from the new data.
+    The view stores nothing, and its text names the landed folder rather than
+    the files in it. So reading it again after files were added or replaced
+    computes it from the new data.
     """
     src = SourceFolder(spark, source_dir)
-    staging.stg_flight_bookings(src.table("flight_bookings")).createOrReplaceTempView("stg_flight_bookings")
+    src.table("flight_bookings")  # refuses files that don't have the declared columns
+    landed = src.path("flight_bookings").replace("`", "``")
+    columns = ", ".join(c for c in schemas.STG_FLIGHT_BOOKINGS.fieldNames() if c != "price")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY VIEW stg_flight_bookings AS
+        SELECT {columns}, CAST(price AS DECIMAL(12,2)) AS price
+        FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(schemas.FLIGHT_KEY)} ORDER BY extract_date DESC) AS place
+              FROM parquet.`{landed}`)
+        WHERE place = 1 AND price IS NOT NULL
+    """)
     return spark.table("stg_flight_bookings")
 
 
@@ -137,6 +149,32 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return final_row_counts(spark, Warehouse(spark, wh_root))
 
 
+def warehouse_refresh_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One refresh call for each run date, with the rows each changed in every final table."""
+    wh, out = Warehouse(spark, fresh_folder(spark, "refresh-day")), []
+    for date in snapshot_dates(SourceFolder(spark, source_dir).table("customer_snapshots")):
+        before = versions(wh)
+        refresh_job(spark, source_dir, wh.root, run_date=date)
+        out += [(date, *row) for row in table_changes(wh, before)]
+    return spark.createDataFrame(out, f"run_date date, {CHANGES}")
+
+
+def warehouse_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild a refreshed warehouse in place, without its history; the rows changed in every final table."""
+    wh = Warehouse(spark, fresh_folder(spark, "full-refresh"))
+    refresh_job(spark, source_dir, wh.root, run_tests=False)
+    before = versions(wh)
+    build_job(spark, source_dir, wh.root)
+    return spark.createDataFrame(table_changes(wh, before), CHANGES)
+
+
+def warehouse_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The declared data tests over a refreshed warehouse as it is stored."""
+    wh_root = fresh_folder(spark, "test")
+    refresh_job(spark, source_dir, wh_root, run_tests=False)
+    return test_job(spark, wh_root)
+
+
 def warehouse_refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily refresh, each run stopped after the customer dimension and started again by a new call."""
     wh_root = fresh_folder(spark, "refresh-restart")

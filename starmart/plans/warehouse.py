@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart import schemas
 from starmart.operators.contracts import (
@@ -41,6 +42,10 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.final.exists(name)
 
+    def stored_schema(self, name: str) -> T.StructType:
+        """Columns and types of a published table as its files hold them, whatever its contract says."""
+        return self.final.read(name).schema
+
     def publish(
         self,
         name: str,
@@ -58,11 +63,12 @@ class Warehouse:
         Returns the number of rows published; raises ``ContractViolation``
         and publishes nothing otherwise.
 
-        For an upsert, pass the inserted rows as ``delta``: the keys are then
-        checked on the delta alone. The stored version already had unique,
-        filled keys with parents, and the upsert removed every stored row whose
-        key the delta holds, so the new version is valid exactly when the delta
-        is; the checks cost the size of the change, not of the table.
+        For an upsert, pass the inserted rows as ``delta``: the primary key is
+        then checked on the delta alone. The stored version already had unique,
+        filled keys, and the upsert removed every stored row whose key the
+        delta holds. Foreign keys are checked on the delta where the parent
+        never loses a key (``KEEPS_KEYS``). Other parents are replaced as a
+        whole in each run, so all rows are checked against them.
         """
         contract, key = schemas.CONTRACTS[name]
         aligned = enforce_contract(df, contract)
@@ -79,7 +85,13 @@ class Warehouse:
                 (col, self.read(table) if isinstance(table, str) else table, field)
                 for col, table, field in foreign_keys
             ]
-            checks.append(lambda: require_foreign_keys(checked, parents, name))
+            kept = [table in KEEPS_KEYS if isinstance(table, str) else False for _, table, _ in foreign_keys]
+            for rows, keys in (
+                (checked, [p for p, k in zip(parents, kept) if k]),
+                (written, [p for p, k in zip(parents, kept) if not k]),
+            ):
+                if keys:
+                    checks.append(lambda rows=rows, keys=keys: require_foreign_keys(rows, keys, name))
         # The key checks only read; they run side by side and any failure refuses the version.
         with ThreadPoolExecutor(max_workers=len(checks)) as pool:
             for future in [pool.submit(check) for check in checks]:
@@ -103,6 +115,9 @@ class Warehouse:
         self.final.write(name, df)
 
 
+# Tables that never lose a key: closed customer versions stay.
+KEEPS_KEYS = {"dim_customers"}
+
 # Foreign keys of the facts and summaries: (column, parent table, parent column).
 FOREIGN_KEYS: dict[str, list[tuple[str, str, str]]] = {
     "fct_flight_bookings": [
@@ -172,10 +187,12 @@ DECLARED_TESTS: list[Rule] = [
 
 
 def quality_suite(tables: dict[str, DataFrame], rules: list[Rule] | None = None) -> DataFrame:
-    """Run the declared tests over the given models; one row per test with its failures."""
-    rules = DECLARED_TESTS if rules is None else rules
-    present = [r for r in rules if r.model in tables and (r.parent is None or r.parent in tables)]
-    return run_rules(tables, present)
+    """Run the declared tests over the given models; one row per test with its failures.
+
+    A test that could not run, for example because its model is missing, has
+    NULL failures.
+    """
+    return run_rules(tables, DECLARED_TESTS if rules is None else rules)
 
 
 __all__ = ["ContractViolation", "DECLARED_TESTS", "FOREIGN_KEYS", "Warehouse", "quality_suite"]

@@ -48,6 +48,7 @@ AIRLINES = _schema(
 AIRPORTS = _schema(
     "airport_id bigint, airport_name string, city string, latitude double, longitude double"
 )
+AIRPORT_COUNTRIES = _schema("airport_id bigint, country string")
 HOTEL = _schema(
     "hotel_id bigint, hotel_name string, hotel_address string, city string, country string, "
     "hotel_score double"
@@ -75,6 +76,7 @@ SOURCES: dict[str, T.StructType] = {
     "aircrafts": AIRCRAFTS,
     "airlines": AIRLINES,
     "airports": AIRPORTS,
+    "airport_countries": AIRPORT_COUNTRIES,
     "hotel": HOTEL,
     "customer_snapshots": CUSTOMER_SNAPSHOTS,
     "flight_bookings": FLIGHT_BOOKINGS,

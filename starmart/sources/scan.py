@@ -1,14 +1,17 @@
 """Reading source tables with their declared schemas.
 
 A source is read with the schema the warehouse declares for it, never an
-inferred one. Before reading, the file's own schema (from the Parquet
-footers, no data scan) is compared with the declaration, so a renamed,
+inferred one. Before reading, the own schema of every part file (from its
+Parquet footer, no data scan) is compared with the declaration, so a renamed,
 missing, extra or retyped column fails the read instead of turning into
 NULLs.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -53,18 +56,27 @@ def read_parquet(
 ) -> DataFrame:
     """Read Parquet at ``path`` with a declared schema, in declared column order.
 
-    With ``strict`` the stored schema is compared with the declaration first.
-    Reading a stored schema costs a small Spark job, so each unchanged file
-    (same path, size and modification time) is compared once per process.
+    With ``strict`` the stored schema of each part file is compared with the
+    declaration first. That costs a small Spark job per part, so an unchanged
+    part (same path, size and modification time) is compared once per process.
     """
+    rows = spark.read.schema(schema).parquet(path)
     if strict:
-        identity = _file_identity(spark, path)
-        if identity not in _VERIFIED:
-            problems = schema_differences(spark.read.parquet(path).schema, schema)
-            if problems:
-                raise SchemaMismatch(f"{path}: " + "; ".join(problems))
-            _VERIFIED.add(identity)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        whole = _file_identity(spark, path)
+        if whole not in _VERIFIED:
+            with ThreadPoolExecutor(max_workers=16) as pool:
+                list(pool.map(lambda part: _verify(spark, unquote(part), schema), rows.inputFiles()))
+            _VERIFIED.add(whole)
+    return rows.select(*schema.fieldNames())
+
+
+def _verify(spark: SparkSession, part: str, schema: T.StructType) -> None:
+    identity = _file_identity(spark, part)
+    if identity not in _VERIFIED:
+        problems = schema_differences(spark.read.parquet(part).schema, schema)
+        if problems:
+            raise SchemaMismatch(f"{part}: " + "; ".join(problems))
+        _VERIFIED.add(identity)
 
 
 def read_jdbc(

@@ -12,6 +12,7 @@ SOURCE_TABLES = [
     "aircrafts",
     "airlines",
     "airports",
+    "airport_countries",
     "hotel",
     "customer_snapshots",
     "flight_bookings",
