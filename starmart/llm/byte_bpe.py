@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -96,22 +97,23 @@ class Tokenizer:
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a pre-token outside the vocabulary."""
         ranks, n = self.ranks, len(piece)
+        rank, push, pop = ranks.get, heapq.heappush, heapq.heappop
         end = list(range(1, n + 1))  # end of the part that starts here; 0 once it is merged into another
         before = list(range(-1, n))
-        heap = [(r, i, i + 2) for i in range(n - 1) if (r := ranks.get(piece[i : i + 2])) is not None]
+        heap = [(r, i, i + 2) for i in range(n - 1) if (r := rank(piece[i : i + 2])) is not None]
         heapq.heapify(heap)
         while heap:
-            _, start, stop = heapq.heappop(heap)
+            _, start, stop = pop(heap)
             middle = end[start]
             if not middle or middle >= n or end[middle] != stop:
                 continue
             end[start], end[middle] = stop, 0
             if stop < n:
                 before[stop] = start
-                if (r := ranks.get(piece[start : end[stop]])) is not None:
-                    heapq.heappush(heap, (r, start, end[stop]))
-            if start and (r := ranks.get(piece[before[start] : stop])) is not None:
-                heapq.heappush(heap, (r, before[start], stop))
+                if (r := rank(piece[start : end[stop]])) is not None:
+                    push(heap, (r, start, end[stop]))
+            if start and (r := rank(piece[before[start] : stop])) is not None:
+                push(heap, (r, before[start], stop))
         out, at = [], 0
         while at < n:
             out.append(ranks[piece[at : end[at]]])
@@ -128,15 +130,17 @@ class Tokenizer:
                 ids.append(self.ids[slot])
             else:
                 ids.extend(self.merge(key))
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Packed 32-bit ids of a text."""
         # Between a space and the non-space before it a pre-token always ends. Where white space
         # runs on around a space, only cuts after a non-space are safe.
-        pieces = _RUNS.findall(text) if _WIDE.search(text) else [f" {p}" for p in text.split(" ")]
-        if pieces and not _WIDE.search(text):
-            pieces[0] = pieces[0][1:]
+        if _WIDE.search(text):
+            pieces = _RUNS.findall(text)
+        else:
+            first, *others = text.split(" ")
+            pieces = [first, *[f" {p}" for p in others]]
         known = self.known
         try:
             return b"".join([known[p] for p in pieces])
