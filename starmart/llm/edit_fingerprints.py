@@ -1,62 +1,81 @@
 """Fingerprints that keep edit distance, from random walks over characters.
 
-A walk reads a text from its start. At each step it notes the character it
+A walk reads a text from one end. At each step it notes the character it
 stands on, and a random bit, fixed for the step and the character, decides
 whether it moves on. Walks over two texts that differ by an edit soon fall
 into step again, so the edit distance of the texts shows as a Hamming distance
-of the notes. The fingerprint samples the notes at fixed steps, which lie ever
-further apart, so that short and long texts use the same ones.
+of the notes. Every text is walked from its start and from its end, so what
+follows a long replaced passage is still met in step, from the other side.
+
+The fingerprint samples both walks evenly: at every step in a short text, and
+at every 2nd, 4th, 8th and so on in longer ones. The steps of a longer text
+are among those of a shorter one, so texts of any lengths can be compared.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
 from .text import mix
 
-#: Sampled notes in a fingerprint, two hexadecimal digits each; 00 stands for steps after the end.
+#: Sampled notes of each of the two walks, a byte each; 0 stands for steps after the end.
+#: A multiple of 64, the steps between two looks at which walks have ended.
 NOTES = 192
 
 #: Notes in each band of the candidate search.
 BAND = 4
 
-_STEPS = np.unique(np.geomspace(4, 4e9, NOTES + 40).round().astype(np.int64))[-NOTES:]
-
 #: Characters that walk together; more make fewer, larger numpy steps.
-TOGETHER = 16_000_000
+TOGETHER = 8_000_000
+
+
+def strides(sizes: np.ndarray) -> np.ndarray:
+    """Binary logarithm of the steps between two notes, for texts of so many characters.
+
+    A walk takes two steps for a character on average; six standard deviations
+    are added, so that the notes reach the end.
+    """
+    steps = 2 * sizes + 6 * np.sqrt(2 * sizes)
+    return np.ceil(np.log2(np.maximum(1, steps / NOTES))).astype(np.int64)
 
 
 def walk(texts: list[str]) -> list[str]:
-    """Fingerprints of a few texts, which all walk at once, longest first."""
-    order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-    letters = np.frombuffer("".join(texts[i] + "\0" for i in order).encode("utf-32-le", "surrogatepass"), np.uint32)
-    sizes = np.array([len(texts[i]) + 1 for i in order])
-    ends = np.cumsum(sizes) - 1
+    """Fingerprints of a few texts, which all walk at once, longest first.
+
+    A fingerprint is the stride, the notes from the start and those from the
+    end, in hexadecimal digits.
+    """
+    letters = np.frombuffer("".join(["\0", *(text + "\0" for text in texts)]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    sizes = np.array([len(text) for text in texts], np.int64)
+    ends = np.cumsum(sizes + 1)
     kinds = (mix(letters.astype(np.uint64)) % np.uint64(255)).astype(np.uint8) + np.uint8(1)
-    kinds[ends] = 0
-    at, notes = ends - sizes + 1, np.zeros((len(texts), NOTES), np.uint8)
-    sampled, walking, step = dict(zip(_STEPS.tolist(), range(NOTES))), len(texts), 0
-    moves = _moves(0)
+    kinds[0] = kinds[ends] = 0
+    kinds = np.concatenate([kinds, kinds[::-1]])  # a walk from the end runs forward in the mirrored half
+    order = np.argsort(-np.repeat(sizes, 2), kind="stable")
+    at = np.stack([ends - sizes, len(kinds) - ends], axis=1).ravel()[order]
+    stride = np.repeat(strides(sizes), 2)[order]
+    notes, walking, step, moves = np.zeros((len(order), NOTES), np.uint8), len(order), 0, _moves(0)
+    sampled = [int(np.searchsorted(-stride, -k)) for k in range(int(stride.max(initial=0)) + 1)]  # first walk of each stride or a smaller one
     while walking:
         here = kinds[at[:walking]]
-        if step in sampled:
-            notes[:walking, sampled[step]] = here
+        noting = sampled[min(len(sampled), (step & -step).bit_length()) - 1] if step else 0
+        if noting < walking:
+            notes[np.arange(noting, walking), step >> stride[noting:walking]] = here[noting:]
         at[:walking] += moves[step & 4095][here]
         step += 1
         if not step & 4095:
             moves = _moves(step)
         if not step & 63:
-            done = kinds[at[:walking]] == 0
-            walking = int(np.flatnonzero(~done)[-1]) + 1 if not done.all() else 0
-    out = [""] * len(texts)
-    for row, i in enumerate(order):
-        out[i] = notes[row].tobytes().hex()
-    return out
+            going = np.flatnonzero((kinds[at[:walking]] > 0) & (step >> stride[:walking] < NOTES))
+            walking = int(going[-1]) + 1 if len(going) else 0
+    out = np.empty((len(order), NOTES), np.uint8)
+    out[order] = notes
+    return [f"{stride:02x}{row.tobytes().hex()}" for stride, row in zip(strides(sizes).tolist(), out.reshape(len(texts), 2 * NOTES))]
 
 
 def _moves(step: int) -> np.ndarray:
@@ -80,13 +99,56 @@ def fingerprint(texts: pd.Series) -> pd.Series:
     return pd.Series(out + walk(group), dtype=object)
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """Share of equal notes among those that either text reached; 1 for two empty texts."""
-    notes = lambda mark: F.regexp_extract_all(mark, F.lit("(..)"), F.lit(1))
-    pairs = F.arrays_zip(notes(one).alias("a"), notes(other).alias("b"))
-    reached = F.filter(pairs, lambda p: (p["a"] != "00") | (p["b"] != "00"))
-    equal = F.size(F.filter(reached, lambda p: p["a"] == p["b"]))
-    return F.when(one == other, 1.0).otherwise(equal / F.size(reached))
+def _notes(marks: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Strides, and notes by fingerprint, walk and step."""
+    data = np.frombuffer(bytes.fromhex("".join(marks)), np.uint8).reshape(len(marks), 1 + 2 * NOTES)
+    return data[:, 0].astype(np.int64), data[:, 1:].reshape(-1, 2, NOTES)
+
+
+def thinned(notes: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """Notes at every 2nd, 4th, 8th... of their steps, for ``by`` = 1, 2, 3..."""
+    if not by.any():
+        return notes
+    place = np.arange(NOTES) << np.minimum(by, 8)[:, None]
+    found = np.take_along_axis(notes, np.minimum(place, NOTES - 1)[:, None, :], axis=2)
+    return np.where(place[:, None, :] < NOTES, found, np.uint8(0))
+
+
+@pandas_udf(DoubleType())
+def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
+    """Share of two texts that is alike, by their fingerprints; 1 for two empty texts.
+
+    The texts are split where it suits them best. Before the split, the equal
+    notes of the walks from the start count, and after it those of the walks
+    from the end. Fingerprints that differ are at least one note apart.
+    """
+    (stride, a), (other_stride, b) = _notes(one), _notes(other)
+    coarse = np.maximum(stride, other_stride)
+    a, b = thinned(a, coarse - stride), thinned(b, coarse - other_stride)
+    reached = (a > 0) | (b > 0)
+    steps = reached.sum(axis=2).max(axis=1)
+    equal = np.zeros((len(a), 2, NOTES + 1), np.int64)
+    np.cumsum(reached & (a == b), axis=2, out=equal[:, :, 1:])
+    split = np.arange(NOTES + 1)
+    after = np.take_along_axis(equal[:, 1], np.maximum(steps[:, None] - split, 0), axis=1)
+    best = np.where(split <= steps[:, None], equal[:, 0] + after, 0).max(axis=1)
+    best = np.where((one == other).to_numpy(), steps, np.minimum(best, steps - 1))
+    return pd.Series(np.where(steps > 0, best / np.maximum(steps, 1), 1.0))
+
+
+@pandas_udf(ArrayType(LongType()))
+def bands(marks: pd.Series) -> pd.Series:
+    """Hashes of runs of BAND notes, at the text's own stride and at the next one, where it meets somewhat longer texts."""
+    stride, notes = _notes(marks)
+    keys, reached = [], []
+    for by in (0, 1):
+        runs = thinned(notes, np.full(len(marks), by)).reshape(len(marks), -1, BAND)
+        key = mix((stride[:, None] + by).astype(np.uint64) * np.uint64(2 * NOTES) + np.arange(runs.shape[1], dtype=np.uint64))
+        for k in range(BAND):
+            key = mix(key + runs[:, :, k])
+        keys.append(key.view(np.int64))
+        reached.append(runs[:, :, 0] > 0)
+    return pd.Series([key[own] for key, own in zip(np.hstack(keys), np.hstack(reached))], dtype=object)
 
 
 def similar(marked: DataFrame, least: float = 0.8) -> DataFrame:
@@ -99,9 +161,7 @@ def similar(marked: DataFrame, least: float = 0.8) -> DataFrame:
     """
     first = marked.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("like"))
     copies = marked.join(first, "fingerprint").where("doc_id > like").select("doc_id", "like")
-    bands = F.transform(F.sequence(F.lit(0), F.lit(NOTES // BAND - 1)), lambda k: F.struct(
-        k.alias("k"), F.substring("fingerprint", k * 2 * BAND + 1, F.lit(2 * BAND)).alias("notes")))
-    banded = first.select(F.col("like").alias("doc_id"), "fingerprint", F.explode(bands).alias("band")).where(F.col("band.notes") != "00" * BAND)
+    banded = first.select(F.col("like").alias("doc_id"), "fingerprint", F.explode(bands("fingerprint")).alias("band"))
     heads = banded.groupBy("band").agg(F.min(F.struct("doc_id", "fingerprint")).alias("head"))
     near = banded.join(heads, "band").where("doc_id > head.doc_id").where(likeness(F.col("fingerprint"), F.col("head.fingerprint")) >= least)
     return copies.union(near.select("doc_id", F.col("head.doc_id"))).distinct()

@@ -175,6 +175,27 @@ def test_small_edits_keep_fingerprints_alike(spark):
     assert {(r.doc_id, r.like) for r in edit_fingerprints.similar(marked).collect()} == {(10 + k, k) for k in range(6)}
 
 
+def test_likeness_falls_with_the_share_replaced(spark):
+    pick = random.Random(5)
+    text = lambda n: "".join(pick.choice("etaoinshrdlu ") for _ in range(n))
+    rows = []
+    for size in (50, 2500, 30_000):
+        for share in (0.1, 0.5, 0.9):
+            for place in (0, 0.5, 1):
+                one, gone = text(size), int(size * share)
+                start = int((size - gone) * place)
+                rows.append((share, one, one[:start] + text(gone) + one[start + gone :]))
+    mark = edit_fingerprints.fingerprint
+    found = spark.createDataFrame(rows, "share double, one string, two string").select(
+        "share", edit_fingerprints.likeness(mark("one"), mark("two")).alias("like")).collect()
+    assert len(found) == 27 and all(abs(r.like - (1 - r.share)) < 0.25 for r in found)
+
+
+def test_different_short_texts_have_different_fingerprints():
+    texts = sorted({unit * times for unit in ("a", "b", "ab", "ba", "aab", "abb", "a b", "no", "on") for times in range(1, 15)})
+    assert len(set(edit_fingerprints.walk(["", *texts]))) == len(texts) + 1
+
+
 def test_reordered_benchmark_items_are_found(spark, docs, nothing):
     item = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen".split()
     clean = " ".join(reversed(item))
