@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
+from ..session import shared_root
+from .components import connected_components
+from .near_duplicates import _apart, _banded
 from .text import mix
 
 #: Sampled notes of each of the two walks, a byte each; 0 stands for steps after the end.
 #: A multiple of 64, the steps between two looks at which walks have ended.
 NOTES = 192
 
-#: Notes in each band of the candidate search.
-BAND = 4
+#: Notes in each band of the candidate search; unrelated texts rarely share so many.
+BAND = 8
 
 #: Characters that walk together; more make fewer, larger numpy steps.
 TOGETHER = 8_000_000
@@ -155,16 +158,37 @@ def similar(marked: DataFrame, least: float = 0.8) -> DataFrame:
     """Link documents to others of like fingerprint.
 
     ``marked`` has ``doc_id`` and ``fingerprint``. Returns pairs ``doc_id``
-    and ``like``: equal fingerprints are linked to their smallest doc_id, and
-    the smallest documents of different ones to the first document in each
-    band of sampled notes, if at least ``least`` alike.
+    and ``like``, the smaller doc_id of the two. Equal fingerprints are linked
+    to their smallest doc_id. Of different ones, the smallest documents are
+    compared if they share a band of sampled notes, and linked if at least
+    ``least`` alike.
+
+    Each round compares the members of a band with some of its members: with
+    one at first, and with 16 times as many in each later round. It leaves out
+    pairs that a chain of links already joins, and ends when no pair is left.
+    So alike documents that share a band are always linked, directly or by a
+    chain, whatever else is in the band.
     """
-    first = marked.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("like"))
-    copies = marked.join(first, "fingerprint").where("doc_id > like").select("doc_id", "like")
-    banded = first.select(F.col("like").alias("doc_id"), "fingerprint", F.explode(bands("fingerprint")).alias("band"))
-    heads = banded.groupBy("band").agg(F.min(F.struct("doc_id", "fingerprint")).alias("head"))
-    near = banded.join(heads, "band").where("doc_id > head.doc_id").where(likeness(F.col("fingerprint"), F.col("head.fingerprint")) >= least)
-    return copies.union(near.select("doc_id", F.col("head.doc_id"))).distinct()
+    shared_root(marked.sparkSession)
+    first = marked.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
+    links = marked.join(first, "fingerprint").where("doc_id > first").select("doc_id", F.col("first").alias("like")).distinct()
+    shared = _banded(first.select("first", F.lit(0).alias("n_shingles"), F.array_distinct(bands("fingerprint")).alias("bands"))).checkpoint()
+    left, leaders, groups = shared.withColumn("component", F.col("doc_id")), 1, None
+    while True:
+        ahead = left.where(F.col("place") < leaders).select("band", F.col("doc_id").alias("b"), F.col("key").alias("before"), F.col("component").alias("other"))
+        found = (
+            left.join(ahead, "band").where("key > before and component <> other")
+            .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
+            .join(first.select(F.col("first").alias("a"), F.col("fingerprint").alias("one")), "a")
+            .join(first.select(F.col("first").alias("b"), F.col("fingerprint").alias("two")), "b")
+            .where(likeness("one", "two") >= least).select("a", "b").checkpoint()
+        )
+        links = links.union(found)
+        groups = connected_components(found if groups is None else found.union(groups)).checkpoint()
+        left = _apart(shared.where(F.col("place") >= leaders), groups)
+        if left.isEmpty():
+            return links.distinct()
+        leaders *= 16
 
 
 def with_next(docs: DataFrame) -> DataFrame:

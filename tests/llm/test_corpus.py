@@ -175,6 +175,18 @@ def test_small_edits_keep_fingerprints_alike(spark):
     assert {(r.doc_id, r.like) for r in edit_fingerprints.similar(marked).collect()} == {(10 + k, k) for k in range(6)}
 
 
+def test_like_documents_are_linked_behind_unrelated_ones(spark):
+    pick = random.Random(4)
+    some = lambda n: bytes(pick.randrange(1, 256) for _ in range(n))
+    size = 2 * edit_fingerprints.NOTES
+    quarter = size // 4
+    one = some(size)
+    heads = [some(k * quarter) + one[k * quarter : (k + 1) * quarter] + some(size - (k + 1) * quarter) for k in range(4)]
+    rows = [(k, "00" + notes.hex()) for k, notes in enumerate([*heads, one, some(10) + one[10:], one])]  # each band of the last ones also has a head
+    found = edit_fingerprints.similar(spark.createDataFrame(rows, "doc_id long, fingerprint string")).collect()
+    assert {(r.doc_id, r.like) for r in found} == {(5, 4), (6, 4)}
+
+
 def test_likeness_falls_with_the_share_replaced(spark):
     pick = random.Random(5)
     text = lambda n: "".join(pick.choice("etaoinshrdlu ") for _ in range(n))
