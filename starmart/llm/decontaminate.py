@@ -1,7 +1,7 @@
 """Find benchmark items inside documents by greedy string tiling.
 
-Documents and items that share a seed of a few words are compared in full: the
-longest common run of words is marked, then the next longest among unmarked
+Documents that hold enough of an item's seeds, the runs of as many words as the
+shortest tile has, are compared with it in full: the longest common run of words is marked, then the next longest among unmarked
 words, and so on. The share of an item's words that end up marked doesn't
 depend on the order of its passages, so shuffled copies are caught too.
 """
@@ -21,15 +21,20 @@ from pyspark.sql.types import DoubleType
 from ..session import shared_root
 from .text import runs, slices, word_hashes
 
-#: Words of a seed, and of the shortest tile.
-SEED, TILE = 5, 3
+#: Words of a seed, and of the shortest tile; an item of fewer words is one seed and one tile.
+TILE = 3
 
 #: Bits of the filter that documents are tested with first; its size never changes.
 FILTER_BITS = 1 << 24
 
 
 def _seeds(table: DataFrame, key: str, passing: np.ndarray | None = None) -> DataFrame:
-    """Rows with their distinct seed hashes; with a filter, only rows and seeds that pass it, and the text."""
+    """Rows with their text, number of words and seed hashes.
+
+    Without a filter, the rows are items: each place in the item has its seed.
+    With one, they are documents: only distinct seeds that pass it count, also
+    those of short items, and rows without any are left out.
+    """
     shared = table.sparkSession.sparkContext.broadcast(passing)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,19 +42,31 @@ def _seeds(table: DataFrame, key: str, passing: np.ndarray | None = None) -> Dat
         for batch in batches:
             for a, b, data, offsets in slices(batch.column(1)):
                 hashes, first = word_hashes(data, offsets, lower=True)
-                seeds = runs(hashes, SEED)
-                rows = np.repeat(np.arange(b - a), np.diff(first))[: len(seeds)]
-                good = np.arange(len(seeds)) + SEED <= first[rows + 1]
-                if bits is not None:
-                    place = seeds % np.uint64(FILTER_BITS)
-                    good &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                rows, seeds = rows[good], seeds[good]
+                sizes, rows, seeds = np.diff(first), [], []
+                for n in range(1, TILE + 1):
+                    own = runs(hashes, n, TILE - n)
+                    row = np.repeat(np.arange(b - a), sizes)[: len(own)]
+                    good = np.arange(len(own)) + n <= first[row + 1]
+                    if bits is None:
+                        good &= (n == TILE) | (sizes[row] == n)
+                    else:
+                        place = own % np.uint64(FILTER_BITS)
+                        good &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                    rows.append(row[good])
+                    seeds.append(own[good])
+                rows, seeds = np.concatenate(rows), np.concatenate(seeds)
+                order = np.lexsort((seeds, rows))
+                rows, seeds = rows[order], seeds[order]
+                if bits is not None and len(rows):
+                    new = np.append(True, (rows[1:] != rows[:-1]) | (seeds[1:] != seeds[:-1]))
+                    rows, seeds = rows[new], seeds[new]
                 found, starts = np.unique(rows, return_index=True)
                 ends = np.append(starts, len(rows)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(seeds.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([c.slice(a, b - a).take(pa.array(found)) for c in batch.columns] + [lists], [key, "text", "seeds"])
+                yield pa.RecordBatch.from_arrays(
+                    [c.slice(a, b - a).take(pa.array(found)) for c in batch.columns] + [pa.array(sizes[found]), lists], [key, "text", "n_words", "seeds"])
 
-    return table.select(F.col(key).cast("long"), "text").mapInArrow(work, f"{key} long, text string, seeds array<long>")
+    return table.select(F.col(key).cast("long"), "text").mapInArrow(work, f"{key} long, text string, n_words long, seeds array<long>")
 
 
 def _filter(seeds: DataFrame) -> np.ndarray:
@@ -62,7 +79,8 @@ def _filter(seeds: DataFrame) -> np.ndarray:
 
 
 def tiled(item: np.ndarray, document: np.ndarray, least: int = TILE) -> int:
-    """Number of item words covered by greedy tiles of at least ``least`` words."""
+    """Number of item words covered by greedy tiles of at least ``least`` words, or of the whole item if it is shorter."""
+    least = min(least, len(item))
     free, open_ = np.ones(len(item), bool), np.ones(len(document), bool)
     grams, places = runs(item, least), {}
     for i, gram in enumerate(grams.tolist()):
@@ -108,21 +126,28 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFram
     """Documents that hold at least the share ``least`` of a benchmark item.
 
     Returns ``doc_id``, ``item_id`` and ``coverage``, one row for each pair.
-    Letters A-Z count as lower case. NULL and empty texts, and items of fewer
-    than SEED words, match nothing; rows without a doc_id or item_id are
-    passed over; repeated rows count once. Other columns are ignored.
+    Letters A-Z count as lower case. NULL and empty texts match nothing; an
+    item of fewer than TILE words is found where it stands whole. Rows without
+    a doc_id or item_id are passed over; repeated rows count once. Other
+    columns are ignored.
 
     A bitmap of fixed size picks the documents that may share a seed; only
-    their texts are moved, and an exact join on the seeds names the pairs.
+    their texts are moved. An exact join on the seeds counts how many places
+    of an item have a seed that the document holds. A tile has at least one
+    such place for every TILE words, so pairs with fewer can't reach ``least``.
     """
     shared_root(docs.sparkSession)
-    items = _seeds(benchmark.where("item_id is not null"), "item_id")
-    seeds = items.select("item_id", F.explode("seeds").alias("seed")).distinct()
-    suspects = _seeds(docs.where("doc_id is not null"), "doc_id", _filter(seeds)).checkpoint()
-    pairs = suspects.select("doc_id", F.explode("seeds").alias("seed")).join(seeds, "seed").select("doc_id", "item_id").distinct()
+    items = _seeds(benchmark.where("item_id is not null").select("item_id", "text").distinct(), "item_id").withColumn("item", F.xxhash64("item_id", "text")).checkpoint()
+    seeds = items.select("item", "n_words", F.explode("seeds").alias("seed")).groupBy("item", "n_words", "seed").agg(F.count("*").alias("places"))
+    suspects = _seeds(docs.where("doc_id is not null"), "doc_id", _filter(seeds)).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    pairs = (
+        suspects.select("row", F.explode("seeds").alias("seed")).join(seeds, "seed")
+        .groupBy("row", "item").agg(F.sum("places").alias("places"), F.first("n_words").alias("n_words"))
+        .where(F.col("places") * TILE >= F.col("n_words") * least - 1e-6).select("row", "item")
+    )
     return (
-        pairs.join(items.select("item_id", F.col("text").alias("item")), "item_id")
-        .join(suspects.select("doc_id", "text"), "doc_id")
-        .withColumn("coverage", coverage("item", "text")).where(F.col("coverage") >= least)
+        pairs.join(items.select("item", "item_id", F.col("text").alias("item_text")), "item")
+        .join(suspects.select("row", "doc_id", "text"), "row")
+        .withColumn("coverage", coverage("item_text", "text")).where(F.col("coverage") >= least)
         .groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"))
     )

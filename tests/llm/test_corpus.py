@@ -218,6 +218,16 @@ def test_reordered_benchmark_items_are_found(spark, docs, nothing):
     assert decontaminate.leaks(nothing, bench).count() == 0 and decontaminate.leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_in_small_pieces_and_short_ones_are_found(spark):
+    item = [f"i{k}" for k in range(20)]
+    pieces = [word for k in (16, 8, 0, 12, 4) for word in [*item[k : k + 4], "and"]]
+    changed = [word if k % 5 != 4 else "other" for k, word in enumerate(item)]
+    rows = [(1, " ".join(pieces)), (2, " ".join(changed)), (3, "a Short one"), (4, "short and one"), (5, " ".join(item[:11])), (6, "what is the time now")]
+    bench = spark.createDataFrame([(7, " ".join(item)), (8, "short one"), (9, "is the time now"), (10, "single"), (11, "")], "item_id long, text string")
+    found = decontaminate.leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == [(1, 7, 1.0), (2, 7, 0.8), (3, 8, 1.0), (6, 9, 1.0)]
+
+
 @pytest.mark.parametrize("operator, good, bad", [
     (toxicity, "plain words about {} and rivers", "plain words about {} you nasty-insult"),
     (quality, "Some plain prose about {} and rivers, with an end.", "{0}$$$ {0}$$$ {0}$$$ {0}$$$ ### !!"),
