@@ -1,14 +1,15 @@
 """Language-model scores from a probabilistic suffix tree.
 
-The model spells a text word by word: the symbols are characters, a space ends
-each word, and a last symbol ends the text. The next symbol depends on the
-longest context within the word that the tree retains. Whole words seen in
-training also count by their own frequency, smoothed by their spelling. A context is retained
-if it is frequent and its next symbols differ significantly from those of the
-context one character shorter, whose distribution also smooths its own.
-
-Counts cover every training text. Frequent words, whose number has a bound,
-are looked up in a broadcast table; all others meet their counts in a join.
+The next word depends on the longest context of preceding words that the model
+retains. A context is retained if it is frequent and foretells its next words
+better than the context one word shorter, whose distribution also smooths its
+own. The empty context gives a word's own frequency, smoothed by its spelling.
+
+Spelling has a suffix tree over the characters of a word: a space ends each
+word, and a last symbol ends the text.
+
+Counts cover every training text. Words, their contexts and the texts' places
+meet in joins, so the contexts can grow with the corpus.
 """
 
 from __future__ import annotations
@@ -17,19 +18,22 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import shared_root
+from .text import mix, runs, slices, word_hashes
 
-#: Longest context, least share of all symbols that a context precedes, and
+#: Most preceding words in a context, least number of times that it is seen,
+#: and least gain in nats over the shorter context.
+WORDS, SEEN, BETTER = 2, 4, 6.0
+
+#: Longest context within a word, least share of all symbols that a context precedes, and
 #: least gain in nats over the shorter context. At most DEPTH / SHARE contexts are kept.
 DEPTH, SHARE, GAIN = 5, 2e-5, 12.0
 
-#: A word is frequent from this share of all words; so at most 1 / FREQUENT are.
-FREQUENT = 5e-6
-
 #: Distinct words or n-grams that a task counts before it passes them on.
 HELD = 500_000
 
@@ -37,6 +41,7 @@ HELD = 500_000
 SYMBOLS = 0x110000
 
 END = "\n"  # can't be part of a word
+_END = mix(np.array([ord(END)], np.uint64))[0]  # its hash, which also stands before a text
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -150,6 +155,54 @@ def word_score(tree: dict[str, dict[str, float]], word: str, known: dict[str, fl
     return total
 
 
+def _places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Text of each word or end, and hashes of the 0, 1... words before it together with it."""
+    hashes, first = word_hashes(data, offsets, lower=True)
+    sizes = np.diff(first) + 1
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.arange(len(row)) + WORDS * (row + 1)
+    padded = np.full(len(row) + WORDS * len(sizes), _END)
+    inner = np.ones(len(row), bool)
+    inner[np.cumsum(sizes) - 1] = False
+    padded[at[inner]] = hashes
+    return row, [padded[at], *(runs(padded, d + 1)[at - d] for d in range(1, WORDS + 1)), *(runs(padded, d)[at - d] for d in range(1, WORDS + 1))]
+
+
+def _context_counts(docs: DataFrame) -> DataFrame:
+    """Every word after every context, with its number in training texts.
+
+    ``gram`` is the context and the word, and ``shorter`` the same without the
+    context's first word.
+    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            training = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+            for a, _, data, offsets in slices(batch.column(0), 1 << 23):
+                row, found = _places(data, offsets)
+                for d in range(1, WORDS + 1):
+                    gram, once, back = np.unique(found[d], return_index=True, return_inverse=True)
+                    n = np.bincount(back, training[a + row], len(gram)).astype(np.int64)
+                    columns = gram, found[WORDS + d][once], found[d - 1][once]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(gram), d, np.int32)), *(pa.array(c.view(np.int64)) for c in columns), pa.array(n)],
+                        ["depth", "gram", "context", "shorter", "n"])
+
+    return docs.select("text", "training").mapInArrow(work, "depth int, gram long, context long, shorter long, n long").groupBy(
+        "depth", "gram", "context", "shorter").agg(F.sum("n").alias("n"))
+
+
+def _in_context(grams: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Scores of words after contexts of one length, given those after contexts one word shorter."""
+    totals = grams.where("n > 0").groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).where(F.col("total") >= SEEN)
+    weighed = grams.join(shorter.withColumnRenamed("gram", "shorter"), "shorter").join(totals, "context", "left").withColumn("chance", F.pow(F.lit(10.0), "score"))
+    # Each occurrence is foretold from the others alone, or rare words would make any context look good.
+    gain = F.expr("n * ln((n - 1 + kinds * chance) / (total - 1 + kinds) / chance)")
+    retained = weighed.where("total is not null and n > 0").groupBy("context").agg(F.sum(gain).alias("gain")).where(F.col("gain") >= BETTER).select("context", F.lit(True).alias("retained"))
+    seen = F.when(F.col("n") > 0, F.log10((F.col("n") + F.col("kinds") * F.col("chance")) / (F.col("total") + F.col("kinds"))))
+    score = F.when(F.col("retained"), F.coalesce(seen, F.col("score") + F.log10(F.col("kinds") / (F.col("total") + F.col("kinds"))))).otherwise(F.col("score"))
+    return weighed.join(retained, "context", "left").select("gram", "known", "base_score", score.alias("score"))
+
+
 def score(docs: DataFrame) -> DataFrame:
     """Score texts by a model learned from those marked for training.
 
@@ -157,7 +210,7 @@ def score(docs: DataFrame) -> DataFrame:
     false). Returns ``doc_id``, ``n_tokens`` (words and one end),
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (log10 probability of the tokens by add-one word frequencies) and
-    ``score`` (by the suffix tree). Letters A-Z count as lower case. A NULL or
+    ``score`` (by the retained contexts). Letters A-Z count as lower case. A NULL or
     empty text is a lone end. Rows that repeat a doc_id are scored one by one.
     """
     spark = docs.sparkSession
@@ -177,36 +230,43 @@ def score(docs: DataFrame) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
         for batch in batches:
-            scores = [mixed(word, n, known) for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], ["word", "n", "score"])
-
-    judged = counted.mapInArrow(judge, "word string, n long, score double").checkpoint()
-    common = judged.where((F.col("n") >= max(1, FREQUENT * trained)) | (F.col("word") == END)).toArrow().to_pandas()
-    table = {w.encode(): (int(n > 0), math.log10(n + 1) - floor, s) for w, n, s in common.itertuples(index=False)}
-    table.setdefault(END.encode(), (0, -floor, mixed(END, 0, {})))
-    frequent = spark.sparkContext.broadcast(table)
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over each text's frequent words, and the other words."""
+            words, counts = batch.column(0), batch.column(1).to_pylist()
+            scores = [mixed(word, n, known) for word, n in zip(words.to_pylist(), counts)]
+            for a, b, data, offsets in slices(words):
+                hashes, first = word_hashes(data, offsets)
+                own = np.append(hashes, _END)[np.where(np.diff(first) > 0, first[:-1], -1)]
+                n = np.array(counts[a:b])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own.view(np.int64)), pa.array((n > 0).astype(np.int64)), pa.array(np.log10(n + 1) - floor), pa.array(scores[a:b], pa.float64())],
+                    ["gram", "known", "base_score", "score"])
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Distinct words in context of a run of texts, each with the texts that hold it; every text's end has a row of its own, with the doc_id."""
         for batch in batches:
-            known, sums, others = frequent.value, [], []
-            for text in batch.column(2):
-                words = [*_words(text.as_py()), END.encode()]
-                found = [known.get(word) for word in words]
-                sums.append((len(words), *map(sum, zip(*filter(None, found)))))
-                others.append([word.decode() for word, hit in zip(words, found) if hit is None])
-            columns = [pa.array(x, kind) for x, kind in zip(zip(*sums), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns, pa.array(others, pa.list_(pa.string()))], names)
-
-    names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "others"]
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        look_up, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, others array<string>"
-    ).checkpoint()
-    rare = texts.select("row", F.explode("others").alias("word")).join(judged, "word").select(
-        "row", F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("n_tokens"), (F.col("n") > 0).cast("long").alias("n_known"),
-        (F.log10(F.col("n") + 1) - floor).alias("base_score"), "score")
+            for a, b, data, offsets in slices(batch.column(2), 1 << 23):
+                row, found = _places(data, offsets)
+                gram, last = found[WORDS], np.append(row[1:] != row[:-1], True)
+                order = np.flatnonzero(~last)[np.argsort(gram[~last], kind="stable")]
+                distinct, starts = np.unique(gram[order], return_index=True)
+                texts = pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)).astype(np.int32)), pa.array(row[order].astype(np.int32)))
+                first, names = batch.column(0)[a].as_py(), ["first", "doc_id", "gram", "texts"]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(distinct), first)), pa.nulls(len(distinct), pa.int64()), pa.array(distinct.view(np.int64)), texts], names)
+                alone = pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32)), pa.array(np.arange(b - a, dtype=np.int32)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(b - a, first)), batch.column(1).slice(a, b - a), pa.array(gram[last].view(np.int64)), alone], names)
+
+    ending = spark.createDataFrame([(END, 0)], "word string, n long")  # without any training text, texts still end
+    words = counted.union(ending).groupBy("word").agg(F.sum("n").alias("n"))
+    level = words.mapInArrow(judge, "gram long, known long, base_score double, score double").checkpoint()
+    grams = _context_counts(docs).checkpoint()
+    for depth in range(1, WORDS + 1):
+        level = _in_context(grams.where(F.col("depth") == depth).drop("depth"), level)
+        level = level.checkpoint() if depth < WORDS else level
     return (
-        texts.drop("others").union(rare)
-        .groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(name).alias(name) for name in names[2:6]))
+        docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+        .mapInArrow(places, "first long, doc_id long, gram long, texts array<int>").join(level, "gram")
+        .select("doc_id", "known", "base_score", "score", "first", F.explode("texts").alias("text")).withColumn("row", F.col("first") + F.col("text"))
+        .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))
         .select("doc_id", "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"), "base_score", "score")
     )

@@ -130,6 +130,17 @@ def test_language_model_counts_and_beats_word_frequencies(docs, nothing):
     assert suffix_tree.score(nothing.withColumn("training", F.lit(True))).count() == 0
 
 
+def test_word_order_counts_in_language_model_scores(spark):
+    pick = random.Random(6)
+    pairs = [(f"first{i}", f"second{i}") for i in range(20)]
+    text = lambda: [word for _ in range(30) for word in pick.choice(pairs)]
+    held = text()
+    rows = [(i, " ".join(text()), True) for i in range(50)] + [(100, " ".join(held), False), (101, " ".join(reversed(held)), False)]
+    found = {r.doc_id: r for r in suffix_tree.score(spark.createDataFrame(rows, "doc_id long, text string, training boolean")).collect()}
+    assert found[100].base_score == pytest.approx(found[101].base_score)
+    assert found[100].score > found[101].score + 20 and found[100].score > found[100].base_score + 20
+
+
 def test_tree_gives_distributions(spark):
     words = spark.createDataFrame([("banana", 40), ("bandana", 30), ("cab", 50), (suffix_tree.END, 20)], "word string, n long")
     tree = suffix_tree.grow(words)
