@@ -171,5 +171,5 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     new = F.transform(found, lambda value: pseudonym(value, key))
     rebuilt = F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.get(new, i), F.lit("")))), "")
     # Every shape holds a digit, an @ or a key's prefix; most texts have none, and this test is far cheaper.
-    possible = column.rlike("[0-9@]") | column.contains("AKIA")
+    possible = column.rlike("[0-9@]") | column.contains("AKIA") | column.contains("password=") | column.contains('token = "')
     return docs.withColumn(text, F.when(possible & column.rlike(PATTERN), rebuilt).otherwise(column))

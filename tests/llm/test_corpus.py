@@ -287,6 +287,12 @@ def test_pseudonyms_keep_format_and_stay_linked(spark):
     assert sum(d if k % 2 else d * 2 - 9 * (d > 4) for k, d in enumerate(map(int, card))) % 10 == 0
 
 
+def test_keys_of_letters_only_are_replaced(spark):
+    keys = ["password=deadbeef", 'token = "abcdefabcdefabcdef"']  # made up for the test
+    found = [r.text for r in pseudonyms.pseudonymise(spark.createDataFrame([(f"so {key} it is",) for key in keys], "text string"), "key").collect()]
+    assert len(found) == 2 and not any("deadbeef" in text or "abcdefabcdef" in text for text in found)
+
+
 def test_number_permutation_has_no_collisions(spark):
     numbers = spark.range(10_000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("n"))
     moved = numbers.select(pseudonyms.permuted_digits(F.col("n"), "key", "test").alias("m"))
