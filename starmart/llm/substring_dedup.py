@@ -1,12 +1,11 @@
-"""Remove passages that repeat earlier documents, by relative Lempel-Ziv parsing.
+"""Remove passages that repeat earlier documents, by blocks cut at content-defined anchors.
 
 Every text is cut into blocks: the runs of windows that share an anchor, the
 few words with the least hash among those in a window. Anchors depend on
-nearby words alone, so a repeated passage is cut alike wherever it stands. All
-blocks are indexed. A text is then parsed relative to the index: a factor goes
-on, block by block, as long as an earlier document holds the next one. Where a
-factor ends, the windows at its boundary are looked up one by one among all
-that share the anchor, so no repeated window is missed.
+nearby words alone, so a repeated passage is cut alike wherever it stands.
+Each block is looked up by its hash among those of all documents. Where an
+earlier document lacks a block but others share its anchor, the block's
+windows are looked up one by one, so no repeated window is missed.
 """
 
 from __future__ import annotations
