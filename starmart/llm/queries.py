@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, decontaminate, edit_fingerprints, near_duplicates, pseudonyms, quality, substring_dedup, suffix_tree, toxicity, url_filter
+from . import byte_bpe, decontaminate, edit_fingerprints, importance_resampling, language, near_duplicates, pseudonyms, quality, substring_dedup, suffix_tree, toxicity, url_filter
 
 #: Hosts and folders that the crawl takes or leaves.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -111,3 +111,17 @@ def edit_likeness(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold most of a benchmark item, with the share they hold."""
     return decontaminate.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those with a known one."""
+    held_out = F.coalesce(_part(4) == 2, F.lit(False))
+    docs = _table(spark, folder, "documents")
+    model = language.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language(F.col("text"), model, docs).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark's texts."""
+    return importance_resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
