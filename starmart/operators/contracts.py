@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.quality import check_relationships
+from starmart.operators.quality import Rule, column_faults
 
 
 class ContractViolation(ValueError):
@@ -91,20 +91,15 @@ def foreign_key_violations(
 ) -> DataFrame:
     """Per foreign key: ``column_name`` and ``violations`` = rows whose non-NULL key has no parent.
 
-    ``keys`` lists (fact column, parent table, parent column). Each fact column
-    is reduced to its distinct values with their row counts before the anti
-    join, so skewed keys never meet the shuffle as many rows.
+    ``keys`` lists (fact column, parent table, parent column). The fact is
+    scanned once for all of them, and reduced to one row per key on each
+    mapper, so skewed keys never meet the shuffle as many rows.
     """
-    parts = [
-        check_relationships(fact, column, parent, field).select(
-            F.lit(column).alias("column_name"), F.col("orphans").alias("violations")
-        )
-        for column, parent, field in keys
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rules = [Rule("fact", column, "relationships", parent=column, field=field) for column, _, field in keys]
+    faults = column_faults(fact, rules, {column: parent for column, parent, _ in keys})
+    names = fact.sparkSession.createDataFrame([(column,) for column, _, _ in keys], "column_name string")
+    violations = F.coalesce("relationships", F.lit(0)).cast("bigint").alias("violations")
+    return names.join(F.broadcast(faults), "column_name", "left").select("column_name", violations)
 
 
 def require_foreign_keys(fact: DataFrame, keys: list[tuple[str, DataFrame, str]], table: str) -> None:

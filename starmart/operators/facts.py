@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from starmart.functions import booking_sk
 from starmart.operators.dimensions import Calendar
 from starmart.operators.joins import lookup
-from starmart.operators.upsert import upsert_delete_insert
 
 # Watermark when nothing is loaded yet.
 EMPTY_WATERMARK = dt.date(1900, 1, 1)
@@ -92,12 +91,3 @@ def watermark_value(fact: DataFrame, calendar: Calendar, key_column: str) -> dt.
 def after_watermark(stg: DataFrame, date_column: str, watermark: dt.date) -> DataFrame:
     """Staged rows strictly after the watermark (NULL dates are excluded)."""
     return stg.filter(F.col(date_column) > F.lit(watermark))
-
-
-def load_incremental(previous: DataFrame, delta: DataFrame, key: str, delta_rows: int | None = None) -> DataFrame:
-    """Stored fact after delete-and-insert of a delta on the fact's key.
-
-    With the delta's row count known and small, its keys are broadcast and the
-    stored fact is filtered where it lies instead of being shuffled.
-    """
-    return upsert_delete_insert(previous, delta, [key], delta_rows)

@@ -1,20 +1,15 @@
 """Declarative data tests: not-null, unique, accepted values and relationships.
 
-Each check returns a small DataFrame of failures; a suite runs each test as
-its own job and gathers the one-row results. The checks are written to stay
-cheap and balanced at any size:
-
-* not-null counts for all columns of a table are fused into one aggregate;
-* uniqueness is a grouped count with map-side combine;
-* relationships reduce the child to one row per distinct key before the anti
-  join with the parent, so a key holding a third of all rows is one row when
-  it reaches the shuffle.
+Each check returns a small DataFrame of failures. A suite runs all tests of a
+table in one job that scans it once: its tested columns are counted by value,
+together with the keys of all parent tables. The counts are combined on each
+mapper, so a key holding a third of all rows is one row when it reaches the
+shuffle.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -87,54 +82,75 @@ class Rule:
     field: str | None = None
 
 
-def _rule_failures(tables: dict[str, DataFrame], r: Rule) -> DataFrame:
-    """A one-row DataFrame with the failures of one non-NULL rule."""
-    df = tables[r.model]
-    if r.check == "unique":
-        return check_unique(df, r.column).agg(F.count(F.lit(1)).alias("failures"))
-    if r.check == "accepted_values":
-        return check_accepted_values(df, r.column, list(r.values)).agg(
-            F.coalesce(F.sum("n_records"), F.lit(0)).alias("failures")
-        )
-    if r.check == "relationships":
-        return check_relationships(df, r.column, tables[r.parent], r.field).select(F.col("orphans").alias("failures"))
-    raise ValueError(f"unknown check {r.check}")
+def column_faults(df: DataFrame, rules: list[Rule], parents: dict[str, DataFrame]) -> DataFrame:
+    """What is wrong with the columns that ``rules`` name, in one scan of the table.
+
+    One row per column: ``not_null`` counts its NULL rows, ``unique`` its
+    non-NULL values held more than once, ``accepted_values`` the non-NULL rows
+    outside the accepted list (NULL without one) and ``relationships`` the
+    non-NULL rows without a parent. A fault counts whether or not a rule looks
+    for it, except that columns tested for NULLs alone are not counted by value.
+    """
+    valued = {r.column for r in rules if r.check != "not_null"}
+    entry = lambda column, value: F.struct(F.lit(column).alias("column_name"), value.alias("value"))
+    shown = lambda c: F.col(c).cast("string") if c in valued else F.when(F.col(c).isNotNull(), "")
+    rows = df.select(F.explode(F.array(*[entry(c, shown(c)) for c in sorted({r.column for r in rules})])).alias("e"))
+    entries = rows.select("e.*", F.lit(1).alias("n"), F.lit(False).alias("known"))
+    for r in rules:
+        if r.check == "relationships":
+            keys = parents[r.parent].select(entry(r.column, F.col(r.field).cast("string")).alias("e")).where("e.value is not null")
+            entries = entries.union(keys.select("e.*", F.lit(0).alias("n"), F.lit(True).alias("known")))
+    counts = entries.groupBy("column_name", "value").agg(F.sum("n").alias("n"), F.max("known").alias("known"))
+    value, n, outside = F.col("value"), F.col("n"), F.lit(None).cast("boolean")
+    for r in rules:
+        if r.check == "accepted_values":
+            accepted = F.lit(False)
+            for v in r.values:
+                accepted = accepted | (value == F.lit(v).cast("string"))
+            outside = F.when(F.col("column_name") == r.column, ~accepted).otherwise(outside)
+    total = lambda of: F.coalesce(F.sum(F.when(of, n)), F.lit(0)).cast("bigint")
+    return counts.where("n > 0").groupBy("column_name").agg(
+        total(value.isNull()).alias("not_null"),
+        F.count_if(value.isNotNull() & (n > 1)).alias("unique"),
+        total(value.isNotNull() & outside).alias("accepted_values"),
+        total(value.isNotNull() & ~F.col("known")).alias("relationships"),
+    )
 
 
 def run_rules(tables: dict[str, DataFrame], rules: list[Rule], workers: int = 8) -> DataFrame:
     """Run declared tests; one row per test with ``model, column_name, check, failures``.
 
-    ``failures`` counts NULL rows (not_null), distinct non-NULL values held
-    more than once (unique), non-NULL rows outside the list (accepted_values)
-    or non-NULL rows without a parent (relationships). NULL checks of one model
-    share a single scan. Each test is its own small job and the jobs run side
-    by side; only their one-row results reach the driver. A test that can't run
-    is logged and has NULL ``failures``; the others go on.
+    ``failures`` is as in ``column_faults``. Each table is one job, and the jobs
+    run side by side; one row for each tested column reaches the driver. A test
+    that can't run, such as one of a missing table or column, is logged and has
+    NULL ``failures``; the others go on.
     """
     spark = next(iter(tables.values())).sparkSession
-    jobs: list[tuple[list[tuple[str, str, str]], Callable[[], DataFrame]]] = []
-    by_model: dict[str, list[str]] = {}
-    for r in rules:
-        if r.check == "not_null":
-            by_model.setdefault(r.model, []).append(r.column)
-    for model, columns in by_model.items():
-        jobs.append(([(model, c, "not_null") for c in columns], lambda model=model, columns=columns: null_counts(tables[model], columns)))
+
+    def possible(r: Rule) -> bool:
+        needed = [(r.model, r.column), *([(r.parent, r.field)] if r.parent else [])]
+        missing = [f"{table}.{column}" for table, column in needed if table not in tables or column not in tables[table].columns]
+        if missing:
+            log.error("data test %s of %s.%s could not run without %s", r.check, r.model, r.column, ", ".join(missing))
+        return not missing
+
+    by_model: dict[str, list[Rule]] = {}
     for r in rules:
-        if r.check != "not_null":
-            jobs.append(([(r.model, r.column, r.check)], lambda r=r: _rule_failures(tables, r)))
+        if possible(r):
+            by_model.setdefault(r.model, []).append(r)
 
-    def evaluate(job):
-        labels, build = job
+    def evaluate(model: str) -> dict[tuple[str, str, str], int]:
+        own = by_model[model]
         try:
-            rows = build().collect()
+            found = {row["column_name"]: row for row in column_faults(tables[model], own, tables).collect()}
         except Exception as exc:
-            log.error("data tests %s could not run: %s", labels, exc)
-            return [(*label, None) for label in labels]
-        if len(labels) == 1:
-            return [(*labels[0], int(rows[0]["failures"]))]
-        found = {row["column_name"]: int(row["failures"]) for row in rows}
-        return [(m, c, k, found[c]) for m, c, k in labels]
+            log.error("the data tests of %s could not run: %s", model, exc)
+            return {}
+        return {(model, r.column, r.check): int(found[r.column][r.check]) if r.column in found else 0 for r in own}
 
+    failures: dict[tuple[str, str, str], int] = {}
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        results = [row for rows in pool.map(evaluate, jobs) for row in rows]
+        for part in pool.map(evaluate, by_model):
+            failures |= part
+    results = [(r.model, r.column, r.check, failures.get((r.model, r.column, r.check))) for r in rules]
     return spark.createDataFrame(results, "model string, column_name string, check string, failures bigint")

@@ -10,10 +10,13 @@ folder with staging and final table stores):
 4. version the customers: a full refresh on the first run, otherwise the
    run's snapshot is applied to the stored dimension;
 5. load the facts: in full on the first run, otherwise the staged rows after
-   the watermark are upserted on the fact key;
-6. rebuild both daily summaries from the stored facts;
+   the watermark are upserted on the fact key, writing only the months touched;
+6. bring both daily summaries up to date from the stored facts, recomputing
+   only the days touched;
 7. run the declared data tests and store their results.
 
+A model whose input is the same as at its last build is left as it is.
+
 Each final table is published only after its contract, primary key and
 foreign keys hold; a failed step leaves every published table readable and
 the refresh stops there. Every step reads the previous step's stored
@@ -34,13 +37,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.functions import date_key
 from starmart.operators import dimensions, facts, scd2, staging, summaries
 from starmart.operators.contracts import require_same_schema
 from starmart.operators.dimensions import Calendar
-from starmart.plans.build import snapshot_dates
+from starmart.plans.build import latest_snapshot_date, snapshot_dates
 from starmart.plans.warehouse import FOREIGN_KEYS, Warehouse, quality_suite
 from starmart.sources import landing
 from starmart.sources.merge import merge_source, upsert_latest
+from starmart.sources.months import month_of, upsert_months
 from starmart.sources.scan import SourceFolder
 
 log = logging.getLogger(__name__)
@@ -139,10 +144,12 @@ class WarehouseRun:
         run_tests: bool = True,
         track_late_rows: bool = False,
         since: dt.date | None = None,
+        all_extracts: bool = False,
     ):
         """``since`` is the run date that the stored sources were last merged at, if any.
 
-        Only steps that read landed tables work without ``src``.
+        With ``all_extracts`` a first run also takes bookings delivered after
+        the run date. Only steps that read landed tables work without ``src``.
         """
         self.wh = wh
         self.src = src
@@ -153,6 +160,7 @@ class WarehouseRun:
         self.run_tests = run_tests
         self.track_late_rows = track_late_rows
         self.since = since
+        self.all_extracts = all_extracts
         self.stats = RunStats(run_date)
         # Rows of the customer dimension published by this run: an upper bound
         # on its current versions, used to size the customer lookup.
@@ -171,37 +179,42 @@ class WarehouseRun:
     def merge_sources(self) -> None:
         """Store the current booking sources as of the run date.
 
-        The first run merges every extract up to the run date; later runs merge
-        all rows delivered since the last one into the stored current source,
-        also those of extracts between two run dates.
+        They are stored by travel month. The first run merges every extract up
+        to the run date; later runs merge all rows delivered since the last one,
+        also those of extracts between two run dates, into the months that these
+        touch.
         """
         store = self.wh.staging
 
-        def merge(table: str, keys: list[str], current: str) -> int:
-            schema = schemas.SOURCES[table]
+        def merge(table: str, keys: list[str], current: str, date: str) -> None:
+            schema, day = schemas.SOURCES[table], date_key(date)
             if self.first or not store.exists(current):
-                merged = merge_source(self.src.table(table), keys, self.run_date)
+                merged = merge_source(self.src.table(table), keys, None if self.all_extracts else self.run_date)
+                store.write_parts(current, merged, month_of(day))
             else:
                 extract = self.src.table(table).filter(self.delivered())
-                merged = upsert_latest(store.read(current, schema), extract, keys, delta_rows=extract.count())
-            return store.write(current, merged)
+                rows = extract.count()
+                upsert_months(store, current, schema, extract, keys, day, lambda old, new: upsert_latest(old, new, keys, delta_rows=rows), rows)
 
         # The two sources are independent; their jobs run side by side.
         results = run_concurrently(
             {
-                "flight_source": lambda: merge("flight_bookings", schemas.FLIGHT_KEY, "flight_source"),
-                "hotel_source": lambda: merge("hotel_bookings", schemas.HOTEL_KEY, "hotel_source"),
+                "flight_source": lambda: merge("flight_bookings", schemas.FLIGHT_KEY, "flight_source", "departure_date"),
+                "hotel_source": lambda: merge("hotel_bookings", schemas.HOTEL_KEY, "hotel_source", "check_in_date"),
             }
         )
         for name, (outcome, _) in results.items():
             if isinstance(outcome, Exception):
                 raise StepFailed(f"merging {name} failed on {self.run_date}: {outcome}") from outcome
 
-    def staged(self, landed: bool = True) -> dict[str, DataFrame]:
+    def staged(self, landed: bool = True, missing_ok: bool = False) -> dict[str, DataFrame]:
         """The seven staging models as lazy views over the landed tables.
 
         Without ``landed`` the reference tables and the snapshot are read
-        straight from the source folder as the run's extracts.
+        straight from the source folder as the run's extracts. With
+        ``missing_ok`` models whose table is missing are left out, and
+        the customers are those of the snapshot that was landed last, whatever
+        its date.
         """
         store = self.wh.staging
 
@@ -210,24 +223,43 @@ class WarehouseRun:
                 return store.read(table, schema)
             return landing.extract(self.src, table, self.run_date)
 
-        flights = store.read("flight_source", schemas.FLIGHT_BOOKINGS)
-        stays = store.read("hotel_source", schemas.HOTEL_BOOKINGS)
-        customers = extract("customers", schemas.CUSTOMER_SNAPSHOTS)
-        views = {
-            "stg_aircrafts": staging.stg_aircrafts(extract("aircrafts", schemas.AIRCRAFTS)),
-            "stg_airlines": staging.stg_airlines(extract("airlines", schemas.AIRLINES)),
-            "stg_airports": staging.stg_airports(extract("airports", schemas.AIRPORTS)),
-            "stg_hotel": staging.stg_hotel(extract("hotel", schemas.HOTEL)),
-            "stg_customers": staging.stg_customers(customers, self.run_date),
-            "stg_flight_bookings": staging.stg_flight_bookings(flights, merged=True),
-            "stg_hotel_bookings": staging.stg_hotel_bookings(stays, merged=True),
+        def customers() -> DataFrame:
+            snapshot = extract("customers", schemas.CUSTOMER_SNAPSHOTS)
+            return staging.stg_customers(snapshot, (missing_ok and latest_snapshot_date(snapshot)) or self.run_date)
+
+        models = {
+            "stg_aircrafts": lambda: staging.stg_aircrafts(extract("aircrafts", schemas.AIRCRAFTS)),
+            "stg_airlines": lambda: staging.stg_airlines(extract("airlines", schemas.AIRLINES)),
+            "stg_airports": lambda: staging.stg_airports(extract("airports", schemas.AIRPORTS)),
+            "stg_hotel": lambda: staging.stg_hotel(extract("hotel", schemas.HOTEL)),
+            "stg_customers": customers,
+            "stg_flight_bookings": lambda: staging.stg_flight_bookings(store.read("flight_source", schemas.FLIGHT_BOOKINGS), merged=True),
+            "stg_hotel_bookings": lambda: staging.stg_hotel_bookings(store.read("hotel_source", schemas.HOTEL_BOOKINGS), merged=True),
         }
-        for name, df in views.items():
-            df.createOrReplaceTempView(name)
+        views = {}
+        for name, model in models.items():
+            try:
+                views[name] = model()
+            except FileNotFoundError as exc:
+                if not missing_ok:
+                    raise
+                log.error("%s has no landed table: %s", name, exc)
+                continue
+            views[name].createOrReplaceTempView(name)
         return views
 
     # -- models ------------------------------------------------------------------------
 
+    def unless_unchanged(self, name: str, digest: str | None, build: Callable[[], DataFrame]) -> int:
+        """Publish a dimension, unless its stored version was built from the same input; its number of rows.
+
+        A first run builds it in any case.
+        """
+        stored = {} if self.first or digest is None else self.wh.final.record(name)
+        if stored.get("digest") == digest and "rows" in stored:
+            return stored["rows"]
+        return self.wh.publish(name, build(), digest=digest)
+
     def calendar(self, views: dict[str, DataFrame]) -> Calendar:
         return dimensions.build_calendar(self.spark, views["stg_flight_bookings"], views["stg_hotel_bookings"])
 
@@ -245,39 +277,47 @@ class WarehouseRun:
             return self.customer_rows
         previous = self.wh.read("dim_customers")
         delta, delta_rows = self.wh.stage("dim_customers_delta", scd2.scd2_delta(snapshot, previous, self.as_of))
+        if delta_rows == 0:
+            self.customer_rows = previous.count()
+            return self.customer_rows
         dim = scd2.apply_delta(previous, delta, delta_rows)
         self.customer_rows = self.wh.publish("dim_customers", dim, delta=delta)
         return self.customer_rows
 
+    def full_fact(self, name: str, calendar: Calendar) -> DataFrame:
+        """A fact as a full load of the merged source gives it, with the customers' current versions."""
+        current, store = facts.current_versions(self.wh.read("dim_customers")), self.wh.staging
+        if name == "fct_flight_bookings":
+            stg = staging.stg_flight_bookings(store.read("flight_source", schemas.FLIGHT_BOOKINGS), merged=True)
+            return facts.fct_flight_bookings(stg, current, calendar, self.customer_rows)
+        stg = staging.stg_hotel_bookings(store.read("hotel_source", schemas.HOTEL_BOOKINGS), merged=True)
+        return facts.fct_hotel_bookings(stg, current, calendar, self.customer_rows)
+
     def fact(self, name: str, views: dict[str, DataFrame], calendar: Calendar) -> int:
         """Load one fact: in full on the first run, else the delta after the watermark."""
         flights = name == "fct_flight_bookings"
         stg = views["stg_flight_bookings" if flights else "stg_hotel_bookings"]
         build = facts.fct_flight_bookings if flights else facts.fct_hotel_bookings
-        date_col, key_col, fact_key = (
-            ("departure_date", "date_key", "booking_sk") if flights else ("check_in_date", "check_in_date_key", "trip_id")
-        )
+        date_col, key_col = ("departure_date", "date_key") if flights else ("check_in_date", "check_in_date_key")
         current = facts.current_versions(self.wh.read("dim_customers"))
         if self.first or not self.wh.exists(name):
-            return self.wh.publish(name, build(stg, current, calendar, self.customer_rows), self._parents(name))
-        stored = self.wh.read(name)
-        watermark = facts.watermark_value(stored, calendar, key_col)
+            return self.wh.publish(name, build(stg, current, calendar, self.customer_rows), self.parents(name))
+        watermark = facts.watermark_value(self.wh.latest_month(name), calendar, key_col)
         self.stats.watermarks[name] = watermark
         if self.track_late_rows:
             self.stats.late_rows[name] = self._late_rows(flights, date_col, watermark)
         delta = build(facts.after_watermark(stg, date_col, watermark), current, calendar, self.customer_rows)
         require_same_schema(self.wh.stored_schema(name), delta.schema, name)
         delta, delta_rows = self.wh.stage(f"{name}_delta", delta)
-        rows = facts.load_incremental(stored, delta, fact_key, delta_rows)
-        return self.wh.publish(name, rows, self._parents(name), delta=delta)
+        return self.wh.upsert(name, delta, delta_rows, self.parents(name))
 
     def _late_rows(self, flights: bool, date_col: str, watermark: dt.date) -> dict[str, int]:
-        """Delivered, loaded and skipped row counts of this run, in one pass."""
+        """Loaded row count of this run, and how many rows of its own extract were delivered and skipped, in one pass."""
         table = "flight_source" if flights else "hotel_source"
         schema = schemas.FLIGHT_BOOKINGS if flights else schemas.HOTEL_BOOKINGS
         staged = self.wh.staging.read(table, schema).filter(F.col("price").isNotNull())
         d = F.col(date_col)
-        delivered = self.delivered()
+        delivered = F.col("extract_date") == F.lit(self.run_date)
         w = F.lit(watermark)
         row = staged.agg(
             F.count_if(delivered).alias("delivered"),
@@ -365,7 +405,7 @@ class WarehouseRun:
         def build_dim_date() -> int:
             nonlocal calendar
             calendar = self.calendar(views)
-            return self.wh.publish("dim_date", calendar.table)
+            return self.unless_unchanged("dim_date", f"{calendar.first_day} {calendar.last_day}", lambda: calendar.table)
 
         type1 = {
             "dim_aircrafts": (dimensions.dim_aircrafts, "stg_aircrafts"),
@@ -374,7 +414,8 @@ class WarehouseRun:
             "dim_hotel": (dimensions.dim_hotel, "stg_hotel"),
         }
         dims = {
-            name: (lambda name=name, build=build, stg=stg: self.wh.publish(name, build(views[stg])))
+            name: (lambda name=name, build=build, stg=stg: self.unless_unchanged(
+                name, self.wh.staging.record(stg.removeprefix("stg_")).get("digest"), lambda: build(views[stg])))
             for name, (build, stg) in type1.items()
         }
         dims["dim_date"] = build_dim_date
@@ -403,13 +444,27 @@ class WarehouseRun:
         return self.stats
 
     def summary(self, name: str, calendar: Calendar) -> int:
+        """Bring a daily summary up to date: only the days that its fact's upserts touched are computed again.
+
+        The summary notes the version of the fact that it shows. So days that
+        an earlier run touched before it was cut short are not forgotten; and
+        after a full load of the fact all days are computed.
+        """
         fact_name, build = {
             "fct_daily_flights_summary": ("fct_flight_bookings", summaries.fct_daily_flights_summary),
             "fct_daily_hotels_summary": ("fct_hotel_bookings", summaries.fct_daily_hotels_summary),
         }[name]
-        return self.wh.publish(name, build(self.wh.read(fact_name), calendar), self._parents(name), "full_date")
-
-    def _parents(self, name: str) -> list[tuple[str, str, str]]:
+        shown, stored = self.wh.version(fact_name), {} if self.first else self.wh.final.record(name)
+        days = self.wh.days_touched(fact_name, stored.get("shows"))
+        if days is None:
+            rows = build(self.wh.read(fact_name), calendar)
+        elif not days:
+            return stored["rows"]
+        else:
+            rows = self.wh.read(name).where(~F.col("date_key").isin(days)).union(build(self.wh.days(fact_name, days), calendar))
+        return self.wh.publish(name, rows, self.parents(name), "full_date", shows=shown)
+
+    def parents(self, name: str) -> list[tuple[str, str, str]]:
         """Foreign keys of a table whose parent table exists in the warehouse."""
         return [fk for fk in FOREIGN_KEYS.get(name, []) if self.wh.exists(fk[1])]
 
@@ -428,7 +483,7 @@ def warehouse_build(
     src = SourceFolder(spark, source_dir)
     if run_date is None:
         run_date = snapshot_dates(src.table("customer_snapshots"))[-1]
-    run = WarehouseRun(Warehouse(spark, root), src, run_date, first=True, run_tests=run_tests)
+    run = WarehouseRun(Warehouse(spark, root), src, run_date, first=True, run_tests=run_tests, all_extracts=True)
     stats = run.run(keep_going=True, land_again=True)
     if all(stats.statuses.get(m, ("skipped",))[0] == "built" for m in MODELS):
         record_finished(run.wh, run_date)
@@ -443,7 +498,47 @@ def last_finished(wh: Warehouse) -> dt.date | None:
 
 
 def record_finished(wh: Warehouse, run_date: dt.date) -> None:
-    wh.staging.write("last_run", wh.spark.createDataFrame([(run_date,)], schemas.LAST_RUN))
+    """Note that a run has finished, and which version of every table it left."""
+    sources = [*landing.SOURCE_TABLES, "flight_source", "hotel_source"]
+    tables = {
+        kind: {name: max(store.versions(name)) for name in names if store.exists(name)}
+        for kind, store, names in (("staging", wh.staging, sources), ("final", wh.final, schemas.FINAL_TABLES))
+    }
+    version = wh.staging.write("last_run", wh.spark.createDataFrame([(run_date,)], schemas.LAST_RUN), publish=False)
+    wh.staging.publish("last_run", version, run_date=str(run_date), tables=tables)
+
+
+def warehouse_rollback(spark: SparkSession, root: str, run_date: dt.date) -> None:
+    """Take a warehouse back to what the refresh of an earlier run date left.
+
+    Final tables, merged sources and landed tables get a new version that lists
+    the files of the old one, so no data is copied and nothing is deleted. The
+    load markers of later dates are withdrawn, so the next refresh runs those
+    dates again. Readers see whole tables all the time. A rollback that was cut
+    short is finished by another call or by the next refresh.
+    """
+    wh = Warehouse(spark, root)
+    finished = [v for v in wh.staging.versions("last_run") if wh.staging.record("last_run", v + 1).get("run_date") == str(run_date)]
+    if not finished:
+        raise StepFailed(f"no run for {run_date} has finished on the warehouse {root}")
+    if last_finished(wh) != run_date:
+        wh.staging.write("rollback", spark.createDataFrame([(run_date,)], schemas.LAST_RUN))
+    left = wh.staging.record("last_run", finished[-1] + 1)["tables"]
+    for kind, store in (("staging", wh.staging), ("final", wh.final)):
+        for name, version in left[kind].items():
+            if store.record(name)["folders"] != store.record(name, version + 1)["folders"]:
+                store.restore(name, version)
+    landing.withdraw_loads(wh.staging, run_date)
+    if last_finished(wh) != run_date:
+        wh.staging.restore("last_run", finished[-1])
+        wh.staging.write("rollback", spark.createDataFrame([], schemas.LAST_RUN))
+
+
+def finish_rollback(wh: Warehouse) -> None:
+    """Finish a rollback that was cut short, if there is one."""
+    pending = wh.staging.read_or_empty("rollback", schemas.LAST_RUN).first()
+    if pending is not None:
+        warehouse_rollback(wh.spark, wh.root, pending["run_date"])
 
 
 def warehouse_refresh(
@@ -461,6 +556,7 @@ def warehouse_refresh(
     after a stop repeats only the run that was cut short.
     """
     src, wh, out = SourceFolder(spark, source_dir), Warehouse(spark, root), []
+    finish_rollback(wh)
     last = last_finished(wh)
     for date in snapshot_dates(src.table("customer_snapshots")) if run_date is None else [run_date]:
         if last is None or date > last:
@@ -473,7 +569,8 @@ def warehouse_refresh(
 def warehouse_test(spark: SparkSession, root: str) -> DataFrame:
     """Run the declared data tests over a warehouse as it is stored, and store their results.
 
-    Nothing is landed or rebuilt; the staging models show the landed tables.
+    Nothing is landed or rebuilt; the staging models show the landed tables,
+    and the tests of one whose table is missing can't run.
     Returns one row per test with its ``failures`` and ``status``: pass, fail,
     or error (with NULL failures) for a test that could not run.
     """
@@ -484,7 +581,7 @@ def warehouse_test(spark: SparkSession, root: str) -> DataFrame:
     run = WarehouseRun(wh, None, last, first=False)
     failures = F.col("failures")
     status = F.when(failures.isNull(), "error").when(failures == 0, "pass").otherwise("fail")
-    return run.tests(run.staged()).withColumn("status", status)
+    return run.tests(run.staged(missing_ok=True)).withColumn("status", status)
 
 
 def final_row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:

@@ -5,6 +5,10 @@ sources) and ``final`` (the ten contract tables and the test results). A
 final table is written as a new version, checked (contract, primary key and,
 for facts, foreign keys) by re-reading what was written, and only then
 published; a refused table leaves the previous version readable.
+
+The facts are stored by month, and an upsert writes only the months it
+touches. Each published version notes its number of rows, the versions of the
+parent tables it was checked against, and, for an upsert, the days it touched.
 """
 
 from __future__ import annotations
@@ -22,9 +26,15 @@ from starmart.operators.contracts import (
     require_foreign_keys,
     require_primary_key,
 )
-from starmart.operators.quality import Rule, run_rules
+from starmart.operators.quality import Rule, orphan_keys, run_rules
+from starmart.operators.upsert import upsert_delete_insert
+from starmart.sources.months import month_of, upsert_months
 from starmart.sources.store import TableStore
 
+# Date key by whose month a fact is stored.
+MONTH_OF = {"fct_flight_bookings": "date_key", "fct_hotel_bookings": "check_in_date_key"}
+
+
 class Warehouse:
     """Staging and final table stores under one root folder."""
 
@@ -42,10 +52,24 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.final.exists(name)
 
+    def days(self, name: str, days: set[int]) -> DataFrame:
+        """A fact's rows of the given days, read from their months alone."""
+        rows = self.final.read(name, schemas.CONTRACTS[name][0], parts={day // 100 for day in days})
+        return rows.where(F.col(MONTH_OF[name]).isin(days))
+
+    def latest_month(self, name: str) -> DataFrame:
+        """A fact's rows of its latest month that has any, which hold its latest day."""
+        months = [int(month) for month in self.final.record(name)["folders"] if month]
+        return self.final.read(name, schemas.CONTRACTS[name][0], parts={max(months, default=0)})
+
     def stored_schema(self, name: str) -> T.StructType:
         """Columns and types of a published table as its files hold them, whatever its contract says."""
         return self.final.read(name).schema
 
+    def version(self, name: str) -> int:
+        """Number of a final table's current version; 0 if there is none."""
+        return max(self.final.versions(name), default=0)
+
     def publish(
         self,
         name: str,
@@ -53,51 +77,119 @@ class Warehouse:
         foreign_keys: list[tuple[str, str | DataFrame, str]] | None = None,
         order_by: str | None = None,
         delta: DataFrame | None = None,
+        **notes: object,
     ) -> int:
         """Store ``df`` as the new version of a final table, if it meets its contract.
 
         Columns are aligned to the contract by name and cast; the written
         version is then checked for a filled, unique primary key and, with
         ``foreign_keys`` (column, parent table name or DataFrame, parent
-        column), for orphans.
+        column), for orphans. ``notes`` are kept in the version's record.
         Returns the number of rows published; raises ``ContractViolation``
         and publishes nothing otherwise.
 
-        For an upsert, pass the inserted rows as ``delta``: the primary key is
-        then checked on the delta alone. The stored version already had unique,
-        filled keys, and the upsert removed every stored row whose key the
-        delta holds. Foreign keys are checked on the delta where the parent
-        never loses a key (``KEEPS_KEYS``). Other parents are replaced as a
-        whole in each run, so all rows are checked against them.
+        For an upsert of the whole table, pass the inserted rows as ``delta``:
+        the primary key is then checked on the delta alone. The stored version
+        already had unique, filled keys, and the upsert removed every stored
+        row whose key the delta holds.
         """
-        contract, key = schemas.CONTRACTS[name]
+        contract, _ = schemas.CONTRACTS[name]
         aligned = enforce_contract(df, contract)
         if order_by is not None:
             aligned = aligned.orderBy(order_by)
         obs = Observation(f"publish_{name}")
         aligned = aligned.observe(obs, F.count(F.lit(1)).alias("rows"))
-        version = self.final.write(name, aligned, publish=False)
-        written = self.final.read_candidate(name, version, contract)
-        checked = written if delta is None else enforce_contract(delta, contract)
-        checks = [lambda: require_primary_key(checked, key, name)]
-        if foreign_keys:
-            parents = [
-                (col, self.read(table) if isinstance(table, str) else table, field)
-                for col, table, field in foreign_keys
-            ]
-            kept = [table in KEEPS_KEYS if isinstance(table, str) else False for _, table, _ in foreign_keys]
-            for rows, keys in (
-                (checked, [p for p, k in zip(parents, kept) if k]),
-                (written, [p for p, k in zip(parents, kept) if not k]),
-            ):
-                if keys:
-                    checks.append(lambda rows=rows, keys=keys: require_foreign_keys(rows, keys, name))
+        if name in MONTH_OF:
+            version = self.final.write_parts(name, aligned, month_of(F.col(MONTH_OF[name])), publish=False)
+        else:
+            version = self.final.write(name, aligned, publish=False)
+        self._check(name, version, delta, foreign_keys or [])
+        rows = int(obs.get["rows"])
+        self.final.publish(name, version, rows=rows, parents=self._parent_versions(foreign_keys), **notes)
+        return rows
+
+    def upsert(
+        self,
+        name: str,
+        delta: DataFrame,
+        delta_rows: int,
+        foreign_keys: list[tuple[str, str, str]] | None = None,
+        gone: DataFrame | None = None,
+        gone_rows: int = 0,
+    ) -> int:
+        """Replace stored rows of a fact by the delta's rows of the same key, writing only the months touched.
+
+        Rows whose keys are in ``gone`` are removed. The checks of ``publish``
+        hold here too, and a refused delta leaves the stored version readable.
+        Where nothing changes nothing is written. Returns the number of rows
+        that the fact has afterwards.
+        """
+        contract, key = schemas.CONTRACTS[name]
+        delta, record, before = enforce_contract(delta, contract), self.final.record(name), self.version(name)
+
+        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+            kept = stored if gone is None else upsert_delete_insert(stored, gone, key, gone_rows, insert=False)
+            return upsert_delete_insert(kept, new, key, delta_rows)
+
+        version, days = upsert_months(
+            self.final, name, contract, delta, key, F.col(MONTH_OF[name]), merge, delta_rows + gone_rows, publish=False, gone=gone
+        )
+        self._check(name, version, delta, foreign_keys or [])
+        rows = record["rows"] - sum(days.values()) + delta_rows
+        if version is not None:
+            self.final.publish(name, version, rows=rows, parents=self._parent_versions(foreign_keys), days=sorted(days), follows=before)
+        return rows
+
+    def days_touched(self, name: str, since: int | None) -> set[int] | None:
+        """Days of a fact that upserts touched after version ``since``; None if it was also written as a whole."""
+        days: set[int] = set()
+        version = self.version(name)
+        while since is not None and version > since:
+            record = self.final.record(name, version + 1)
+            if "days" not in record:
+                return None
+            days |= set(record["days"])
+            version = record["follows"]
+        return days if version == since else None
+
+    def _parent_versions(self, foreign_keys: list[tuple[str, str | DataFrame, str]] | None) -> dict[str, int]:
+        return {table: self.version(table) for _, table, _ in foreign_keys or [] if isinstance(table, str)}
+
+    def _check(self, name: str, version: int | None, delta: DataFrame | None, foreign_keys: list[tuple[str, str | DataFrame, str]]) -> None:
+        """Refuse a written version with a bad key, or with rows whose parent is missing.
+
+        ``version`` is None for an upsert that changes nothing.
+
+        With a ``delta`` all other rows were checked when they were stored. They
+        are checked again only against parents that have lost keys since.
+        """
+        contract, key = schemas.CONTRACTS[name]
+        written = self.read(name) if version is None else self.final.read_candidate(name, version, contract)
+        new = written if delta is None else enforce_contract(delta, contract)
+        seen = {} if delta is None else self.final.record(name).get("parents", {})
+        again, once = [], []
+        for column, table, field in foreign_keys:
+            parent = self.read(table) if isinstance(table, str) else table
+            kept = isinstance(table, str) and delta is not None and self._keeps_keys(table, field, seen.get(table))
+            (once if kept else again).append((column, parent, field))
+        checks = [lambda: require_foreign_keys(written, again, name)] if again else []
+        if version is not None:
+            checks.append(lambda: require_primary_key(new, key, name))
+        if version is not None and once:
+            checks.append(lambda: require_foreign_keys(new, once, name))
         # The key checks only read; they run side by side and any failure refuses the version.
-        with ThreadPoolExecutor(max_workers=len(checks)) as pool:
+        with ThreadPoolExecutor(max_workers=3) as pool:
             for future in [pool.submit(check) for check in checks]:
                 future.result()
-        self.final.publish(name, version)
-        return int(obs.get["rows"])
+
+    def _keeps_keys(self, table: str, field: str, since: int | None) -> bool:
+        """Whether a table still has every key that it had at version ``since``."""
+        if table in KEEPS_KEYS or since == self.version(table):
+            return True
+        if since is None:
+            return False
+        contract, _ = schemas.CONTRACTS[table]
+        return orphan_keys(self.final.read(table, contract, before=since + 1), field, self.read(table), field).isEmpty()
 
     def stage(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
         """Write an intermediate result (such as a run's delta) to the staging store.

@@ -59,12 +59,17 @@ def extract(src: SourceFolder, table: str, run_date: dt.date) -> DataFrame:
 def staging_replace_load(store: TableStore, table: str, rows: DataFrame) -> int:
     """Replace the landed ``table`` with ``rows`` (even zero rows); returns the row count.
 
-    The count is an ``Observation`` on the write, not a second scan.
+    The count is an ``Observation`` on the write, not a second scan. So is a
+    digest of a reference table's rows, in any order, which tells later steps
+    whether the table has changed since an earlier load.
     """
     obs = Observation(f"land_{table}")
-    observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-    store.write(table, observed)
-    return int(obs.get["rows"])
+    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")) if table in REFERENCE_TABLES else F.lit(None)
+    observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"), digest.cast("string").alias("digest"))
+    version = store.write(table, observed, publish=False)
+    found = obs.get
+    store.publish(table, version, digest=f"{found['rows']}:{found['digest']}")
+    return int(found["rows"])
 
 
 def audit_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -72,12 +77,23 @@ def audit_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def read_audit(store: TableStore) -> DataFrame:
-    return store.read_or_empty(AUDIT_TABLE, schemas.LOAD_AUDIT)
+    """The latest successful load of every (table, run date), unless it was withdrawn since."""
+    latest = F.max_by(F.struct("status", "row_count", "loaded_at"), "loaded_at").alias("latest")
+    rows = store.read_appended(AUDIT_TABLE, schemas.LOAD_AUDIT).groupBy("table_name", "run_date").agg(latest)
+    return rows.where("latest.status = 'SUCCESS'").select("table_name", "run_date", "latest.*")
 
 
 def append_audit(store: TableStore, new_rows: DataFrame) -> None:
-    """Append audit rows (the audit table is small: one row per table and run)."""
-    store.write(AUDIT_TABLE, read_audit(store).unionByName(new_rows))
+    """Add audit rows; nothing stored before is read or written again."""
+    store.append(AUDIT_TABLE, new_rows)
+
+
+def withdraw_loads(store: TableStore, after: dt.date) -> None:
+    """Take back the markers of all loads for run dates after ``after``, so that these load again."""
+    later = read_audit(store).where(F.col("run_date") > F.lit(after)).collect()  # one row for each table and run date
+    if later:
+        now = dt.datetime.now()
+        append_audit(store, audit_rows(store.spark, [(r.table_name, r.run_date, "WITHDRAWN", r.row_count, now) for r in later]))
 
 
 def requested_loads(spark: SparkSession, run_dates: list[dt.date], tables: list[str] = SOURCE_TABLES) -> DataFrame:

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schemas
-from starmart.functions import money, ratio_6, total_2
+from starmart.functions import date_key, money, ratio_6, total_2
 from starmart.sources.merge import latest_per_key, upsert_latest
+from starmart.sources.months import month_of, upsert_months
 from starmart.sources.store import TableStore
 
 CURRENT_FLIGHTS = "flight_source"
@@ -72,22 +73,25 @@ def delivered_rows(
     return reader.parquet(path)
 
 
-def _previous(store: TableStore, name: str, schema: T.StructType, version: int) -> DataFrame:
-    if store.current_path(name, before=version) is None:
-        return store.spark.createDataFrame([], schema)
-    return store.read(name, schema, before=version)
-
-
-def merge_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+def merge_batch(store: TableStore, batch: DataFrame, batch_id: int) -> set[int] | None:
     """Upsert one batch of delivered flight rows into the current source table.
 
-    The batch is counted first, so a small batch has its keys broadcast to the
-    stored table instead of shuffling the whole table.
+    The table is stored by departure month, and only the months that the batch
+    touches are written. The batch is counted first, so a small batch has its
+    keys broadcast to the stored table instead of shuffling the whole table.
+    Returns the departure days touched (``yyyymmdd``), or None for a first
+    batch.
     """
-    version = batch_id + 1
-    previous = _previous(store, CURRENT_FLIGHTS, schemas.FLIGHT_BOOKINGS, version)
-    merged = upsert_latest(previous, batch, schemas.FLIGHT_KEY, delta_rows=batch.count())
-    store.write(CURRENT_FLIGHTS, merged, version=version)
+    version, day, keys = batch_id + 1, date_key("departure_date"), schemas.FLIGHT_KEY
+    if not store.exists(CURRENT_FLIGHTS, before=version):
+        store.write_parts(CURRENT_FLIGHTS, latest_per_key(batch, keys), month_of(day), version=version)
+        return None
+    rows = batch.count()
+    _, days = upsert_months(
+        store, CURRENT_FLIGHTS, schemas.FLIGHT_BOOKINGS, batch, keys, day,
+        lambda old, new: upsert_latest(old, new, keys, delta_rows=rows), rows, version=version,
+    )
+    return set(days)
 
 
 def daily_totals(current: DataFrame) -> DataFrame:
@@ -107,28 +111,19 @@ def departures_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None
     """Merge one batch, then recompute the totals of every day it touched.
 
     A touched day is the departure day of a batch key before or after the
-    batch; days left without bookings lose their row. Only those days'
-    current rows are read again, so a batch costs in proportion to the days it
-    moves bookings between.
+    batch; days left without bookings lose their row. Only those days' months
+    are read again, so a batch costs in proportion to the days it moves
+    bookings between.
     """
-    version = batch_id + 1
-    previous = _previous(store, CURRENT_FLIGHTS, schemas.FLIGHT_BOOKINGS, version)
-    merged = upsert_latest(previous, batch, schemas.FLIGHT_KEY, delta_rows=batch.count())
-    store.write(CURRENT_FLIGHTS, merged, version=version)
-    current = store.read(CURRENT_FLIGHTS, schemas.FLIGHT_BOOKINGS, before=version + 1)
-    keys = latest_per_key(batch, schemas.FLIGHT_KEY).select(*schemas.FLIGHT_KEY)
-    touched = (
-        previous.join(keys, schemas.FLIGHT_KEY, "left_semi")
-        .select("departure_date")
-        .unionByName(current.join(keys, schemas.FLIGHT_KEY, "left_semi").select("departure_date"))
-        .filter(F.col("departure_date").isNotNull())
-        .distinct()
-    )
-    fresh = daily_totals(current.join(touched, "departure_date", "left_semi"))
-    kept = _previous(store, DAILY_DEPARTURES, DAILY_DEPARTURES_SCHEMA, version).join(
-        touched, "departure_date", "left_anti"
-    )
-    store.write(DAILY_DEPARTURES, kept.unionByName(fresh), version=version)
+    version, day = batch_id + 1, date_key("departure_date")
+    days = merge_batch(store, batch, batch_id)
+    read = lambda **limits: store.read(CURRENT_FLIGHTS, schemas.FLIGHT_BOOKINGS, before=version + 1, **limits)
+    if days is None:
+        totals = daily_totals(read())
+    else:
+        fresh = daily_totals(read(parts={d // 100 for d in days}).where(day.isin(days)))
+        totals = store.read(DAILY_DEPARTURES, DAILY_DEPARTURES_SCHEMA, before=version).where(~day.isin(days)).unionByName(fresh)
+    store.write(DAILY_DEPARTURES, totals, version=version)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):

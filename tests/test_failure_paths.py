@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,7 +95,10 @@ def test_changes_count_rows_by_key(spark, scratch):
 
 def test_refused_models_stop_their_dependants_only(spark, small, scratch):
     source, root = os.path.join(scratch, "source"), os.path.join(scratch, "warehouse")
-    shutil.copytree(small, source, ignore=shutil.ignore_patterns("hotel.parquet"))
+    os.mkdir(source)
+    for name in os.listdir(small):
+        if name != "hotel.parquet":
+            os.symlink(os.path.join(small, name), os.path.join(source, name))
     # A made-up hotel table that holds a key twice.
     spark.createDataFrame([(1, None, None, None, None, 5.0)] * 2, schemas.HOTEL).write.parquet(f"{source}/hotel.parquet")
     status = {r.table_name: r.status for r in jobs.warehouse_build(spark, source, root, run_tests=False).collect()}
