@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.operators import facts, scd2, staging
+from starmart.plans import repair
 from starmart.plans.build import FullBuild, snapshot_dates
-from starmart.plans.jobs import RunStats, WarehouseRun
+from starmart.plans.jobs import RunStats, WarehouseRun, record_finished
 from starmart.plans.warehouse import Warehouse
 from starmart.session import fresh_folder
 from starmart.sources.scan import SourceFolder
@@ -65,11 +66,11 @@ def customer_history_integrity(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def replay_facts(
-    spark: SparkSession, source_dir: str, root: str, fact: str, track_late_rows: bool = False
+    spark: SparkSession, source_dir: str, root: str, *models: str, track_late_rows: bool = False
 ) -> tuple[Warehouse, list[RunStats]]:
-    """Replay the runs that load one fact: calendar, customer versions and the fact.
+    """Replay the runs that load the named facts (or other models): calendar, customer versions and the models.
 
-    Run 1 loads the fact in full; later runs upsert the staged rows after the
+    Run 1 loads a fact in full; later runs upsert the staged rows after the
     watermark. Returns the warehouse and each run's statistics.
     """
     src = SourceFolder(spark, source_dir)
@@ -79,7 +80,7 @@ def replay_facts(
     for d in snapshot_dates(src.table("customer_snapshots")):
         run = WarehouseRun(wh, src, d, first=last is None, run_tests=False, track_late_rows=track_late_rows, since=last)
         last = d
-        stats.append(run.run(models={"dim_customers", fact}, land=False))
+        stats.append(run.run(models={"dim_customers", *models}, land=False))
     return wh, stats
 
 
@@ -128,6 +129,14 @@ def late_hotel_rows_skipped(spark: SparkSession, source_dir: str) -> DataFrame:
     return _late_rows(spark, source_dir, "fct_hotel_bookings")
 
 
+def fact_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load both facts run by run, then mend what the daily cut-off left missing or outdated; the keys repaired."""
+    models = ["dim_date", *repair.SUMMARY_OF, *repair.SUMMARY_OF.values()]
+    wh, runs = replay_facts(spark, source_dir, fresh_folder(spark, "repair"), *models)
+    record_finished(wh, runs[-1].run_date)
+    return repair.warehouse_repair(spark, wh.root)
+
+
 def _extract_dates(spark: SparkSession, source_dir: str, table: str) -> list[dt.date]:
     df = SourceFolder(spark, source_dir).table(table)
     return [r[0] for r in df.select("extract_date").distinct().orderBy("extract_date").limit(2).collect()]

@@ -18,6 +18,7 @@ from starmart.plans.build import FullBuild, snapshot_dates
 from starmart.plans.jobs import WarehouseRun, final_row_counts, last_finished
 from starmart.plans.jobs import warehouse_build as build_job
 from starmart.plans.jobs import warehouse_refresh as refresh_job
+from starmart.plans.jobs import warehouse_rollback as rollback_job
 from starmart.plans.jobs import warehouse_test as test_job
 from starmart.plans.changes import CHANGES, table_changes, versions
 from starmart.plans.warehouse import Warehouse
@@ -32,6 +33,7 @@ EXTRACT_LOAD_RUN_DATE = dt.date(2024, 2, 26)
 LOAD_AUDIT_RUN_DATE = dt.date(2024, 3, 25)
 STAGING_REPLACE_RUN_DATE = dt.date(2024, 2, 12)
 SOURCE_MERGE_RUN_DATE = dt.date(2024, 2, 26)
+ROLLBACK_RUN_DATE = dt.date(2024, 2, 26)
 
 
 def extract_load_run(spark: SparkSession, source_dir: str, run_date: dt.date = EXTRACT_LOAD_RUN_DATE) -> DataFrame:
@@ -168,6 +170,15 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(table_changes(wh, before), CHANGES)
 
 
+def warehouse_rollback(spark: SparkSession, source_dir: str, run_date: dt.date = ROLLBACK_RUN_DATE) -> DataFrame:
+    """Take a refreshed warehouse back to an earlier run date; the rows changed in every final table."""
+    wh = Warehouse(spark, fresh_folder(spark, "rollback"))
+    refresh_job(spark, source_dir, wh.root, run_tests=False)
+    before = versions(wh)
+    rollback_job(spark, wh.root, run_date)
+    return spark.createDataFrame(table_changes(wh, before), CHANGES)
+
+
 def warehouse_test(spark: SparkSession, source_dir: str) -> DataFrame:
     """The declared data tests over a refreshed warehouse as it is stored."""
     wh_root = fresh_folder(spark, "test")

@@ -113,3 +113,39 @@ def test_stored_warehouse_is_tested_without_a_rebuild(spark, small, scratch):
     before = versions(wh)
     out = jobs.warehouse_test(spark, scratch).collect()
     assert len(out) == 57 and {r.status for r in out} <= {"pass", "fail"} and versions(wh) == before
+
+
+def flight(trip, delivered, departs, price=10):
+    """A made-up delivered flight row."""
+    return (trip, None, "F1", None, None, None, None, None, departs, None, None, "1A", price, delivered)
+
+
+def test_tests_of_a_missing_table_are_errors(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.publish("dim_hotel", hotels(spark, [1, 2]))
+    jobs.record_finished(wh, dt.date(2024, 1, 1))
+    out = {(r.model, r.column_name, r.check): r.status for r in jobs.warehouse_test(spark, scratch).collect()}
+    assert len(out) == 57 and out.pop(("dim_hotel", "hotel_id", "unique")) == out.pop(("dim_hotel", "hotel_id", "not_null")) == "pass"
+    assert set(out.values()) == {"error"}
+
+
+def test_late_rows_count_the_runs_own_extract(spark, scratch):
+    day = dt.date(2024, 1, 15)
+    wh, run_days = Warehouse(spark, scratch), [day - dt.timedelta(3), day]
+    rows = [flight(i, run_days[i % 2], dt.date(2024, 1, 10 + i)) for i in range(6)] + [flight(9, day, None), flight(10, day, day, None)]
+    wh.staging.write("flight_source", spark.createDataFrame(rows, schemas.FLIGHT_BOOKINGS))
+    run = jobs.WarehouseRun(wh, None, day, first=False, since=dt.date(2024, 1, 1))
+    late = run._late_rows(True, "departure_date", dt.date(2024, 1, 13))
+    assert late == {"delivered": 4, "loaded": 2, "skipped": 3, "skipped_on_watermark_day": 1}
+
+
+def test_full_build_takes_extracts_after_the_last_snapshot(spark, small, scratch):
+    source = os.path.join(scratch, "source")
+    os.mkdir(source)
+    for name in os.listdir(small):
+        if name != "flight_bookings.parquet":
+            os.symlink(os.path.join(small, name), os.path.join(source, name))
+    rows = [flight(trip, dt.date(2024, extracted, 1), dt.date(2024, 6, 1)) for trip, extracted in ((1, 1), (2, 5), (1, 6))]
+    spark.createDataFrame(rows, schemas.FLIGHT_BOOKINGS).write.parquet(f"{source}/flight_bookings.parquet")
+    built = {r.table_name: r.row_count for r in jobs.warehouse_build(spark, source, os.path.join(scratch, "warehouse"), run_tests=False).collect()}
+    assert built["stg_flight_bookings"] == built["fct_flight_bookings"] == 2
