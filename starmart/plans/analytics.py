@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions import duration_minutes
-from starmart.operators import reports, staging, summaries
+from starmart.operators import reports, sales, staging, summaries
 from starmart.operators.dimensions import Calendar
 from starmart.plans.build import FullBuild
 from starmart.plans.warehouse import Warehouse
@@ -114,6 +114,37 @@ def booking_pace(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.booking_pace(flights, stays, [row["extract_date"] for row in dates.collect()])
 
 
+def _staged(src: SourceFolder) -> tuple[DataFrame, DataFrame]:
+    return staging.stg_flight_bookings(src.table("flight_bookings")), staging.stg_hotel_bookings(src.table("hotel_bookings"))
+
+
+def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets and stays sold per day of sale."""
+    src = SourceFolder(spark, source_dir)
+    return sales.daily_sales(*_staged(src), src.table("flight_sales"), src.table("hotel_sales"))
+
+
+def booking_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far ahead of departure the tickets of each class are sold, and at what price."""
+    src = SourceFolder(spark, source_dir)
+    return sales.booking_curve(_staged(src)[0], src.table("flight_sales"))
+
+
+def like_for_like_ticket_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly change of ticket prices on the same routes and classes."""
+    return sales.like_for_like_ticket_prices(_staged(SourceFolder(spark, source_dir))[0])
+
+
+def missed_connections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights that a reschedule moved behind the flight that follows them."""
+    return reports.missed_connections(SourceFolder(spark, source_dir).table("flight_bookings"))
+
+
+def customer_travel_habits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, their rhythm, and the usual airline and class of every customer."""
+    return reports.customer_travel_habits(*_staged(SourceFolder(spark, source_dir)))
+
+
 def from_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
     """The reports computed from the published tables of a built warehouse.
 

@@ -68,6 +68,8 @@ HOTEL_BOOKINGS = _schema(
     "trip_id bigint, customer_id bigint, hotel_id bigint, check_in_date date, "
     "check_out_date date, price bigint, breakfast_included boolean, extract_date date"
 )
+FLIGHT_SALES = _schema("trip_id bigint, sale_date date")
+HOTEL_SALES = FLIGHT_SALES
 LOAD_MARKERS = _schema(
     "table_name string, run_date date, status string, row_count bigint, loaded_at timestamp_ntz"
 )
@@ -81,6 +83,8 @@ SOURCES: dict[str, T.StructType] = {
     "customer_snapshots": CUSTOMER_SNAPSHOTS,
     "flight_bookings": FLIGHT_BOOKINGS,
     "hotel_bookings": HOTEL_BOOKINGS,
+    "flight_sales": FLIGHT_SALES,
+    "hotel_sales": HOTEL_SALES,
     "load_markers": LOAD_MARKERS,
 }
 

@@ -17,6 +17,8 @@ SOURCE_TABLES = [
     "customer_snapshots",
     "flight_bookings",
     "hotel_bookings",
+    "flight_sales",
+    "hotel_sales",
     "load_markers",
 ]
 
@@ -33,7 +35,8 @@ def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 9)
+        # A large sum of doubles depends on the order of its terms beyond ten digits.
+        return round(v, 9) if abs(v) < 1e4 else float(f"{v:.10g}")
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else v
     if isinstance(v, dt.datetime):
