@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_root
-from .text import _STEP, mix, runs, slices, word_hashes
+from .text import _STEP, mix, packed, runs, slices, unpacked, word_hashes
 
 #: Words of an anchor.
 ANCHOR = 5
@@ -91,17 +91,17 @@ def _boundary_windows(marked: DataFrame, window: int) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for a, b, data, offsets in slices(batch.column(1)):
+            for a, b, data, offsets in slices(unpacked(batch.column(1), batch.column(2))):
                 hashes, first = word_hashes(data, offsets)
                 found = blocks(hashes, first, window)
-                chosen = np.append(np.isin(_own(found.content, found.row), _marks(batch.column(2).slice(a, b - a))), False)[found.place]
+                chosen = np.append(np.isin(_own(found.content, found.row), _marks(batch.column(3).slice(a, b - a))), False)[found.place]
                 low, high = runs(hashes, window)[chosen], runs(hashes, window, 1)[chosen]
                 row = found.row[found.place[chosen]]
                 _, once = np.unique(_own(low, row), return_index=True)
                 columns = ids[a + row[once]], low[once].view(np.int64), high[once].view(np.int64)
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc_id", "low", "high"])
 
-    return marked.select("doc_id", "text", "marks").mapInArrow(work, "doc_id long, low long, high long")
+    return marked.select("doc_id", "size", "packed", "marks").mapInArrow(work, "doc_id long, low long, high long")
 
 
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -126,7 +126,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         .select("doc_id", "block", (F.col("first") < F.col("doc_id")).alias("repeated")).checkpoint()
     )
     boundary = found.where("not repeated").groupBy("doc_id").agg(F.collect_list("block").alias("marks"))
-    windows = _boundary_windows(named.join(boundary, "doc_id"), window).checkpoint()
+    windows = _boundary_windows(packed(named).join(boundary, "doc_id"), window).checkpoint()
     first = windows.groupBy("low", "high").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     repeated = windows.join(first, ["low", "high"]).where("first < doc_id").select("doc_id", F.col("low").alias("mark"))
     marks = found.where("repeated").select("doc_id", F.col("block").alias("mark")).union(repeated).groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
@@ -134,9 +134,9 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, kept = [], [], []
-            for a, b, data, offsets in slices(batch.column(1)):
+            for a, b, data, offsets in slices(unpacked(batch.column(1), batch.column(2))):
                 hashes, first = word_hashes(data, offsets)
-                found, marks = blocks(hashes, first, window), _marks(batch.column(2).slice(a, b - a))
+                found, marks = blocks(hashes, first, window), _marks(batch.column(3).slice(a, b - a))
                 own = np.append(np.isin(_own(found.content, found.row), marks), False)[found.place]
                 rows = np.append(found.row, 0)[found.place]
                 own |= np.isin(_own(runs(hashes, window), rows), marks) & (found.place >= 0)
@@ -154,5 +154,5 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "kept"])
 
     schema = "doc_id long, n_words long, n_removed long, kept string"
-    unnamed = docs.where("doc_id is null").withColumn("marks", F.lit(None).cast("array<long>"))
-    return named.join(marks, "doc_id", "left").select("doc_id", "text", "marks").union(unnamed).mapInArrow(cut, schema)
+    unnamed = packed(docs.where("doc_id is null")).withColumn("marks", F.lit(None).cast("array<long>"))
+    return packed(named).join(marks, "doc_id", "left").select("doc_id", "size", "packed", "marks").union(unnamed).mapInArrow(cut, schema)

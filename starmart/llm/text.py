@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -82,3 +83,23 @@ def runs(hashes: np.ndarray, n: int, seed: int = 0) -> np.ndarray:
         out *= factor
         out += hashes[i : i + len(out)]
     return mix(out)
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Texts (columns ``doc_id`` and ``text``) compressed for a shuffle, with about half the bytes that Spark would write.
+
+    ``unpacked`` gives them back from the columns ``size`` and ``packed``.
+    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text.as_buffer() for text in batch.column(1).cast(pa.large_binary()).fill_null(b"")]
+            sizes, small = pa.array([text.size for text in texts], pa.int64()), pa.array([pa.compress(text, "zstd", asbytes=True) for text in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, small], ["doc_id", "size", "packed"])
+
+    return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, size long, packed binary")
+
+
+def unpacked(sizes: pa.Array, small: pa.Array) -> pa.Array:
+    """The texts of ``packed``."""
+    texts = [pa.decompress(value.as_buffer(), size, "zstd", asbytes=True) for size, value in zip(sizes.to_pylist(), small)]
+    return pa.array(texts, pa.large_binary()).cast(pa.large_string())
