@@ -154,5 +154,6 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "kept"])
 
     schema = "doc_id long, n_words long, n_removed long, kept string"
-    unnamed = packed(docs.where("doc_id is null")).withColumn("marks", F.lit(None).cast("array<long>"))
-    return packed(named).join(marks, "doc_id", "left").select("doc_id", "size", "packed", "marks").union(unnamed).mapInArrow(cut, schema)
+    unnamed = docs.where("doc_id is null").select(
+        "doc_id", F.lit(None).cast("long").alias("size"), F.col("text").cast("binary").alias("packed"), F.lit(None).cast("array<long>").alias("marks"))
+    return packed(named).join(marks, "doc_id", "left").select(*unnamed.columns).union(unnamed).mapInArrow(cut, schema)

@@ -100,6 +100,6 @@ def packed(docs: DataFrame) -> DataFrame:
 
 
 def unpacked(sizes: pa.Array, small: pa.Array) -> pa.Array:
-    """The texts of ``packed``."""
-    texts = [pa.decompress(value.as_buffer(), size, "zstd", asbytes=True) for size, value in zip(sizes.to_pylist(), small)]
+    """The texts of ``packed``; a value without a size is a text as it is."""
+    texts = [value.as_py() if size is None else pa.decompress(value.as_buffer(), size, "zstd", asbytes=True) for size, value in zip(sizes.to_pylist(), small)]
     return pa.array(texts, pa.large_binary()).cast(pa.large_string())
