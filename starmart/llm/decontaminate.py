@@ -1,14 +1,14 @@
 """Find benchmark items inside documents by greedy string tiling.
 
 Documents that hold enough of an item's seeds, the runs of as many words as the
-shortest tile has, are compared with it in full: the longest common run of words is marked, then the next longest among unmarked
-words, and so on. The share of an item's words that end up marked doesn't
+shortest tile has, are compared with it in full: the longest common run of
+words is marked, then the longest among unmarked words, and so on. The share of an item's words that end up marked doesn't
 depend on the order of its passages, so shuffled copies are caught too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,9 @@ TILE = 3
 #: Bits of the filter that documents are tested with first; its size never changes.
 FILTER_BITS = 1 << 24
 
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+
 
 def _seeds(table: DataFrame, key: str, passing: np.ndarray | None = None) -> DataFrame:
     """Rows with their text, number of words and seed hashes.
@@ -78,31 +81,63 @@ def _filter(seeds: DataFrame) -> np.ndarray:
     return bits.view(np.uint8)
 
 
+def _runs_of(words: np.ndarray) -> Callable[[int], np.ndarray]:
+    """Karp-Rabin hashes of a text's runs of any length, from sums over its beginnings."""
+    power = np.multiply.accumulate(np.append(np.uint64(1), np.full(len(words), _BASE)))
+    back = np.multiply.accumulate(np.append(np.uint64(1), np.full(len(words), _INVERSE)))
+    sums = np.append(np.uint64(0), np.cumsum(words * power[:-1]))
+    return lambda n: (sums[n:] - sums[: len(sums) - n]) * back[: len(sums) - n]
+
+
 def tiled(item: np.ndarray, document: np.ndarray, least: int = TILE) -> int:
-    """Number of item words covered by greedy tiles of at least ``least`` words, or of the whole item if it is shorter."""
+    """Number of item words covered by greedy tiles of at least ``least`` words, or of the whole item if it is shorter.
+
+    Each step marks the longest run that is unmarked in both texts; of equally
+    long ones the first in the document, and there the first in the item.
+    Memory follows the length of the texts, also where both repeat a word.
+    """
     least = min(least, len(item))
-    free, open_ = np.ones(len(item), bool), np.ones(len(document), bool)
-    grams, places = runs(item, least), {}
-    for i, gram in enumerate(grams.tolist()):
-        places.setdefault(gram, []).append(i)
-    own = runs(document, least)
-    hits = [(i, j) for j in np.flatnonzero(np.isin(own, grams)).tolist() for i in places[int(own[j])]]
+    near = np.zeros(len(document) + 1, np.int64)  # only words of shared seeds can be in a tile
+    seeds = np.flatnonzero(np.isin(runs(document, least), runs(item, least)))
+    near[seeds] += 1
+    np.subtract.at(near, seeds + least, 1)
+    place = np.flatnonzero(near.cumsum())
+    hashes = _runs_of(item), _runs_of(document[place])
+    marked = np.zeros(len(item), bool), np.zeros(len(place), bool)
+
+    def free(side: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of the unmarked runs of ``n`` words."""
+        before = np.append(0, np.cumsum(marked[side]))
+        good = before[n:] == before[: len(before) - n]
+        if side:
+            good &= place[n - 1 :] - place[: len(place) - n + 1] == n - 1
+        start = np.flatnonzero(good)
+        return start, hashes[side](n)[start]
+
+    def first(n: int) -> tuple[int, int] | None:
+        if n > min(len(item), len(place)):
+            return None
+        (own, own_hash), (other, other_hash) = free(0, n), free(1, n)
+        shared = np.isin(other_hash, own_hash)
+        if not shared.any():
+            return None
+        at = int(shared.argmax())
+        return int(own[np.argmax(own_hash == other_hash[at])]), int(other[at])
+
+    length = len(item)
     while True:
-        matches, reached = [], set()
-        for i, j in hits:  # in order of the document, so a run is met at its start first
-            if (i, j) in reached or not (free[i : i + least].all() and open_[j : j + least].all()):
-                continue
-            n = least
-            while i + n < len(item) and j + n < len(document) and item[i + n] == document[j + n] and free[i + n] and open_[j + n]:
-                n += 1
-            reached.update((i + k, j + k) for k in range(n))
-            matches.append((-n, i, j))
-        if not matches:
-            return int((~free).sum())
-        matches.sort()
-        for n, i, j in matches:
-            if free[i : i - n].all() and open_[j : j - n].all():
-                free[i : i - n] = open_[j : j - n] = False
+        match = first(length)
+        if match is None:  # the next longest: there is a run of n words wherever there is one of more
+            low, high = least - 1, length
+            while high - low > 1:
+                middle = (low + high) // 2
+                low, high = (middle, high) if first(middle) else (low, middle)
+            if low < least:
+                return int(marked[0].sum())
+            length = low
+            continue
+        for side, start in enumerate(match):
+            marked[side][start : start + length] = True
 
 
 @pandas_udf(DoubleType())

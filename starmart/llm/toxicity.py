@@ -1,9 +1,9 @@
 """Toxicity of documents: a linear classifier over character n-grams.
 
 Each n-gram that a text holds counts once, scaled by the log ratio of how often
-toxic and other texts hold it (naive Bayes); a logistic regression weighs the
-scaled features. Only n-grams whose ratio is significant are used, so long
-texts don't gather noise from the many others.
+toxic and other texts hold it (naive Bayes); a logistic regression is fitted to
+the scaled features. Ratios of n-grams that few texts hold are drawn towards
+zero, and the n-grams with the surest ratios are used.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from .text import _BYTE, _LOWER, mix, slices
 #: N-gram lengths in bytes, buckets they are hashed to, and most features used.
 LENGTHS, BUCKETS, FEATURES = (4, 5, 6), 1 << 20, 4096
 
-#: Texts that must hold an n-gram; fewer can't make its ratio significant.
-LEAST = 4
+#: Texts that must hold an n-gram, and made-up texts of each label that hold it as often as all texts do.
+LEAST, PRIOR = 4, 50
 
 #: Most labelled texts that the model is fitted on.
 SAMPLE = 20_000
@@ -92,11 +92,11 @@ def fit(labelled: DataFrame) -> Model:
     place = np.full(BUCKETS, FEATURES, np.int32)
     if not texts.all():
         return Model(place, np.zeros(FEATURES + 1), 20.0 if texts[1] else -20.0)
-    share = (held + 0.5) / (texts + 1)
-    ratio = np.log(share[:, 1] / share[:, 0])
+    usual = (held.sum(axis=1, keepdims=True) + 1) / (texts.sum() + 1)
+    share = (held + PRIOR * usual) / (texts + PRIOR)
+    ratio = np.where(held.any(axis=1), np.log(share[:, 1] / share[:, 0]), 0)
     spread = np.sqrt(1 / (held[:, 0] + 0.5) + 1 / (held[:, 1] + 0.5))
     best = np.argsort(-np.abs(ratio) / spread, kind="stable")[:FEATURES]
-    best = best[np.abs(ratio[best]) > 4 * spread[best]]
     place[best] = np.arange(len(best))
 
     @pandas_udf("array<int>")
@@ -107,16 +107,15 @@ def fit(labelled: DataFrame) -> Model:
     label = rows["label"].to_numpy().astype(float)
     lists = rows["held"].combine_chunks()
     own, text = lists.flatten().to_numpy(), np.repeat(np.arange(len(label)), lists.value_lengths().to_numpy())
-    value = np.sign(ratio[best])  # each feature at unit size while fitting
+    value = ratio[best]  # a feature counts as much as it tells the labels apart
     weights, moment, speed = (np.zeros(len(best) + 1) for _ in range(3))
     weights[-1] = np.log(texts[1] / texts[0])
     for step in range(1, 301):  # Adam on the whole sample
         total = np.bincount(text, (weights[:-1] * value)[own], len(label)) + weights[-1]
         error = 1 / (1 + np.exp(-np.clip(total, -30, 30))) - label
-        slope = np.append(np.bincount(own, error[text], len(best)) * value, error.sum()) / len(label) + 1e-5 * weights
+        slope = np.append(np.bincount(own, error[text], len(best)) * value, error.sum()) / len(label) + 1e-4 * weights
         moment, speed = 0.9 * moment + 0.1 * slope, 0.99 * speed + 0.01 * slope**2
         weights -= 0.1 * (moment / (1 - 0.9**step)) / (np.sqrt(speed / (1 - 0.99**step)) + 1e-8)
-    weights[:-1] /= np.abs(ratio[best])
     full = np.zeros(FEATURES + 1)
     full[: len(best)] = weights[:-1] * ratio[best]
     return Model(place, full, float(weights[-1]))

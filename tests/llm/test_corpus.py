@@ -6,11 +6,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import byte_bpe, decontaminate, edit_fingerprints, near_duplicates, pseudonyms, quality, substring_dedup, suffix_tree, toxicity, url_filter
 from starmart.llm.components import connected_components
+from starmart.llm.text import mix
 
 SCHEMA = "doc_id long, text string, low string"
 
@@ -229,6 +231,38 @@ def test_reordered_benchmark_items_are_found(spark, docs, nothing):
     assert decontaminate.leaks(nothing, bench).count() == 0 and decontaminate.leaks(docs, bench.limit(0)).count() == 0
 
 
+def greedy_tiles(item, document, least):
+    """Words of the item that are marked by taking the longest common unmarked run again and again."""
+    free, open_ = [True] * len(item), [True] * len(document)
+    while True:
+        best = (0, 0, 0)
+        for j in range(len(document)):
+            for i in range(len(item)):
+                n = 0
+                while i + n < len(item) and j + n < len(document) and item[i + n] == document[j + n] and free[i + n] and open_[j + n]:
+                    n += 1
+                if n > best[0]:
+                    best = (n, i, j)
+        n, i, j = best
+        if n < min(least, len(item)):
+            return free.count(False)
+        free[i : i + n], open_[j : j + n] = [False] * n, [False] * n
+
+
+def test_tiles_are_taken_longest_first():
+    pick = random.Random(9)
+    for _ in range(1500):
+        kinds = pick.choice([2, 4, 12])
+        item, document = ([pick.randrange(kinds) for _ in range(pick.randrange(low, 24))] for low in (1, 0))
+        as_words = lambda numbers: mix(np.array(numbers, np.uint64) + np.uint64(1))
+        assert decontaminate.tiled(as_words(item), as_words(document)) == greedy_tiles(item, document, decontaminate.TILE), (item, document)
+
+
+def test_tiles_of_a_text_that_repeats_a_word():
+    same = mix(np.ones(1, np.uint64))
+    assert decontaminate.tiled(np.repeat(same, 60), np.repeat(same, 1_000_000)) == 60
+
+
 def test_benchmark_items_in_small_pieces_and_short_ones_are_found(spark):
     item = [f"i{k}" for k in range(20)]
     pieces = [word for k in (16, 8, 0, 12, 4) for word in [*item[k : k + 4], "and"]]
