@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_root
+from ..session import stored
 from .text import mix, runs, slices, word_hashes
 
 #: Most preceding words in a context, least number of times that it is seen,
@@ -101,7 +101,7 @@ def _grams(words: DataFrame) -> DataFrame:
 
 def grow(words: DataFrame) -> dict[str, dict[str, float]]:
     """Smoothed next-symbol probabilities of every retained context; the empty context is always there."""
-    grams = _grams(words).checkpoint()
+    grams = stored(_grams(words), "spellings")
     totals = grams.groupBy("context").agg(F.sum("n").alias("total"))
     least = SHARE * (totals.where("context = ''").agg(F.max("total")).first()[0] or 0)
     frequent = grams.join(totals.where(F.col("total") >= least), "context")
@@ -214,9 +214,8 @@ def score(docs: DataFrame) -> DataFrame:
     empty text is a lone end. Rows that repeat a doc_id are scored one by one.
     """
     spark = docs.sparkSession
-    shared_root(spark)
     docs = docs.select("doc_id", "text", F.coalesce("training", F.lit(False)).alias("training"))
-    counted = _word_counts(docs).checkpoint()
+    counted = stored(_word_counts(docs), "words")
     trained, distinct, single = counted.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
     unseen = (single + 1) / (trained + 2)  # share of words to expect that training texts lack
     tree = spark.sparkContext.broadcast(grow(counted))
@@ -258,11 +257,11 @@ def score(docs: DataFrame) -> DataFrame:
 
     ending = spark.createDataFrame([(END, 0)], "word string, n long")  # without any training text, texts still end
     words = counted.union(ending).groupBy("word").agg(F.sum("n").alias("n"))
-    level = words.mapInArrow(judge, "gram long, known long, base_score double, score double").checkpoint()
-    grams = _context_counts(docs).checkpoint()
+    level = stored(words.mapInArrow(judge, "gram long, known long, base_score double, score double"), "word-scores")
+    grams = stored(_context_counts(docs), "contexts")
     for depth in range(1, WORDS + 1):
         level = _in_context(grams.where(F.col("depth") == depth).drop("depth"), level)
-        level = level.checkpoint() if depth < WORDS else level
+        level = stored(level, "context-scores") if depth < WORDS else level
     return (
         docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
         .mapInArrow(places, "first long, doc_id long, gram long, texts array<int>").join(level, "gram")
