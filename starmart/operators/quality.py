@@ -13,8 +13,9 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
@@ -92,29 +93,37 @@ def column_faults(df: DataFrame, rules: list[Rule], parents: dict[str, DataFrame
     for it, except that columns tested for NULLs alone are not counted by value.
     """
     valued = {r.column for r in rules if r.check != "not_null"}
-    entry = lambda column, value: F.struct(F.lit(column).alias("column_name"), value.alias("value"))
-    shown = lambda c: F.col(c).cast("string") if c in valued else F.when(F.col(c).isNotNull(), "")
-    rows = df.select(F.explode(F.array(*[entry(c, shown(c)) for c in sorted({r.column for r in rules})])).alias("e"))
-    entries = rows.select("e.*", F.lit(1).alias("n"), F.lit(False).alias("known"))
+    columns = sorted({r.column for r in rules})
+    # Whole numbers are counted as they are, all other values by their text.
+    whole = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))}
+
+    def entry(column: str, value: Column) -> Column:
+        number = value.try_cast("bigint") if column in whole else F.lit(None).cast("bigint")
+        text = F.lit(None).cast("string") if column in whole else value.cast("string")
+        return F.struct(F.lit(columns.index(column)).alias("place"), number.alias("number"), text.alias("text"))
+
+    shown = lambda c: F.col(c) if c in valued else F.when(F.col(c).isNotNull(), 0)
+    entries = df.select(F.explode(F.array(*[entry(c, shown(c)) for c in columns])).alias("e")).select("e.*", F.lit(1).alias("n"), F.lit(False).alias("known"))
+    filled = F.col("number").isNotNull() | F.col("text").isNotNull()
     for r in rules:
         if r.check == "relationships":
-            keys = parents[r.parent].select(entry(r.column, F.col(r.field).cast("string")).alias("e")).where("e.value is not null")
-            entries = entries.union(keys.select("e.*", F.lit(0).alias("n"), F.lit(True).alias("known")))
-    counts = entries.groupBy("column_name", "value").agg(F.sum("n").alias("n"), F.max("known").alias("known"))
-    value, n, outside = F.col("value"), F.col("n"), F.lit(None).cast("boolean")
+            keys = parents[r.parent].select(entry(r.column, F.col(r.field)).alias("e")).select("e.*").where(filled)
+            entries = entries.union(keys.select("*", F.lit(0).alias("n"), F.lit(True).alias("known")))
+    counts = entries.groupBy("place", "number", "text").agg(F.sum("n").alias("n"), F.max("known").alias("known"))
+    n, outside = F.col("n"), F.lit(None).cast("boolean")
     for r in rules:
         if r.check == "accepted_values":
-            accepted = F.lit(False)
-            for v in r.values:
-                accepted = accepted | (value == F.lit(v).cast("string"))
-            outside = F.when(F.col("column_name") == r.column, ~accepted).otherwise(outside)
+            value = F.col("number") if r.column in whole else F.col("text")
+            accepted = [F.lit(v) if r.column in whole else F.lit(v).cast("string") for v in r.values]
+            outside = F.when(F.col("place") == columns.index(r.column), ~value.isin(*accepted)).otherwise(outside)
     total = lambda of: F.coalesce(F.sum(F.when(of, n)), F.lit(0)).cast("bigint")
-    return counts.where("n > 0").groupBy("column_name").agg(
-        total(value.isNull()).alias("not_null"),
-        F.count_if(value.isNotNull() & (n > 1)).alias("unique"),
-        total(value.isNotNull() & outside).alias("accepted_values"),
-        total(value.isNotNull() & ~F.col("known")).alias("relationships"),
-    )
+    name = F.element_at(F.array(*map(F.lit, columns)), F.col("place") + 1).alias("column_name")
+    return counts.where("n > 0").groupBy("place").agg(
+        total(~filled).alias("not_null"),
+        F.count_if(filled & (n > 1)).alias("unique"),
+        total(filled & outside).alias("accepted_values"),
+        total(filled & ~F.col("known")).alias("relationships"),
+    ).select(name, "not_null", "unique", "accepted_values", "relationships")
 
 
 def run_rules(tables: dict[str, DataFrame], rules: list[Rule], workers: int = 8) -> DataFrame:
