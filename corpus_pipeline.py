@@ -8,12 +8,13 @@ stage never repeats an earlier one.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import byte_bpe, decontaminate, near_duplicates, pseudonyms, queries, toxicity
+from starmart.llm import byte_bpe, decontaminate, near_duplicates, pseudonyms, toxicity
 from starmart.session import fresh_folder
 
 
@@ -37,8 +38,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by pseudonyms."""
-    changed = pseudonyms.pseudonymise(docs, spark.conf.get("spark.starmart.pseudonymKey", queries.PSEUDONYM_KEY))
+    """Replace personal data by pseudonyms.
+
+    Set ``spark.starmart.pseudonymKey`` to link equal values across runs;
+    otherwise each run draws a key of its own, which nobody can undo later.
+    """
+    changed = pseudonyms.pseudonymise(docs, spark.conf.get("spark.starmart.pseudonymKey", None) or secrets.token_hex(32))
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
 
 

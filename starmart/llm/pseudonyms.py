@@ -2,10 +2,12 @@
 
 Found values keep their shape. Card numbers (Luhn-checked), phone numbers,
 social security numbers, IPv4 addresses and calendar dates are permuted by a
-keyed Feistel network within their own format, so equal values get equal
-pseudonyms in every document and different values stay different. Mail
-addresses and access keys have no numeric domain; they get keyed hashes of the
-same shape. Everything is column expressions, so the work stays in the JVM.
+keyed Feistel network within the valid values of their own format, so equal
+values get equal pseudonyms in every document and different values stay
+different. Dates with slashes are the exception: 03/25/2024 can only be read
+month first, and may share its pseudonym with a date that is read day first. Mail
+addresses, passwords and access keys have no numeric domain; they get keyed
+hashes of the same length. Everything is column expressions, so the work stays in the JVM.
 """
 
 from __future__ import annotations
@@ -24,7 +26,10 @@ SHAPES = {
     "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\w/])\d{2}/\d{2}/\d{4}(?![\w/])",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
     "card": r"(?<!\w)\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\w)|(?<!\w)3\d{3}[ -]?\d{6}[ -]?\d{5}(?!\w)",
-    "key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<=token = \")[0-9a-f]{16,64}(?=\")|(?<=password=)[0-9a-f]{8,64}(?!\w)",
+    "key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
+    # What is assigned to a name of secrets, if it has a digit.
+    r"|(?<=[=: \"'])(?<=(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']? ?[=:] ?[\"']?)(?=[^\s\"',;]{0,127}\d)[^\s\"',;=:]{6,128}"
+    r"|(?<=token = \")[0-9a-f]{16,64}(?=\")|(?<=password=)[0-9a-f]{8,64}(?!\w)",
 }
 PATTERN = "|".join(SHAPES.values())
 
@@ -143,19 +148,31 @@ def _mail(value: Column, key: str) -> Column:
     return F.concat(F.substring(name, 1, 12), F.lit("@"), F.substring(domain, 1, 8), F.lit(".example"))
 
 
+def _social(value: Column, key: str) -> Column:
+    """Permute the valid social security numbers: areas 001 to 899 but 666, groups from 01 and serials from 0001."""
+    area, group, serial = (part.cast("long") for part in (F.substring(value, 1, 3), F.substring(value, 5, 2), F.substring(value, 8, 4)))
+    place = (area - 1 - (area > 666).cast("long")) * 99 + group - 1
+
+    def shown(pair: Column) -> Column:
+        first = F.floor(pair["a"] / 99) + 1
+        return F.format_string("%03d-%02d-%04d", first + (first >= 666).cast("long"), pair["a"] % 99 + 1, pair["b"] + 1)
+
+    moved = let(feistel(place, serial - 1, (F.lit(898 * 99).cast("long"), F.lit(9999).cast("long")), key, "social"), shown)
+    return F.when(value.rlike("^(?!000|666|9)...-(?!00)..-(?!0000)"), moved).otherwise(value)
+
+
 def _key(value: Column, key: str) -> Column:
     digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit("key"), value), 256)
     return F.when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(F.substring(digest, 1, 16)))).otherwise(
-        F.substring(digest, F.lit(1), F.length(value)))
+        F.substring(F.repeat(digest, 2), F.lit(1), F.length(value)))
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """Pseudonym of one found value; values that fail their check stay as they are."""
-    social = F.when(value.rlike("^(?!000|666|9)"), _refilled(value, permuted_digits(_digits(value), key, "social"))).otherwise(value)
     fits = lambda kind: value.rlike(f"^(?:{SHAPES[kind]})$")
     return (
         F.when(value.contains("@"), _mail(value, key)).when(value.rlike("^(?:AKIA|[0-9]*[a-f])|^[0-9]{20}"), _key(value, key))
-        .when(fits("social"), social).when(fits("date"), _date(value, key)).when(fits("address"), _address(value, key))
+        .when(fits("social"), _social(value, key)).when(fits("date"), _date(value, key)).when(fits("address"), _address(value, key))
         .when(fits("phone"), _phone(value, key)).when(fits("card"), _card(value, key)).otherwise(_key(value, key))
     )
 

@@ -331,3 +331,26 @@ def test_number_permutation_has_no_collisions(spark):
     numbers = spark.range(10_000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("n"))
     moved = numbers.select(pseudonyms.permuted_digits(F.col("n"), "key", "test").alias("m"))
     assert moved.distinct().count() == 10_000 and moved.where("length(m) <> 4").count() == 0
+
+
+def test_assigned_secrets_are_replaced_and_plain_words_stay(spark):
+    # Made up for the test.
+    secret = ["password=Hunter2!x", "password=DEADBEEF01", "token: abc123XYZ789", "API_KEY = 'k-12345678'", '"secret": "s3cr3t-value"', "pwd=00000000000000000000001"]
+    plain = ["the password is required", "token: something", "secret = plain words 12", "a token of 123 pages"]
+    rows = [(i, f"so {text} it is") for i, text in enumerate(secret + plain)]
+    found = {r.i: r.text for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, "i int, text string"), "key").collect()}
+    for i, text in rows:
+        assert (found[i] == text) == (i >= len(secret)) and len(found[i]) == len(text), found[i]
+
+
+def test_social_security_numbers_stay_valid_and_apart(spark):
+    # All numbers of one serial, and one area's with some serials; made up for the test.
+    areas = spark.range(900 * 100).selectExpr("format_string('%03d-%02d-0042', id div 100, id % 100) AS text")
+    serials = spark.range(10_000).selectExpr("format_string('665-01-%04d', id) AS text").where("text <> '665-01-0042'")
+    numbers = areas.union(serials)
+    valid = r"^(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}$"
+    found = numbers.select(F.col("text").alias("old"), F.col("text").rlike(valid).alias("good"), "text")
+    found = pseudonyms.pseudonymise(found, "key")
+    assert found.where("good").count() == found.where("good").select("text").distinct().count() == 898 * 99 + 9998
+    assert found.where(F.col("good") & ~F.col("text").rlike(valid)).count() == 0
+    assert found.where("not good and text <> old").count() == 0
