@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, decontaminate, edit_fingerprints, importance_resampling, language, near_duplicates, pseudonyms, quality, substring_dedup, suffix_tree, toxicity, url_filter
+from . import byte_bpe, decontaminate, importance_resampling, language, near_duplicates, pseudonyms, quality, substring_dedup, suffix_tree, toxicity, url_filter
 
 #: Hosts and folders that the crawl takes or leaves.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -87,27 +87,6 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
-def edit_likeness(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint of every document, and its likeness to an edited copy and to the next document.
-
-    The copy has its second half replaced by the start of the next document.
-    """
-    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = edit_fingerprints.with_next(docs.withColumn("fingerprint", edit_fingerprints.fingerprint("text")))
-    size = F.length("text")
-    half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
-    return (
-        paired.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint")
-        .withColumn("edited_fingerprint", edit_fingerprints.fingerprint("edited"))
-        .select(
-            "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-            edit_fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-            edit_fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-        )
-    )
-
-
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold most of a benchmark item, with the share they hold."""
     return decontaminate.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -107,15 +107,6 @@ def test_repeats_and_tokens(spark, folder):
         assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (len(ids), sha(",".join(map(str, ids))), sha(text))
 
 
-def test_edited_texts(spark, folder):
-    texts = [d[1] or "" for d in documents()]
-    found = {r.doc_id: r for r in queries.edit_likeness(spark, folder).collect()}
-    for i, text in enumerate(texts):
-        half = len(text) // 2
-        assert (found[i].n_chars, found[i].edited_sha256) == (len(text), sha(text[: len(text) - half] + texts[(i + 1) % len(texts)][:half]))
-        assert 0 <= found[i].near_edited <= 1 and 0 <= found[i].near_next <= 1
-
-
 def test_language_model_counts(spark, folder):
     tokens = {d[0]: [w.lower() for w in words(d[1])] + [None] for d in documents()}
     known = Counter(t for i, own in tokens.items() if not held(i, 7, 2) for t in own)
