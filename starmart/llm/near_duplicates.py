@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -26,6 +26,9 @@ from .text import mix, runs, slices, text_bytes, word_hashes
 #: Documents 40% alike, as those with a common passage are, share one in 10% of cases.
 BANDS, ROWS = 24, 6
 
+#: Most texts that have a rare shingle, and most rare shingles listed for a text. They change the work, not the result.
+RARE, LISTED = 256, 64
+
 _SHIFT = np.uint64(0xD1342543DE82EF95)
 
 
@@ -102,21 +105,55 @@ def alike(words: int, percent: int):
 def _banded(sets: DataFrame) -> DataFrame:
     """Members of every band that several sets share (columns ``first``, ``n_shingles`` and ``bands``).
 
-    ``key`` orders the members of a band at random, and ``place`` is about how
-    many come before one. It follows from the key and the band's size, so even
-    a band that most documents share is never sorted in one task.
+    The first member of a band is the one that shares its bands with the most
+    sets: in a group of edited copies, the text that most others are close to.
+    ``key`` orders the others at random, and ``place`` is about how many come
+    before one. It follows from the key and the band's size, so even a band
+    that most documents share is never sorted in one task.
     """
     members = sets.select(F.col("first").alias("doc_id"), "n_shingles", F.xxhash64("first").alias("key"), F.explode("bands").alias("band"))
-    bands = members.groupBy("band").agg(F.count("*").alias("members"), F.min("key").alias("least")).where("members > 1")
+    shared = members.join(members.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "band").checkpoint()
+    central = shared.groupBy("doc_id").agg(F.sum("members").alias("met"))
+    heads = shared.join(central, "doc_id").groupBy("band").agg(F.max(F.struct("met", "key")).getField("key").alias("head"))
     place = F.greatest(F.lit(1.0), (F.col("key") / F.lit(2.0**64) + 0.5) * F.col("members"))
-    return members.join(bands, "band").select(
-        "band", "doc_id", "n_shingles", "key", F.when(F.col("key") == F.col("least"), 0.0).otherwise(place).alias("place"))
+    leads = F.col("key") == F.col("head")
+    return shared.join(heads, "band").select(
+        "band", "doc_id", "n_shingles", F.when(leads, F.lit(-(2**63))).otherwise(F.col("key")).alias("key"), F.when(leads, 0.0).otherwise(place).alias("place"))
+
+
+def _overlaps(texts: DataFrame, words: int) -> DataFrame:
+    """What each of the given texts can share with the others (columns ``doc_id`` and ``text``).
+
+    ``common`` counts its shingles that more than RARE of the texts have.
+    ``rare`` lists those that fewer, but at least two, have; ``shareable``
+    counts both. A list of over LISTED shingles is NULL.
+    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, data, offsets in slices(batch.column(1)):
+                sets = shingle_sets(data, offsets, words)
+                rows = np.repeat(np.arange(a, b), [len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "shingle"])
+
+    shingles = texts.select("doc_id", "text").mapInArrow(work, "doc_id long, shingle long").checkpoint()
+    seldom = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
+    found = shingles.join(seldom, "shingle", "left").groupBy("doc_id").agg(
+        F.count_if(F.col("n").isNull()).alias("common"), F.collect_list(F.when(F.col("n") > 1, F.col("shingle"))).alias("rare"))
+    return found.select("doc_id", "common", (F.col("common") + F.size("rare")).alias("shareable"), F.when(F.size("rare") <= LISTED, F.col("rare")).alias("rare"))
+
+
+def _linkable(percent: int) -> Column:
+    """Whether two members of a band may be alike enough, by the most that they can share."""
+    def enough(shared: Column) -> Column:
+        return (100 + percent) * shared >= percent * (F.col("n_shingles") + F.col("other.n_shingles"))
+
+    both = F.size(F.array_intersect("rare", "other.rare"))
+    return enough(F.least("shareable", "other.shareable")) & F.coalesce(enough(F.least("common", "other.common") + F.when(F.col("rare").isNotNull() & F.col("other.rare").isNotNull(), both)), F.lit(True))
 
 
 def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Members, with their groups, of the bands that hold more than one group."""
-    grouped = members.join(groups, members["doc_id"] == groups["node"], "left").select(
-        members["*"], F.coalesce("component", "doc_id").alias("component"))
+    grouped = members.drop("component").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     bands = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return grouped.join(bands, "band", "left_semi").checkpoint()
 
@@ -131,12 +168,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     alone. A row without doc_id is never linked and is kept. Rows that repeat a
     doc_id count as one document. Other columns are ignored.
 
-    Equal sets are collapsed before anything is compared. Each round then
-    compares the members of a band with some of its members, leaders: with one
-    at first, and with 16 times as many in each later round. It leaves out
-    pairs that a chain of links already joins, or whose set sizes rule a link
-    out, and ends when no pair is left. So no link is lost, and groups of alike
-    documents never meet pair by pair.
+    Equal sets are collapsed before anything is compared. The members of a
+    band are first compared with its most central one, which joins most edited
+    copies of a text. Those still apart are compared with 16 members, then
+    with 16 times as many in each round, until no pair is left. Pairs are left
+    out if a chain of links already joins them, or if they can't share enough:
+    the shingles that many texts have count in full, and the rare ones, such as
+    a copy's edits, only where both texts have them. This bound is exact, so
+    every link between texts that share a band is found.
     """
     shared_root(docs.sparkSession)
     signed = signatures(docs, words).checkpoint()
@@ -145,25 +184,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shared = _banded(sets).checkpoint()
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text").join(shared.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
 
-    judge, leaders, groups = alike(words, percent), 1, None
-    left = shared.withColumn("component", F.col("doc_id"))
-    size, other_size = F.col("n_shingles"), F.col("other_size")
-    while True:
-        ahead = left.where(F.col("place") < leaders).select(
-            "band", F.col("doc_id").alias("b"), F.col("key").alias("before"), F.col("component").alias("other"), size.alias("other_size"))
-        found = (
-            left.join(ahead, "band").where("key > before and component <> other")
-            .where(100 * F.least(size, other_size) >= percent * F.greatest(size, other_size))
-            .select(F.col("doc_id").alias("a"), "b").distinct()
+    judge = alike(words, percent)
+
+    def links(left: DataFrame, leaders: int) -> DataFrame:
+        ahead = left.where(F.col("place") < leaders).select("band", F.struct(*(c for c in left.columns if c != "band")).alias("other"))
+        return (
+            left.join(ahead, "band").where("key > other.key and component <> other.component").where(_linkable(percent))
+            .select(F.col("doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("two")), "b")
             .where(judge("one", "two")).select("a", "b").checkpoint()
         )
-        groups = connected_components(found if groups is None else found.union(groups)).checkpoint()
-        left = _apart(shared.where(F.col("place") >= leaders), groups)
-        if left.isEmpty():
-            break
-        leaders *= 16
+
+    unknown = {"component": F.col("doc_id"), "common": F.col("n_shingles"), "shareable": F.col("n_shingles"), "rare": F.lit(None).cast("array<long>")}
+    groups = connected_components(links(shared.withColumns(unknown), 1)).checkpoint()
+    left, leaders = _apart(shared.where("place >= 1"), groups), 16
+    if not left.isEmpty():
+        known = _overlaps(texts.join(left.select("doc_id").distinct(), "doc_id", "left_semi"), words)
+        left = _apart(left.join(known, "doc_id").where((F.col("shareable") * 100) >= percent * F.col("n_shingles")), groups)
+    while not left.isEmpty():
+        groups = connected_components(links(left, leaders).union(groups)).checkpoint()
+        left, leaders = _apart(left.where(F.col("place") >= leaders), groups), leaders * 16
     firsts = sets.join(groups, sets["first"] == groups["node"], "left").select("low", "high", F.coalesce("component", "first").alias("group"))
     return (
         signed.join(firsts, ["low", "high"], "left")

@@ -94,6 +94,29 @@ def test_near_duplicates_match_brute_force(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("listed", [0, 64])
+def test_edited_copies_near_the_threshold_match_brute_force(spark, monkeypatch, listed):
+    """Made-up copies with one to six replaced or dropped words; some edits recur."""
+    monkeypatch.setattr(near_duplicates, "RARE", 30)
+    monkeypatch.setattr(near_duplicates, "LISTED", listed)
+    draw, texts = random.Random(5), []
+    for _ in range(250):
+        words = [f"w{k}" for k in range(80)]
+        for place in draw.sample(range(80), draw.randint(1, 6)):
+            words[place] = draw.choice(["", f"x{draw.randrange(4)}", f"y{draw.random()}"])
+        texts.append(" ".join(words))
+    sets = [{tuple(w[k : k + 3]) for k in range(len(w) - 2)} for w in (text.split() for text in texts)]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(group)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
 def test_many_near_copies_form_one_group(spark):
     base = [f"b{i}" for i in range(200)]
     rows = [(i, " ".join([*base[:i], f"edit{i}", *base[i + 1 :]])) for i in range(150)]
