@@ -7,7 +7,7 @@ import datetime as dt
 import io
 
 from starmart import schemas
-from starmart.operators import staging
+from starmart.operators import reports, staging
 from starmart.operators.upsert import upsert_delete_insert
 from starmart.plans.build import FullBuild
 from starmart.sources.merge import merge_source
@@ -51,3 +51,9 @@ def test_flagship_summary_has_no_cartesian_product_and_prunes_columns(spark, sma
     for line in booking_scans:
         read = line.split("FileScan parquet [", 1)[1].split("]", 1)[0]
         assert "flight_duration" not in read and "travel_class" not in read
+
+
+def test_trips_are_summed_up_without_repeating_their_rows(spark, small):
+    src = SourceFolder(spark, small)
+    flights, stays = staging.stg_flight_bookings(src.table("flight_bookings")), staging.stg_hotel_bookings(src.table("hotel_bookings"))
+    assert "Expand" not in plan(reports.trip_summary(flights, stays))
