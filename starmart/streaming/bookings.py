@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from starmart import schemas
 from starmart.functions import date_key, money, ratio_6, total_2
-from starmart.sources.merge import latest_per_key, upsert_latest
+from starmart.sources.merge import latest_per_key, upsert_latest_apart
 from starmart.sources.months import month_of, upsert_months
 from starmart.sources.store import TableStore
 
@@ -89,7 +89,7 @@ def merge_batch(store: TableStore, batch: DataFrame, batch_id: int) -> set[int]
     rows = batch.count()
     _, days = upsert_months(
         store, CURRENT_FLIGHTS, schemas.FLIGHT_BOOKINGS, batch, keys, day,
-        lambda old, new: upsert_latest(old, new, keys, delta_rows=rows), rows, version=version,
+        lambda old, new: upsert_latest_apart(old, new, keys, delta_rows=rows), rows, version=version,
     )
     return set(days)
 

@@ -146,3 +146,23 @@ def test_rollback_restores_a_run_and_later_dates_load_again(spark, small, scratc
     assert all(diff(rows()[name], end[name]) == "" for name in end)
     with pytest.raises(jobs.StepFailed):
         jobs.warehouse_rollback(spark, scratch, dt.date(2023, 1, 1))
+
+
+def test_stored_rows_of_a_touched_month_are_not_shuffled(spark, scratch, monkeypatch):
+    wh, dealt = Warehouse(spark, scratch), []
+    wh.publish("fct_hotel_bookings", stays(spark, (1, 20240105, 10), (2, 20240106, 20), (3, 20240220, 30)))
+    write = wh.final.write_parts
+    monkeypatch.setattr(wh.final, "write_parts", lambda name, df, *rest, **more: dealt.extend(r.trip_id for r in df.collect()) or write(name, df, *rest, **more))
+    wh.upsert("fct_hotel_bookings", stays(spark, (2, 20240107, 21)), 1)
+    assert dealt == [2]
+    assert held(wh) == [(1, 20240105, 10), (2, 20240107, 21), (3, 20240220, 30)]
+
+
+def test_a_month_of_many_files_is_put_together_again(spark, scratch, monkeypatch):
+    monkeypatch.setattr("starmart.sources.months.FILES_OF_A_MONTH", 1)
+    wh = Warehouse(spark, scratch)
+    wh.publish("fct_hotel_bookings", stays(spark, (1, 20240105, 10)))
+    for trip in (2, 3):
+        wh.upsert("fct_hotel_bookings", stays(spark, (trip, 20240106, 10)), 1)
+    assert held(wh) == [(1, 20240105, 10), (2, 20240106, 10), (3, 20240106, 10)]
+    assert len(wh.read("fct_hotel_bookings").inputFiles()) == 1
