@@ -166,3 +166,13 @@ def test_a_month_of_many_files_is_put_together_again(spark, scratch, monkeypatch
         wh.upsert("fct_hotel_bookings", stays(spark, (trip, 20240106, 10)), 1)
     assert held(wh) == [(1, 20240105, 10), (2, 20240106, 10), (3, 20240106, 10)]
     assert len(wh.read("fct_hotel_bookings").inputFiles()) == 1
+
+
+def test_a_restarted_run_does_not_merge_its_sources_again(spark, small, scratch):
+    wh, src = Warehouse(spark, scratch), SourceFolder(spark, small)
+    first, second = snapshot_dates(src.table("customer_snapshots"))[:2]
+    versions = []
+    for date, since in ((first, None), (first, None), (second, first), (second, first)):
+        jobs.WarehouseRun(wh, src, date, first=since is None, since=since).merge_sources()
+        versions.append(max(wh.staging.versions("flight_source")))
+    assert versions == [1, 1, 2, 2]
