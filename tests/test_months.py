@@ -16,6 +16,7 @@ from starmart.operators.contracts import ContractViolation
 from starmart.operators.dimensions import Calendar
 from starmart.plans import jobs, repair
 from starmart.plans.build import snapshot_dates
+from starmart.plans.changes import table_changes
 from starmart.plans.loads import ROLLBACK_RUN_DATE
 from starmart.plans.warehouse import Warehouse
 from starmart.sources import landing
@@ -176,3 +177,15 @@ def test_a_restarted_run_does_not_merge_its_sources_again(spark, small, scratch)
         jobs.WarehouseRun(wh, src, date, first=since is None, since=since).merge_sources()
         versions.append(max(wh.staging.versions("flight_source")))
     assert versions == [1, 1, 2, 2]
+
+
+def test_changes_are_looked_for_in_changed_months_alone(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    monkeypatch.setattr("starmart.schemas.FINAL_TABLES", ["fct_hotel_bookings"])
+    wh.publish("fct_hotel_bookings", stays(spark, (1, 20240105, 10), (2, 20240220, 20), (3, 20240301, 30)))
+    assert table_changes(wh, {"fct_hotel_bookings": 0}) == [("fct_hotel_bookings", 0, 3, 0, 0, 3)]
+    wh.upsert("fct_hotel_bookings", stays(spark, (2, 20240302, 20), (4, 20240303, 40)), 2)
+    read, parts = wh.final.read, []
+    monkeypatch.setattr(wh.final, "read", lambda *a, **k: parts.append((k.get("before"), sorted(k.get("parts") or []))) or read(*a, **k))
+    assert table_changes(wh, {"fct_hotel_bookings": 1}) == [("fct_hotel_bookings", 3, 1, 1, 0, 4)]
+    assert (2, ["202402", "202403"]) in parts and (None, ["202403"]) in parts
