@@ -14,12 +14,12 @@ from starmart import schemas
 from starmart.operators import summaries
 from starmart.operators.contracts import ContractViolation
 from starmart.operators.dimensions import Calendar
-from starmart.plans import jobs, repair
+from starmart.plans import history, jobs, repair
 from starmart.plans.build import snapshot_dates
 from starmart.plans.changes import table_changes
 from starmart.plans.loads import ROLLBACK_RUN_DATE
 from starmart.plans.warehouse import Warehouse
-from starmart.sources import landing
+from starmart.sources import landing, merge
 from starmart.sources.scan import SourceFolder
 
 
@@ -189,3 +189,27 @@ def test_changes_are_looked_for_in_changed_months_alone(spark, scratch, monkeypa
     monkeypatch.setattr(wh.final, "read", lambda *a, **k: parts.append((k.get("before"), sorted(k.get("parts") or []))) or read(*a, **k))
     assert table_changes(wh, {"fct_hotel_bookings": 1}) == [("fct_hotel_bookings", 3, 1, 1, 0, 4)]
     assert (2, ["202402", "202403"]) in parts and (None, ["202403"]) in parts
+
+
+def test_delivery_spans_give_the_current_rows_of_every_date(spark):
+    day = lambda n: dt.date(2024, 1, n)
+    rows = [(1, "a", day(1)), (1, "b", day(5)), (1, "b", day(5)), (1, "c", day(9)), (2, "d", day(5)), (2, "d", day(5)), (3, "e", day(9))]
+    delivered = spark.createDataFrame(rows, "trip_id long, seat string, extract_date date")
+    spans = merge.delivery_spans(delivered, ["trip_id"], day(9)).cache()
+    assert spans.count() == 5
+    for date in map(day, range(1, 11)):
+        assert sorted(merge.current_on(spans, date).collect()) == sorted(merge.merge_source(delivered, ["trip_id"], date).collect())
+
+
+def test_a_new_warehouse_merges_its_sources_once_for_all_run_dates(spark, small, scratch):
+    src = SourceFolder(spark, small)
+    dates = snapshot_dates(src.table("customer_snapshots"))
+    wh, _ = history.replay_facts(spark, small, scratch, "fct_hotel_bookings")
+    assert wh.staging.versions("flight_source") == wh.staging.versions("hotel_source") == [1]
+    # After a step back the later dates are merged again, whatever was merged ahead of them.
+    for since, date in zip(dates[2:4], dates[3:5]):
+        run = jobs.WarehouseRun(wh, src, date, first=False, since=since)
+        run.merge_sources()
+        for name, keys in (("flight", schemas.FLIGHT_KEY), ("hotel", schemas.HOTEL_KEY)):
+            right = merge.merge_source(src.table(f"{name}_bookings"), keys, date)
+            assert diff([tuple(r) for r in run.source(f"{name}_source").collect()], [tuple(r) for r in right.collect()]) == ""
