@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from compare import diff
 from starmart import schemas
 from starmart.operators import summaries
-from starmart.operators.contracts import ContractViolation
+from starmart.operators.contracts import ContractViolation, require_primary_key
 from starmart.operators.dimensions import Calendar
 from starmart.plans import history, jobs, repair
-from starmart.plans.build import snapshot_dates
+from starmart.plans.build import FullBuild, snapshot_dates
 from starmart.plans.changes import table_changes
 from starmart.plans.loads import ROLLBACK_RUN_DATE
 from starmart.plans.warehouse import Warehouse
@@ -213,3 +213,16 @@ def test_a_new_warehouse_merges_its_sources_once_for_all_run_dates(spark, small,
         for name, keys in (("flight", schemas.FLIGHT_KEY), ("hotel", schemas.HOTEL_KEY)):
             right = merge.merge_source(src.table(f"{name}_bookings"), keys, date)
             assert diff([tuple(r) for r in run.source(f"{name}_source").collect()], [tuple(r) for r in right.collect()]) == ""
+
+
+def test_a_key_is_refused_if_it_repeats_or_is_empty(spark):
+    for keys in ([("a",), ("b",), ("a",)], [("a",), (None,)]):
+        with pytest.raises(ContractViolation):
+            require_primary_key(spark.createDataFrame(keys, "k string"), ["k"], "made_up")
+    require_primary_key(spark.createDataFrame([("a",), ("b",)], "k string"), ["k"], "made_up")
+
+
+def test_a_full_build_keeps_its_facts_in_one_piece(spark, small):
+    build = FullBuild(spark, small)
+    assert build.published("fct_hotel_bookings").count() == build.stg_stays.count()
+    assert set(build.warehouse.final.record("fct_hotel_bookings")["folders"]) == {""}
