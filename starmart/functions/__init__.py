@@ -11,7 +11,7 @@ from starmart.functions.calendar import (
     month_name,
     month_start,
 )
-from starmart.functions.keys import booking_sk, customer_sk
+from starmart.functions.keys import booking_sk, customer_sk, long_key, short_key
 from starmart.functions.money import mean_6, money, ratio_6, round_score, total_2
 from starmart.functions.text import duration_minutes, normalized_class
 
@@ -22,6 +22,7 @@ __all__ = [
     "day_name",
     "duration_minutes",
     "is_weekend",
+    "long_key",
     "mean_6",
     "money",
     "month_name",
@@ -29,5 +30,6 @@ __all__ = [
     "normalized_class",
     "ratio_6",
     "round_score",
+    "short_key",
     "total_2",
 ]

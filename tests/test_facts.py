@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import dimensions, facts, summaries
 from starmart.operators.upsert import upsert_delete_insert
+from starmart.plans import warehouse
 
 STG_FLIGHTS = "trip_id bigint, flight_number string, seat_number string, customer_id bigint, airline_id bigint, aircraft_id string, airport_src bigint, airport_dst bigint, departure_time string, departure_date date, flight_duration string, travel_class string, price decimal(12,2)"
 STG_STAYS = "trip_id bigint, customer_id bigint, hotel_id bigint, check_in_date date, check_out_date date, price decimal(12,2), breakfast_included boolean"
@@ -168,3 +169,13 @@ def test_hotel_nights_cover_check_in_to_day_before_check_out(spark):
     assert got == sorted(
         [(5, d(2024, 1, 30), 1), (5, d(2024, 1, 31), 1), (5, d(2024, 2, 1), 2), (None, d(2024, 2, 1), 1)], key=str
     )
+
+
+def test_keys_of_a_fact_come_through_its_shuffle_unchanged(spark):
+    """Made-up keys: the one that follows from the row, another digest, other text and none."""
+    keys = [None, "other", "", "87a070c5c057b0aadfd469880395bd10", "21576c069a89703676a42b692150d532"]
+    rows = [(key, 10, "XA1", "1A", customer) for key in keys for customer in keys]
+    fact = spark.createDataFrame(rows, "booking_sk string, trip_id bigint, flight_number string, seat_number string, customer_sk string")
+    slim = warehouse._slim(fact)
+    assert warehouse._whole(slim).collect() == fact.collect()
+    assert max(len(r.customer_sk or b"") for r in slim.collect()) == 16

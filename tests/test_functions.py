@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.functions import booking_sk, customer_sk, date_key, day_name, is_weekend, month_name, round_score
+from starmart.functions import booking_sk, customer_sk, date_key, day_name, is_weekend, long_key, month_name, round_score, short_key
 
 CUSTOMER = "customer_id bigint, customer_first_name string, customer_family_name string, customer_gender string, customer_birth_date date, customer_country string, customer_phone_number bigint"
 
@@ -72,3 +72,11 @@ def test_duration_forms(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(duration_minutes("t")).collect()]
     assert got == [530, 175, 850, 245, 610, 65, 120, 45, 125, None, None, None, None, None, 155]
+
+
+def test_short_keys_are_shorter_and_give_every_key_back(spark):
+    digest = "87a070c5c057b0aadfd469880395bd10"
+    texts = [digest, digest.upper(), digest[:31], digest[:16], digest * 2, "", "sk-1", "é" * 8, "x" * 15, "\0" + "x" * 15, "87" * 7 + "8", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", short_key(F.col("t")).alias("s")).select("t", "s", long_key(F.col("s")).alias("back")).collect()
+    assert [r.back for r in rows] == texts
+    assert len(rows[0].s) == 16 and len({r.s and bytes(r.s) for r in rows[:-1]}) == len(texts) - 1
