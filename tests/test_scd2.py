@@ -57,6 +57,22 @@ def test_missing_customer_stays_current_and_null_to_empty_is_no_change(spark):
     assert got == [(1, "ID", t1, scd2.OPEN_END, True), (2, None, t1, scd2.OPEN_END, True)]
 
 
+def test_changed_customers_alone_give_the_same_delta(spark):
+    # Made-up customers: 1 moves, 2 stays, 3 is new, 4 is missing from the snapshot, one has no id.
+    person = lambda i, country: (i, "Ana", "Lim", "F", BIRTH, country, 628111)
+    frame = lambda *rows: spark.createDataFrame(rows, SNAP.split(", ", 1)[1])
+    dim = scd2.scd2_initial_load(frame(person(1, "ID"), person(2, None), person(4, "ID"), person(None, "ID")), scd2.as_of_midnight(D1))
+    snapshot = frame(person(1, "SG"), person(2, ""), person(3, "ID"), person(None, "SG"))
+    ids = scd2.changed_ids(snapshot, dim)
+    assert {r.customer_id for r in ids.collect()} == {1, 3, None}
+    changed, old = (scd2.only_customers(rows, ids) for rows in (snapshot, dim))
+    assert (changed.count(), old.count()) == (3, 2)
+    whole, small = (versions(scd2.scd2_delta(*pair, scd2.as_of_midnight(D2)).where("customer_id is not null")) for pair in ((snapshot, dim), (changed, old)))
+    assert small == whole and len(small) == 3
+    unnamed = scd2.scd2_delta(changed, old, scd2.as_of_midnight(D2)).where("customer_id is null").collect()
+    assert [(r.customer_country, r.is_current) for r in unnamed] == [("SG", True)]
+
+
 def test_reapplying_a_snapshot_changes_nothing(spark):
     rows = [
         (D1, 1, "Ana", "Lim", "F", BIRTH, "ID", 628111),
