@@ -8,12 +8,15 @@ merged source gives, and replaces only the rows that differ.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart import schemas
+from starmart.functions import long_key, short_key
 from starmart.operators import facts
 from starmart.operators.dimensions import Calendar
+from starmart.operators.joins import lookup
 from starmart.plans.jobs import WarehouseRun, last_finished
 from starmart.plans.warehouse import MONTH_OF, Warehouse
 
@@ -22,20 +25,32 @@ SUMMARY_OF = {"fct_flight_bookings": "fct_daily_flights_summary", "fct_hotel_boo
 
 
 def fact_differences(stored: DataFrame, right: DataFrame, name: str) -> DataFrame:
-    """Keys whose stored row is ``missing``, ``extra`` or ``outdated``, with both rows as ``stored`` and ``right``.
+    """Keys whose stored row is ``missing``, ``extra`` or ``outdated``.
 
-    A row is outdated if any column but the customer version differs; two
-    NULLs are equal. Both sides are shuffled once on the key.
+    ``right`` is the full fact with ``customer_id`` in place of
+    ``customer_sk``. A row is outdated if any column but the customer differs;
+    two NULLs are equal. Returns the key as ``short_key`` gives it, day and price
+    of the stored row as ``stored``, and the other columns of the right row as
+    ``right``. Both sides are shuffled once on the key. Of a stored row's other
+    columns only a hash of 64 bits takes part, so an outdated row passes for
+    right once in 10^19.
     """
     contract, (key,) = schemas.CONTRACTS[name]
-    compared = F.struct(*[c for c in contract.fieldNames() if c != "customer_sk"])
-    side = lambda df, label: df.select(key, F.struct("*").alias(label), compared.alias(f"{label}_compared"))
+    rest = [c for c in contract.fieldNames() if c not in (key, "customer_sk")]
+    short = short_key(F.col(key)) if isinstance(contract[key].dataType, T.StringType) else F.col(key)
+
+    def digest(side: str = "") -> Column:
+        # A hash passes over NULLs, so it also takes which columns are NULL.
+        columns = [F.col(side + c) for c in rest]
+        return F.xxhash64(*[c.isNull() for c in columns], *columns)
+
+    old = stored.select(short.alias(key), F.struct(MONTH_OF[name], PRICE_OF[name]).alias("stored"), digest().alias("digest"))
+    new = right.select(short.alias(key), F.struct("customer_id", *[F.col(c).cast(contract[c].dataType).alias(c) for c in rest]).alias("right"))
     status = (
         F.when(F.col("stored").isNull(), "missing").when(F.col("right").isNull(), "extra")
-        .when(~F.col("stored_compared").eqNullSafe(F.col("right_compared")), "outdated")
+        .when(F.col("digest") != digest("right."), "outdated")
     )
-    both = side(stored, "stored").join(side(right, "right"), key, "full_outer")
-    return both.select(key, status.alias("status"), "stored", "right").where("status is not null")
+    return old.join(new, key, "full_outer").select(key, status.alias("status"), "stored", "right").where("status is not null")
 
 
 def repair_fact(wh: Warehouse, name: str, calendar: Calendar) -> DataFrame:
@@ -43,17 +58,20 @@ def repair_fact(wh: Warehouse, name: str, calendar: Calendar) -> DataFrame:
 
     Right rows refer to the customer's current version, as those of a daily
     load do. All other rows stay as stored, with the version they were loaded
-    with. Only months that hold a repaired row are written, and only their days
-    are summed up again.
+    with, so customers are looked up for repaired rows alone. Only months that
+    hold a repaired row are written, and only their days are summed up again.
     """
-    (key,) = schemas.CONTRACTS[name][1]
+    contract, (key,) = schemas.CONTRACTS[name]
+    whole = long_key(F.col(key)) if isinstance(contract[key].dataType, T.StringType) else F.col(key)
     run = WarehouseRun(wh, None, last_finished(wh), first=False, run_tests=False)
-    found, rows = wh.stage(f"{name}_repair", fact_differences(wh.read(name), run.full_fact(name, calendar), name))
+    found, rows = wh.stage(f"{name}_repair", fact_differences(wh.read(name), run.full_fact(name, calendar, versions=False), name))
+    found = found.withColumn(key, whole)
     if rows:
-        delta = found.where("right is not null").select("right.*")
-        extra = found.where("right is null").select(key)
-        new = delta.count()
-        wh.upsert(name, delta, new, run.parents(name), extra, rows - new)
+        current = facts.current_versions(wh.read("dim_customers"))
+        right = lookup(found.where("right is not null").select(key, "right.*"), current, "customer_id")
+        delta, new = wh.stage(f"{name}_repair_delta", right.select(*contract.fieldNames()))
+        leaving = found.where("stored is not null").select(key)
+        wh.upsert(name, delta, new, run.parents(name), leaving, leaving.count(), only_gone=True)
     run.summary(SUMMARY_OF[name], calendar)
     date, price = MONTH_OF[name], PRICE_OF[name]
     return found.select(

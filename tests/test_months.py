@@ -106,6 +106,19 @@ def test_summaries_kept_by_day_equal_whole_ones_after_every_run(replayed):
     assert 1 < wh.version("fct_daily_flights_summary") < 8  # not written where no day was touched
 
 
+def test_differences_of_a_fact_carry_few_stored_columns_and_no_versions(spark):
+    columns = "check_in_date_key int, check_out_date_key int, hotel_id bigint, total_price decimal(12,2), breakfast_included boolean"
+    rows = lambda customer, *found: spark.createDataFrame([(r[0], None, *r[1:]) for r in found], f"trip_id bigint, {customer}, {columns}")
+    # Made-up stays: 2 has a NULL in another column, 3 another price, 4 and 5 are on one side alone.
+    stay = lambda i, first=20240101, last=20240102, price=10: (i, first, last, 7, decimal.Decimal(price), True)
+    stored = rows("customer_sk string", stay(1), stay(2, None), stay(3), stay(4), stay(6, None, None))
+    right = rows("customer_id bigint", stay(1), stay(2, 20240102, None), stay(3, price=11), stay(5), stay(6, None, None))
+    found = repair.fact_differences(stored, right, "fct_hotel_bookings")
+    assert {r.trip_id: r.status for r in found.collect()} == {2: "outdated", 3: "outdated", 4: "extra", 5: "missing"}
+    assert found.schema["stored"].dataType.fieldNames() == ["check_in_date_key", "total_price"]
+    assert "customer_id" in found.schema["right"].dataType.fieldNames()
+
+
 def test_repair_mends_what_the_loads_passed_over(spark, replayed):
     wh, _ = replayed
     before = {r.booking_sk: r for r in wh.read("fct_flight_bookings").collect()}
